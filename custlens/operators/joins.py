@@ -1,0 +1,28 @@
+"""Dimension joins that broadcast only a side of checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it holds at most this many rows.
+DIMENSION_MAX_ROWS = 200_000
+
+
+def is_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Runs a bounded job (``limit(max_rows + 1).count()``) that stops reading
+    once the bound is passed, so it is cheap even on a large table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it is provably small.
+
+    Beyond the bound the hint is left off and Spark plans a shuffle join
+    (or converts it at run time, under adaptive execution, if the shuffled
+    side turns out small).
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df
