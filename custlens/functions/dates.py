@@ -43,13 +43,15 @@ def in_year(col: Column, year: int) -> Column:
     return (col >= F.lit(lo)) & (col < F.lit(hi))
 
 
-def month_end_series(first: Column, last: Column) -> Column:
-    """Array of month ends from ``first``'s month to ``last``'s month.
+def month_start_series(first: Column, last: Column) -> Column:
+    """Array of month starts from ``first``'s month to ``last``'s month.
 
     Steps over month starts (stepping over month ends drifts: 29 Feb + 1
     month is 29 Mar) and always includes ``first``'s month, even when
-    ``last`` lies before it.
+    ``last`` lies before it. Apply ``last_day`` after exploding to get month
+    ends; the bounds may be scalar subqueries.
     """
     lo = month_start(first)
     hi = F.greatest(lo, month_start(last))
-    return F.transform(F.sequence(lo, hi, F.expr("interval 1 month")), lambda d: F.last_day(d))
+    return F.sequence(lo, hi, F.expr("interval 1 month"))
+

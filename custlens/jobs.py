@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.plans import loyalty
+from custlens.plans import loyalty, subscriptions
 from custlens.sources.tables import Tables
 
 # Parameter values for the delivered tables.
@@ -115,3 +115,114 @@ def purchase_membership_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_loyalty_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return loyalty.customer_loyalty_profile(t.purchases, t.menu, t.members)
+
+
+# --- subscription lifecycle -----------------------------------------------
+
+def customer_journey(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.customer_journey(t.plan_changes, t.plans, ids=JOURNEY_IDS)
+
+
+def total_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriptions.total_customers(Tables(spark, base_dir).plan_changes)
+
+
+def trial_starts_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriptions.trial_starts_by_month(Tables(spark, base_dir).plan_changes)
+
+
+def trial_starts_by_month_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriptions.trial_starts_by_month_start(Tables(spark, base_dir).plan_changes)
+
+
+def plan_starts_after_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_starts_after_year(t.plan_changes, t.plans, year=STARTS_AFTER_YEAR)
+
+
+def churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriptions.churn_rate(Tables(spark, base_dir).plan_changes)
+
+
+def churn_rate_rounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriptions.churn_rate_rounded(Tables(spark, base_dir).plan_changes)
+
+
+def churn_after_trial(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.churn_after_trial(t.plan_changes, t.plans)
+
+
+def churn_after_trial_rounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.churn_after_trial_rounded(t.plan_changes, t.plans)
+
+
+def plan_after_trial(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_after_trial(t.plan_changes, t.plans)
+
+
+def plan_after_trial_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_after_trial_by_date(t.plan_changes, t.plans)
+
+
+def plan_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_snapshot(t.plan_changes, t.plans, as_of=SNAPSHOT_DATE)
+
+
+def plan_snapshot_inclusive(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_snapshot_inclusive(t.plan_changes, t.plans, as_of=SNAPSHOT_DATE)
+
+
+def annual_upgrades(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.annual_upgrades(t.plan_changes, t.plans, year=PLAN_YEAR)
+
+
+def avg_days_to_annual(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.avg_days_to_annual(t.plan_changes, t.plans)
+
+
+def days_to_annual_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.days_to_annual_histogram(t.plan_changes, t.plans)
+
+
+def days_to_annual_histogram_zero_filled(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.days_to_annual_histogram_zero_filled(t.plan_changes, t.plans)
+
+
+def plan_downgrades(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_downgrades(t.plan_changes, t.plans, year=PLAN_YEAR)
+
+
+def plan_downgrades_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_downgrades_by_date(t.plan_changes, t.plans, year=PLAN_YEAR)
+
+
+def plan_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.plan_transition_matrix(t.plan_changes, t.plans)
+
+
+def monthly_plan_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.monthly_plan_mix(t.plan_changes, t.plans)
+
+
+def subscriber_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.subscriber_lifecycle(t.plan_changes, t.plans)
+
+
+def trial_conversion_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscriptions.trial_conversion_cohorts(Tables(spark, base_dir).plan_changes)

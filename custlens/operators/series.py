@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import month_end_series
+from custlens.functions.dates import month_start_series
 
 
 def month_spine(keys: DataFrame, first: Column, last: Column, out: str = "end_date") -> DataFrame:
@@ -15,7 +15,8 @@ def month_spine(keys: DataFrame, first: Column, last: Column, out: str = "end_da
     key row generates its own months (``explode`` of a ``sequence``), so no
     join is needed and the spine is born partitioned like ``keys``.
     """
-    return keys.select("*", F.explode(month_end_series(first, last)).alias(out))
+    months = keys.select("*", F.explode(month_start_series(first, last)).alias(out))
+    return months.withColumn(out, F.last_day(out))
 
 
 def buckets(spark: SparkSession, width: int, count: int) -> DataFrame:
