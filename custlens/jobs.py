@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.plans import loyalty, subscriptions
+from custlens.plans import allocation, ledger, loyalty, quality, subscriptions
 from custlens.sources.tables import Tables
 
 # Parameter values for the delivered tables.
@@ -226,3 +226,120 @@ def subscriber_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trial_conversion_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscriptions.trial_conversion_cohorts(Tables(spark, base_dir).plan_changes)
+
+
+# --- node allocation --------------------------------------------------------
+
+def unique_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return allocation.unique_nodes(Tables(spark, base_dir).node_allocations)
+
+
+def nodes_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.nodes_per_region(t.node_allocations, t.regions)
+
+
+def customers_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.customers_per_region(t.node_allocations, t.regions)
+
+
+def distinct_nodes_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.distinct_nodes_per_region(t.node_allocations, t.regions)
+
+
+def distinct_customers_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.distinct_customers_per_region(t.node_allocations, t.regions)
+
+
+def avg_reallocation_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return allocation.avg_reallocation_days(Tables(spark, base_dir).node_allocations)
+
+
+def avg_reallocation_days_by_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return allocation.avg_reallocation_days_by_stay(Tables(spark, base_dir).node_allocations)
+
+
+def reallocation_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.reallocation_percentiles(t.node_allocations, t.regions)
+
+
+def reallocation_percentiles_by_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.reallocation_percentiles_by_stay(t.node_allocations, t.regions)
+
+
+def node_occupancy_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return allocation.node_occupancy_as_of(Tables(spark, base_dir).node_allocations,
+                                           as_of=AS_OF_DATE)
+
+
+def customer_node_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return allocation.customer_node_history(Tables(spark, base_dir).node_allocations)
+
+
+def region_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.region_activity_by_month(t.bank_txns, t.node_allocations, t.regions)
+
+
+# --- account ledger ---------------------------------------------------------
+
+def txn_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.txn_type_summary(Tables(spark, base_dir).bank_txns)
+
+
+def avg_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.avg_deposits(Tables(spark, base_dir).bank_txns)
+
+
+def avg_deposits_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.avg_deposits_exact(Tables(spark, base_dir).bank_txns)
+
+
+def monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.monthly_active_customers(Tables(spark, base_dir).bank_txns)
+
+
+def monthly_active_customers_at_least(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.monthly_active_customers_at_least(Tables(spark, base_dir).bank_txns)
+
+
+def customer_month_spine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.customer_month_spine(Tables(spark, base_dir).bank_txns, FIRST_MONTH)
+
+
+def monthly_closing_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.monthly_closing_balance(Tables(spark, base_dir).bank_txns, FIRST_MONTH)
+
+
+def balance_growth_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.balance_growth_share(Tables(spark, base_dir).bank_txns,
+                                       first_month=FIRST_MONTH)
+
+
+def balance_growth_share_abs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.balance_growth_share_abs(Tables(spark, base_dir).bank_txns,
+                                           first_month=FIRST_MONTH)
+
+
+def balance_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.balance_as_of(Tables(spark, base_dir).bank_txns, AS_OF_DATE)
+
+
+def monthly_balance_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.monthly_balance_overview(Tables(spark, base_dir).bank_txns, FIRST_MONTH)
+
+
+# --- data quality -----------------------------------------------------------
+
+def ledger_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.ledger_duplicate_report(Tables(spark, base_dir).bank_txns)
+
+
+def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.late_arrivals_by_month(t.bank_txns, t.purchases, t.plan_changes)
