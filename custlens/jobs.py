@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.plans import allocation, ledger, loyalty, quality, subscriptions
+from custlens.session import job_dir
+from custlens.sources import feed, loaders
 from custlens.sources.tables import Tables
 
 # Parameter values for the delivered tables.
@@ -343,3 +345,45 @@ def ledger_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return quality.late_arrivals_by_month(t.bank_txns, t.purchases, t.plan_changes)
+
+
+# --- loading, appending and merging ----------------------------------------
+# These jobs write below a folder derived from the session's shared folder
+# (``spark.checkpoint.dir``) and the source folder, so a rerun over the same
+# source replaces or resumes its own output.
+
+def load_loyalty_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = job_dir(spark, "warehouse", base_dir)
+    return loaders.load_tables(spark, base_dir, target, loaders.LOYALTY_TABLES)
+
+
+def load_subscription_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = job_dir(spark, "warehouse", base_dir)
+    return loaders.load_tables(spark, base_dir, target, loaders.SUBSCRIPTION_TABLES)
+
+
+def load_bank_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = job_dir(spark, "warehouse", base_dir)
+    return loaders.load_tables(spark, base_dir, target, loaders.BANK_TABLES)
+
+
+def append_ledger_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_dir(spark, "ledger_batches", base_dir)
+    return loaders.append_ledger_batches(spark, Tables(spark, base_dir).bank_txns,
+                                         f"{root}/ledger", f"{root}/finished")
+
+
+def ingest_ledger_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_dir(spark, "ledger_feed", base_dir)
+    return feed.ingest_ledger_feed(Tables(spark, base_dir).ledger_feed,
+                                   f"{root}/ledger", f"{root}/quarantine")
+
+
+def merge_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_dir(spark, "plan_log", base_dir)
+    return loaders.merge_plan_changes(spark, Tables(spark, base_dir).plan_changes, root)
+
+
+def upsert_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_dir(spark, "member_table", base_dir)
+    return loaders.upsert_members(spark, Tables(spark, base_dir).members, root)

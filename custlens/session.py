@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every custlens job relies on: adaptive execution (runtime
@@ -35,18 +38,32 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, stream progress or checkpoints put
     them below this folder, which every executor can reach. The setting is
-    read from the session; a job never invents a machine-local folder.
+    read from the session. Only a single-machine session (``local[...]``
+    master), where the machine is the whole cluster, gets a fresh scratch
+    folder when the setting is missing; on a cluster it is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for "
-            "checkpoints and job state, or pass explicit output paths")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder for "
+                "checkpoints and job state, or pass explicit output paths")
+        path = tempfile.mkdtemp(prefix="custlens-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for one job over one source, below :func:`shared_dir`.
+
+    Rerunning the job over the same source reuses it (so loads replace and
+    streams resume); another source gets another folder.
+    """
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/custlens/{job}/{tag}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext's checkpoint folder at :func:`shared_dir`."""
     path = shared_dir(spark)
