@@ -16,6 +16,8 @@ from custlens.plans import allocation, ledger, loyalty, quality, subscriptions
 from custlens.session import job_dir
 from custlens.sources import feed, loaders
 from custlens.sources.tables import Tables
+from custlens.streaming import jobs as streaming
+from custlens.streaming.sources import table_stream
 
 # Parameter values for the delivered tables.
 PROMO_CUTOFF = "2023-01-31"
@@ -387,3 +389,51 @@ def merge_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_members(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "member_table", base_dir)
     return loaders.upsert_members(spark, Tables(spark, base_dir).members, root)
+
+
+# --- streaming --------------------------------------------------------------
+# The delivered folder is read as a file-drop source; state and progress live
+# below the shared folder, so rerunning a job resumes where it stopped.
+
+def _stream(spark: SparkSession, base_dir: str, name: str):
+    return table_stream(spark, base_dir, name, max_files_per_trigger=1)
+
+
+def streaming_txn_type_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_txn_type_summary", base_dir)
+    return streaming.txn_type_summary(spark, _stream(spark, base_dir, "bank_txns"), state)
+
+
+def streaming_closing_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_closing_balance", base_dir)
+    return streaming.closing_balance(spark, _stream(spark, base_dir, "bank_txns"), state,
+                                     first_month=FIRST_MONTH)
+
+
+def streaming_monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_monthly_active", base_dir)
+    return streaming.monthly_active_customers(spark, _stream(spark, base_dir, "bank_txns"), state)
+
+
+def streaming_current_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_current_plan", base_dir)
+    return streaming.current_plan(spark, _stream(spark, base_dir, "plan_changes"),
+                                  Tables(spark, base_dir).plans, state)
+
+
+def streaming_loyalty_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_loyalty_points", base_dir)
+    t = Tables(spark, base_dir)
+    return streaming.loyalty_points(spark, _stream(spark, base_dir, "purchases"),
+                                    t.menu, t.members, state)
+
+
+def daily_ledger_totals_on_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_daily_totals", base_dir)
+    return streaming.daily_ledger_totals_on_time(spark, _stream(spark, base_dir, "bank_txns"),
+                                                 state)
+
+
+def ledger_feed_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    state = job_dir(spark, "stream_ledger_feed", base_dir)
+    return streaming.ledger_feed(spark, _stream(spark, base_dir, "ledger_feed"), state)

@@ -68,23 +68,34 @@ def avg_deposits_exact(txns: DataFrame, txn_type: str = DEPOSIT) -> DataFrame:
     return avg_deposits(txns, txn_type, truncate=False)
 
 
-def monthly_active_customers(txns: DataFrame, at_least: bool = False) -> DataFrame:
-    """Per month number (years pooled), customers with more than one
-    deposit and exactly one purchase or exactly one withdrawal that month
-    (``at_least=True``: at least one of either). Columns months, customer_count."""
+def activity_counts(txns: DataFrame) -> DataFrame:
+    """Deposits (d), purchases (p) and withdrawals (w) per customer and
+    month number, years pooled; exact type names, copies counted. The
+    counts add up across batches of rows."""
     t = F.col("txn_type")
-    groups = (txns.groupBy("customer_id", F.month("txn_date").alias("months"))
-                  .agg(F.count(F.when(t == DEPOSIT, F.lit(1))).alias("d"),
-                       F.count(F.when(t == PURCHASE, F.lit(1))).alias("p"),
-                       F.count(F.when(t == WITHDRAWAL, F.lit(1))).alias("w")))
+    return (txns.groupBy("customer_id", F.month("txn_date").alias("months"))
+                .agg(F.count(F.when(t == DEPOSIT, F.lit(1))).alias("d"),
+                     F.count(F.when(t == PURCHASE, F.lit(1))).alias("p"),
+                     F.count(F.when(t == WITHDRAWAL, F.lit(1))).alias("w")))
+
+
+def active_from_counts(counts: DataFrame, at_least: bool = False) -> DataFrame:
+    """Qualifying (customer, month number) groups per month number."""
     if at_least:
         other = (F.col("p") >= 1) | (F.col("w") >= 1)
     else:
         other = (F.col("p") == 1) | (F.col("w") == 1)
-    return (groups.where((F.col("d") > 1) & other)
+    return (counts.where((F.col("d") > 1) & other)
                   .groupBy("months").agg(F.count(F.lit(1)).alias("customer_count")))
 
 
+def monthly_active_customers(txns: DataFrame, at_least: bool = False) -> DataFrame:
+    """Per month number (years pooled), customers with more than one
+    deposit and exactly one purchase or exactly one withdrawal that month
+    (``at_least=True``: at least one of either). Columns months, customer_count."""
+    return active_from_counts(activity_counts(txns), at_least)
+
+
 def monthly_active_customers_at_least(txns: DataFrame) -> DataFrame:
     return monthly_active_customers(txns, at_least=True)
 
@@ -100,29 +111,46 @@ def customer_month_spine(txns: DataFrame, first_month: str | dt.date = FIRST_MON
     return month_spine(customers, F.lit(as_date(first_month)), _last_txn_date(txns))
 
 
-def monthly_closing_balance(txns: DataFrame, first_month: str | dt.date = FIRST_MONTH,
-                            debit_types: Sequence[str] = DEBIT_TYPES) -> DataFrame:
-    """Net flow and running closing balance of every customer at every month
-    end (customer_id, end_date, transactions, closing_balance).
+def monthly_flows(txns: DataFrame, debit_types: Sequence[str] = DEBIT_TYPES) -> DataFrame:
+    """Signed net flow per customer and month end (customer_id, end_date,
+    flow); flow is null when the month has no non-null amount. Every
+    customer has at least one row, and flows of row batches add up."""
+    return (txns.groupBy("customer_id", F.last_day("txn_date").alias("end_date"))
+                .agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"), debit_types))
+                     .alias("flow")))
 
-    ``transactions`` is 0 in an idle month; ``closing_balance`` is null
-    until the customer's first amount. Months before ``first_month`` are
-    ignored, not carried in.
+
+def closing_balances(flows: DataFrame, first_month: str | dt.date = FIRST_MONTH) -> DataFrame:
+    """Monthly closing balances from per-month flows.
+
+    The spine runs from ``first_month`` to the latest flow month for every
+    customer with a flow row; earlier months are ignored.
     """
     first = as_date(first_month)
-    flows = (txns.where(F.col("txn_date") >= F.lit(first.replace(day=1)))
-                 .groupBy("customer_id", F.last_day("txn_date").alias("end_date"))
-                 .agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"), debit_types))
-                      .alias("flow")))
-    spine = customer_month_spine(txns, first)
+    customers = flows.select("customer_id").distinct()
+    spine = month_spine(customers, F.lit(first), flows.agg(F.max("end_date")).scalar())
+    counted = flows.where(F.col("end_date") >= F.lit(first.replace(day=1)))
     w = (Window.partitionBy("customer_id").orderBy("end_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (spine.join(flows, ["customer_id", "end_date"], "left")
+    return (spine.join(counted, ["customer_id", "end_date"], "left")
                  .select("customer_id", "end_date",
                          F.coalesce(F.col("flow"), F.lit(0)).cast("bigint").alias("transactions"),
                          F.sum("flow").over(w).cast("bigint").alias("closing_balance")))
 
 
+def monthly_closing_balance(txns: DataFrame, first_month: str | dt.date = FIRST_MONTH,
+                            debit_types: Sequence[str] = DEBIT_TYPES) -> DataFrame:
+    """Net flow and running closing balance of every customer at every month
+    end (customer_id, end_date, transactions, closing_balance).
+
+    ``transactions`` is 0 in an idle month; ``closing_balance`` is null
+    until the customer's first amount. Months before ``first_month`` are
+    ignored, not carried in. One aggregation pass over the ledger feeds the
+    customer list, the last month and the flows.
+    """
+    return closing_balances(monthly_flows(txns, debit_types), first_month)
+
+
 def balance_growth_share(txns: DataFrame, threshold: int = GROWTH_THRESHOLD,
                          first_month: str | dt.date = FIRST_MONTH,
                          debit_types: Sequence[str] = DEBIT_TYPES,
