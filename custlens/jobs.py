@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.plans import allocation, ledger, loyalty, quality, subscriptions
+from custlens.plans import allocation, approximate, ledger, loyalty, quality, subscriptions
 from custlens.session import job_dir
 from custlens.sources import feed, loaders
 from custlens.sources.tables import Tables
@@ -437,3 +437,28 @@ def daily_ledger_totals_on_time(spark: SparkSession, base_dir: str) -> DataFrame
 def ledger_feed_stream_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     state = job_dir(spark, "stream_ledger_feed", base_dir)
     return streaming.ledger_feed(spark, _stream(spark, base_dir, "ledger_feed"), state)
+
+
+# --- approximate answers ---------------------------------------------------
+
+def approx_total_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return approximate.approx_total_customers(t.plan_changes, t.bank_txns, t.purchases)
+
+
+def approx_depositors_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate.approx_depositors_by_month(Tables(spark, base_dir).bank_txns)
+
+
+def approx_reallocation_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return approximate.approx_reallocation_percentiles(t.node_allocations, t.regions)
+
+
+def approx_balance_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate.approx_balance_quartiles(Tables(spark, base_dir).bank_txns, FIRST_MONTH)
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return approximate.approx_top_products(t.purchases, t.menu)
