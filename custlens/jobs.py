@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.plans import allocation, approximate, ledger, loyalty, quality, subscriptions
+from custlens.plans import allocation, approximate, ledger, loyalty, quality, reports, subscriptions
 from custlens.session import job_dir
 from custlens.sources import feed, loaders
 from custlens.sources.tables import Tables
@@ -462,3 +462,64 @@ def approx_balance_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return approximate.approx_top_products(t.purchases, t.menu)
+
+
+# --- reports ----------------------------------------------------------------
+# Each report loads its tables (replacing an earlier load), answers its
+# questions over the loaded copies and writes one result set per question.
+
+LOYALTY_QUESTIONS = {
+    "customer_spend": customer_spend, "visit_days": visit_days,
+    "first_purchase": first_purchase, "product_sales": product_sales,
+    "product_sales_by_customer": product_sales_by_customer,
+    "favorite_product": favorite_product, "first_purchase_as_member": first_purchase_as_member,
+    "purchase_before_membership": purchase_before_membership,
+    "pre_membership_spend": pre_membership_spend, "loyalty_points": loyalty_points,
+    "promo_points": promo_points, "sales_with_membership": sales_with_membership,
+    "member_purchase_ranking": member_purchase_ranking,
+}
+SUBSCRIPTION_QUESTIONS = {
+    "customer_journey": customer_journey, "total_customers": total_customers,
+    "trial_starts_by_month": trial_starts_by_month,
+    "plan_starts_after_year": plan_starts_after_year, "churn_rate": churn_rate,
+    "churn_after_trial": churn_after_trial, "plan_after_trial": plan_after_trial,
+    "plan_snapshot": plan_snapshot, "annual_upgrades": annual_upgrades,
+    "avg_days_to_annual": avg_days_to_annual,
+    "days_to_annual_histogram": days_to_annual_histogram, "plan_downgrades": plan_downgrades,
+}
+ALLOCATION_QUESTIONS = {
+    "unique_nodes": unique_nodes, "nodes_per_region": nodes_per_region,
+    "customers_per_region": customers_per_region,
+    "avg_reallocation_days": avg_reallocation_days,
+    "reallocation_percentiles": reallocation_percentiles,
+}
+LEDGER_QUESTIONS = {
+    "txn_type_summary": txn_type_summary, "avg_deposits": avg_deposits,
+    "monthly_active_customers": monthly_active_customers,
+    "monthly_closing_balance": monthly_closing_balance,
+    "balance_growth_share": balance_growth_share,
+}
+
+
+def _report(spark: SparkSession, base_dir: str, name: str, tables, questions) -> DataFrame:
+    warehouse = job_dir(spark, "warehouse", base_dir)
+    loaders.load_tables(spark, base_dir, warehouse, tables)
+    return reports.run_report(spark, warehouse, job_dir(spark, name, base_dir), questions)
+
+
+def loyalty_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, base_dir, "loyalty_report", loaders.LOYALTY_TABLES, LOYALTY_QUESTIONS)
+
+
+def subscription_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, base_dir, "subscription_report", loaders.SUBSCRIPTION_TABLES,
+                   SUBSCRIPTION_QUESTIONS)
+
+
+def allocation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, base_dir, "allocation_report", loaders.BANK_TABLES,
+                   ALLOCATION_QUESTIONS)
+
+
+def ledger_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(spark, base_dir, "ledger_report", loaders.BANK_TABLES, LEDGER_QUESTIONS)
