@@ -177,21 +177,28 @@ def region_activity_by_month(txns: DataFrame, allocations: DataFrame, regions: D
                       F.sum(F.when(F.col("txn_type") == "deposit", amount)).alias("dep"),
                       F.sum(F.when(F.col("txn_type").isin(list(debit_types)), amount))
                        .alias("deb")))
-    lo = txns.agg(F.min("txn_date")).scalar()
-    hi = txns.agg(F.max("txn_date")).scalar()
+    bounds = txns.agg(F.struct(F.min("txn_date").alias("lo"),
+                               F.max("txn_date").alias("hi"))).scalar()
     valid = allocations.where(F.col("end_date").isNotNull()
                               & (F.col("start_date") <= F.col("end_date")))
     spans = valid.select(
         "customer_id", "region_id", "start_date", "end_date",
-        F.explode(month_start_series(F.greatest(F.col("start_date"), lo),
-                                     F.least(F.col("end_date"), hi))).alias("month"))
-    cand = (daily.select("customer_id", "txn_date", month_start(F.col("txn_date")).alias("month"))
-                 .join(spans, ["customer_id", "month"])
-                 .where(F.col("txn_date").between(F.col("start_date"), F.col("end_date"))))
-    best = cand.groupBy("customer_id", "txn_date").agg(
-        F.max_by("region_id", F.struct(F.col("start_date"), -F.col("region_id")))
-         .alias("region_id"))
-    tagged = daily.join(best, ["customer_id", "txn_date"], "left")
+        F.explode(month_start_series(F.greatest(F.col("start_date"), bounds["lo"]),
+                                     F.least(F.col("end_date"), bounds["hi"]))).alias("month"))
+    d = daily.withColumn("month", month_start(F.col("txn_date"))).alias("d")
+    s = spans.alias("s")
+    cond = ((F.col("d.customer_id") == F.col("s.customer_id"))
+            & (F.col("d.month") == F.col("s.month"))
+            & F.col("d.txn_date").between(F.col("s.start_date"), F.col("s.end_date")))
+    # left join: a day without a valid allocation keeps one row, region null
+    tagged = (d.join(s, cond, "left")
+               .groupBy(F.col("d.customer_id").alias("customer_id"),
+                        F.col("d.txn_date").alias("txn_date"))
+               .agg(F.max_by(F.col("s.region_id"),
+                             F.struct(F.col("s.start_date"), -F.col("s.region_id")))
+                     .alias("region_id"),
+                    F.max("d.n").alias("n"), F.max("d.dep").alias("dep"),
+                    F.max("d.deb").alias("deb")))
     per = (tagged.groupBy("region_id", month_start(F.col("txn_date")).alias("month"))
                  .agg(F.sum("n").cast("bigint").alias("txn_count"),
                       F.coalesce(F.sum("dep"), F.lit(0)).cast("bigint").alias("deposit_total"),

@@ -120,15 +120,22 @@ def monthly_flows(txns: DataFrame, debit_types: Sequence[str] = DEBIT_TYPES) ->
                      .alias("flow")))
 
 
-def closing_balances(flows: DataFrame, first_month: str | dt.date = FIRST_MONTH) -> DataFrame:
+def closing_balances(flows: DataFrame, first_month: str | dt.date = FIRST_MONTH,
+                     customers: DataFrame | None = None,
+                     last_date: Column | None = None) -> DataFrame:
     """Monthly closing balances from per-month flows.
 
-    The spine runs from ``first_month`` to the latest flow month for every
-    customer with a flow row; earlier months are ignored.
+    The spine runs from ``first_month`` to ``last_date``'s month (default:
+    the latest flow month) for every customer in ``customers`` (default:
+    every customer with a flow row); flows before ``first_month`` are
+    ignored.
     """
     first = as_date(first_month)
-    customers = flows.select("customer_id").distinct()
-    spine = month_spine(customers, F.lit(first), flows.agg(F.max("end_date")).scalar())
+    if customers is None:
+        customers = flows.select("customer_id").distinct()
+    if last_date is None:
+        last_date = flows.agg(F.max("end_date")).scalar()
+    spine = month_spine(customers, F.lit(first), last_date)
     counted = flows.where(F.col("end_date") >= F.lit(first.replace(day=1)))
     w = (Window.partitionBy("customer_id").orderBy("end_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -145,10 +152,15 @@ def monthly_closing_balance(txns: DataFrame, first_month: str | dt.date = FIRST_
 
     ``transactions`` is 0 in an idle month; ``closing_balance`` is null
     until the customer's first amount. Months before ``first_month`` are
-    ignored, not carried in. One aggregation pass over the ledger feeds the
-    customer list, the last month and the flows.
+    ignored, not carried in. The date filter reaches the Parquet scan, so
+    older history is skipped; the customer list and the last month still
+    cover the whole ledger.
     """
-    return closing_balances(monthly_flows(txns, debit_types), first_month)
+    first = as_date(first_month)
+    recent = txns.where(F.col("txn_date") >= F.lit(first.replace(day=1)))
+    return closing_balances(monthly_flows(recent, debit_types), first,
+                            customers=txns.select("customer_id").distinct(),
+                            last_date=_last_txn_date(txns))
 
 
 def balance_growth_share(txns: DataFrame, threshold: int = GROWTH_THRESHOLD,

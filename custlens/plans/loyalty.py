@@ -64,10 +64,15 @@ def _points(price: Column, name: Column, earns: Column, rate: int, multiplier: i
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Total menu price of all purchases per diner (customer_id, total_spent)."""
-    return (_priced(daily_items(purchases), menu)
+    """Total menu price of all purchases per diner (customer_id, total_spent).
+
+    The size-checked menu is joined map-side, so the only shuffle is the
+    per-diner sum, partially aggregated before it (a hot diner's rows
+    collapse to one partial sum per task).
+    """
+    return (_priced(purchases.select("customer_id", "product_id"), menu)
             .groupBy("customer_id")
-            .agg(F.sum(F.col("price").cast("bigint") * F.col("copies")).alias("total_spent")))
+            .agg(F.sum(F.col("price").cast("bigint")).alias("total_spent")))
 
 
 def visit_days(purchases: DataFrame) -> DataFrame:
