@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.plans import allocation, approximate, ledger, loyalty, quality, reports, subscriptions
+from custlens.plans import (allocation, approximate, forecasts, ledger, loyalty, quality, reports,
+                            subscriptions)
 from custlens.session import job_dir
 from custlens.sources import feed, loaders
 from custlens.sources.tables import Tables
@@ -523,3 +524,19 @@ def allocation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return _report(spark, base_dir, "ledger_report", loaders.BANK_TABLES, LEDGER_QUESTIONS)
+
+
+# --- predictions --------------------------------------------------------------
+
+def next_plan_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return forecasts.next_plan_prediction(t.plan_changes, t.plans)
+
+
+def churn_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return forecasts.churn_risk_scores(t.plan_changes, t.plans)
+
+
+def monthly_deposit_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasts.monthly_deposit_forecast(Tables(spark, base_dir).bank_txns)
