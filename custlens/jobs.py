@@ -3,7 +3,7 @@ returns one query's DataFrame.
 
 Every job has the signature ``job(spark, base_dir) -> DataFrame`` so a
 scheduler, a notebook or a test can run any question by name. Parameters
-that the original program hard-coded (a cutoff date, a year, a list of
+that the classic reports fix (a cutoff date, a year, a list of
 customers) take the values below, chosen for the delivered tables, whose
 business dates run from 2022 to 2024.
 """
@@ -233,6 +233,11 @@ def trial_conversion_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscriptions.trial_conversion_cohorts(Tables(spark, base_dir).plan_changes)
 
 
+def customer_retention_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return subscriptions.customer_retention_by_cohort(t.plan_changes, t.plans)
+
+
 # --- node allocation --------------------------------------------------------
 
 def unique_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,6 +291,11 @@ def customer_node_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return allocation.customer_node_history(Tables(spark, base_dir).node_allocations)
 
 
+def node_load_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return allocation.node_load_by_month(t.node_allocations, t.regions)
+
+
 def region_activity_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return allocation.region_activity_by_month(t.bank_txns, t.node_allocations, t.regions)

@@ -7,7 +7,7 @@ earlier node.
 
 Two readings of "moving between nodes" are offered:
 
-* the original's: per (customer, region, node) take the first arrival date,
+* the classic report's: per (customer, region, node) take the first arrival date,
   and measure the days between successive first arrivals (a return to an
   earlier node is hidden);
 * by stay: a stay is a maximal run of consecutive allocations on the same
@@ -55,7 +55,7 @@ def unique_nodes(allocations: DataFrame) -> DataFrame:
 
 def nodes_per_region(allocations: DataFrame, regions: DataFrame,
                      distinct: bool = False) -> DataFrame:
-    """Allocation rows with a node per region (the original's count);
+    """Allocation rows with a node per region (the classic report's count);
     ``distinct=True`` counts distinct nodes instead."""
     agg = F.countDistinct("node_id") if distinct else F.count("node_id")
     return _per_region(allocations, regions, agg, "node_count")
@@ -67,7 +67,7 @@ def distinct_nodes_per_region(allocations: DataFrame, regions: DataFrame) -> Dat
 
 def customers_per_region(allocations: DataFrame, regions: DataFrame,
                          distinct: bool = False) -> DataFrame:
-    """Allocation rows with a customer per region (the original's count);
+    """Allocation rows with a customer per region (the classic report's count);
     ``distinct=True`` counts distinct customers instead."""
     agg = F.countDistinct("customer_id") if distinct else F.count("customer_id")
     return _per_region(allocations, regions, agg, "customer_count")
@@ -121,7 +121,7 @@ def _moves(allocations: DataFrame, stays_: bool) -> DataFrame:
 
 
 def avg_reallocation_days(allocations: DataFrame, stays: bool = False) -> DataFrame:
-    """Mean days between moves (first arrivals by default, the original's;
+    """Mean days between moves (first arrivals by default, the classic report's;
     ``stays=True`` counts a return to an earlier node)."""
     return _moves(allocations, stays).agg(F.avg("moving_days").alias("avg_moving_days"))
 
@@ -206,3 +206,44 @@ def region_activity_by_month(txns: DataFrame, allocations: DataFrame, regions: D
     return (per.join(dimension(regions), "region_id", "left")
                .select("region_id", "month", "region_name", "txn_count", "deposit_total",
                        "debit_total"))
+
+
+def node_load_by_month(allocations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Allocations and distinct customers on each (region, node) at every
+    month end, from the validity intervals.
+
+    An allocation counts at a month end M when start_date <= M <= end_date,
+    as in :func:`node_occupancy_as_of`; a null end date never counts, and
+    copies of a row count as allocations but not as extra customers. Month
+    ends run from the earliest to the latest allocation start; open
+    allocations (``9999-12-31``) count at every later month end of that
+    span. Regions missing from ``regions`` keep a null name.
+
+    Columns: end_date, region_id, region_name, node_id, allocations,
+    customers.
+
+    Each interval is expanded to the month ends it covers inside the span
+    (a calendar-bounded number per row), and the counts are two-level
+    aggregations with map-side partial aggregation, so no customer or
+    region ever sits whole in one task.
+    """
+    bounds = allocations.agg(F.struct(F.min("start_date").alias("lo"),
+                                      F.max("start_date").alias("hi"))).scalar()
+    valid = allocations.where(F.col("end_date").isNotNull()
+                              & (F.col("start_date") <= F.col("end_date")))
+    covered = (valid.select(
+        "customer_id", "region_id", "node_id", "start_date", "end_date",
+        F.explode(month_start_series(
+            F.greatest(F.col("start_date"), bounds["lo"]),
+            F.least(F.col("end_date"), F.last_day(bounds["hi"])))).alias("month"))
+        .select("customer_id", "region_id", "node_id", "start_date", "end_date",
+                F.last_day("month").alias("end_date_m"))
+        .where(F.col("end_date_m").between(F.col("start_date"), F.col("end_date"))))
+    per_customer = (covered.groupBy("end_date_m", "region_id", "node_id", "customer_id")
+                           .agg(F.count(F.lit(1)).alias("n")))
+    per_node = (per_customer.groupBy("end_date_m", "region_id", "node_id")
+                            .agg(F.sum("n").cast("bigint").alias("allocations"),
+                                 F.count(F.lit(1)).alias("customers")))
+    return (per_node.join(dimension(regions), "region_id", "left")
+                    .select(F.col("end_date_m").alias("end_date"), "region_id", "region_name",
+                            "node_id", "allocations", "customers"))

@@ -104,3 +104,19 @@ LEFT JOIN (SELECT * FROM p WHERE rn = 1) p
 LEFT JOIN regions r ON p.region_id = r.region_id
 GROUP BY 1, 2, 3
 """
+
+NODE_LOAD_BY_MONTH_SQL = """
+WITH b AS (SELECT MIN(start_date) AS lo, MAX(start_date) AS hi FROM node_allocations),
+months AS (
+  SELECT last_day(CAST(UNNEST(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                                              CAST(date_trunc('month', hi) AS TIMESTAMP),
+                                              INTERVAL 1 MONTH)) AS DATE)) AS end_date
+  FROM b)
+SELECT m.end_date, a.region_id, r.region_name, a.node_id,
+       CAST(COUNT(*) AS BIGINT) AS allocations,
+       CAST(COUNT(DISTINCT a.customer_id) AS BIGINT) AS customers
+FROM months m
+JOIN node_allocations a ON a.start_date <= m.end_date AND m.end_date <= a.end_date
+LEFT JOIN regions r ON r.region_id = a.region_id
+GROUP BY 1, 2, 3, 4
+"""

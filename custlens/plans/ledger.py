@@ -29,7 +29,7 @@ from custlens.operators.series import month_spine
 DEPOSIT = "deposit"
 PURCHASE = "purchase"
 WITHDRAWAL = "withdrawal"
-# The original program's parameters.
+# Default report parameters.
 FIRST_MONTH = "2020-01-31"
 GROWTH_THRESHOLD = 5
 
@@ -52,8 +52,8 @@ def _per_depositor(txns: DataFrame, txn_type: str) -> DataFrame:
 def avg_deposits(txns: DataFrame, txn_type: str = DEPOSIT, truncate: bool = True) -> DataFrame:
     """Mean deposit count and total per depositor.
 
-    Truncated toward zero by default, as the original's integer averages;
-    ``truncate=False`` keeps fractions. Null when nobody deposited.
+    Truncated toward zero by default, as the classic report's integer
+    averages are; ``truncate=False`` keeps fractions. Null when nobody deposited.
     """
     per = _per_depositor(txns, txn_type)
     if not truncate:
@@ -171,7 +171,7 @@ def balance_growth_share(txns: DataFrame, threshold: int = GROWTH_THRESHOLD,
     ``threshold`` percent between some pair of adjacent month ends.
 
     growth = 100 x (next - cur) / cur with the divisor's sign kept (the
-    original's; -100 to -200 counts) or, with ``denominator='abs'``,
+    classic report's; -100 to -200 counts) or, with ``denominator='abs'``,
     divided by |cur|. Pairs with a null or zero cur, or a null next, are
     skipped. The test is done exactly in integers: 100 x (next - cur)
     compared with threshold x cur.

@@ -28,7 +28,7 @@ from custlens.operators.asof import asof_rows, latest_anchor_on_or_before
 from custlens.operators.joins import dimension
 from custlens.operators.ranking import keep_max
 
-# The original program's parameters: 10 points per unit of price, doubled
+# Default programme parameters: 10 points per unit of price, doubled
 # for the bonus dish; a 7-day promotion week after joining.
 RATE = 10
 MULTIPLIER = 2
@@ -149,7 +149,7 @@ def purchase_before_membership(purchases: DataFrame, members: DataFrame,
                                menu: DataFrame, pick: str = "earliest") -> DataFrame:
     """Purchases on one day before a member joined, every pair kept.
 
-    ``pick='earliest'`` (the default, as the original computes it) takes the
+    ``pick='earliest'`` (the default, as the classic report computes it) takes the
     earliest day before joining; ``pick='latest'`` the day just before.
     """
     return _member_pairs_on_day(purchases, members, menu, "before", pick)
@@ -181,7 +181,7 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
 
     Members earn ``rate`` points per unit of price, ``multiplier`` times that
     on ``bonus_product`` (matched exactly). By default a member earns
-    whatever the purchase date (as the original does); ``since_join=True``
+    whatever the purchase date (as the classic report does); ``since_join=True``
     lets only purchases on or after the member's earliest join date earn.
     Non-members appear with 0.
     """

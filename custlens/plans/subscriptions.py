@@ -5,7 +5,7 @@ churn is itself a plan. Rows whose plan id is null or not in ``plans`` drop
 out wherever plan names are needed. Every percentage divides by all
 distinct subscribers of the change log, whatever their rows.
 
-"Next plan" has two orders. The original program orders a subscriber's rows
+"Next plan" has two orders. The classic report orders a subscriber's rows
 by plan id (then start date), which is what the default of each query
 reproduces; ``order_by='start_date'`` follows time (ties by plan id).
 
@@ -41,7 +41,7 @@ TRIAL_PLAN_ID = 0
 PAID_PLAN_IDS = (1, 2, 3)
 CHURN_PLAN_ID = 4
 
-# The original program's parameters.
+# Default report parameters.
 JOURNEY_IDS = (1, 2, 11, 13, 15, 16, 18, 19)
 YEAR = 2020
 SNAPSHOT_DATE = "2020-12-31"
@@ -88,7 +88,7 @@ def trial_starts_by_month(changes: DataFrame, trial_plan_id: int = TRIAL_PLAN_ID
                           grain: str = "month") -> DataFrame:
     """Trial rows per month.
 
-    ``grain='month'`` (the original's) pools years by month number 1-12;
+    ``grain='month'`` (the classic report's) pools years by month number 1-12;
     ``grain='month_start'`` keeps calendar months, named by their first day.
     """
     if grain == "month":
@@ -119,7 +119,7 @@ def churn_rate(changes: DataFrame, churn_plan_id: int = CHURN_PLAN_ID,
                decimals: int | None = None) -> DataFrame:
     """Churn rows and their share of all subscribers.
 
-    Unrounded by default, as the original; ``decimals=1`` rounds to one
+    Unrounded by default, as the classic report; ``decimals=1`` rounds to one
     decimal with halves up. Both null when nobody churned.
     """
     churns = F.sum(F.when(F.col("plan_id") == churn_plan_id, F.lit(1))).cast("bigint")
@@ -142,8 +142,8 @@ def churn_after_trial(changes: DataFrame, plans: DataFrame, order_by: str = "pla
                       rounding: str = "truncate") -> DataFrame:
     """Trial rows whose next plan is churn, and their share of subscribers.
 
-    The share is truncated to a whole number by default (the original's
-    integer division); ``rounding='nearest'`` rounds halves up.
+    The share is truncated to a whole number by default (the classic
+    report's integer division); ``rounding='nearest'`` rounds halves up.
     """
     nxt = with_next(_positions(changes, plans), KEY, _order(order_by), ["plan_name"])
     hit = (F.col("plan_name") == TRIAL) & (F.col("next_plan_name") == CHURN)
@@ -187,7 +187,7 @@ def plan_snapshot(changes: DataFrame, plans: DataFrame,
 
     A row counts when it started before ``as_of`` (on or before with
     ``inclusive=True``) and the subscriber's next row, in (start date, plan
-    id) order, starts after it. The strict default is the original's: a
+    id) order, starts after it. The strict default is the classic report's: a
     subscriber changing plan on the date is not counted at all.
     """
     day = F.lit(as_date(as_of))
@@ -253,8 +253,8 @@ def days_to_annual_histogram(changes: DataFrame, plans: DataFrame, width: int =
     """Pair gaps (as avg_days_to_annual) in closed buckets 0-width,
     width+1-2*width, ... up to ``max_days``; all buckets always reported.
 
-    An empty bucket reports ``empty``: 1 by default, as the original's count
-    after an outer join does; pass 0 for a true count. Pairs are counted
+    An empty bucket reports ``empty``: 1 by default, as the classic report's
+    count after an outer join does; pass 0 for a true count. Pairs are counted
     per ``to_plan`` day with a range-frame sum over the subscriber's
     ``from_plan`` days [day - hi, day - lo], one frame per bucket.
     """
@@ -287,7 +287,7 @@ def plan_downgrades(changes: DataFrame, plans: DataFrame, year: int = YEAR,
                     order_by: str = "plan_id") -> DataFrame:
     """``from_plan`` rows followed by ``to_plan``.
 
-    Default (the original's): rows ordered by plan id, the from-row starting
+    Default (the classic report's): rows ordered by plan id, the from-row starting
     in ``year``; with these plans that is always 0. ``order_by='start_date'``
     follows time and counts downgrades that took effect in ``year``.
     """
@@ -379,3 +379,71 @@ def trial_conversion_cohorts(changes: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("trial_customers"),
                     F.count(F.when(F.col("paid") >= F.col("t"), F.lit(1))).alias("converted_customers"),
                     F.count(F.when(F.col("churn") >= F.col("t"), F.lit(1))).alias("churned_customers")))
+
+
+RETENTION_MONTHS = (1, 3, 6, 12)
+
+
+def plan_intervals(changes: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each known plan row of a subscriber with the date it stops being
+    current (customer_id, plan_id, start_date, next_start_date).
+
+    A row is current on [start_date, next_start_date); rows follow (start
+    date, plan id) order, so of two rows on one day the second is current
+    and the first covers no day. The last row is open (null end). Runs on
+    the compressed sequence, at most one row per (subscriber, plan, day).
+    """
+    nxt = with_next(_positions(changes, plans), KEY, _order("start_date"), ["start_date"])
+    return nxt.select("customer_id", "plan_id", "start_date", "next_start_date")
+
+
+def customer_retention_by_cohort(changes: DataFrame, plans: DataFrame,
+                                 months_after: Sequence[int] = RETENTION_MONTHS,
+                                 trial_plan_id: int = TRIAL_PLAN_ID,
+                                 paid_plan_ids: Sequence[int] = PAID_PLAN_IDS) -> DataFrame:
+    """Share of each trial cohort still on a paid plan k months later.
+
+    A subscriber's cohort is the month of their first trial row. For each k
+    in ``months_after`` the checkpoint is the trial date plus k months, and
+    the plan current on that day is the last known row on or before it in
+    (start date, plan id) order. A checkpoint after the log's latest start
+    date cannot be judged yet; such subscribers are left out of
+    ``observed_customers`` and of the share.
+
+    Columns: cohort_month, months_after, trial_customers,
+    observed_customers, paid_customers, retention_pct (null when nobody
+    is observed yet).
+
+    The current plan is found with an equi-join on the subscriber between
+    at most ``len(months_after)`` checkpoints and the subscriber's
+    compressed plan intervals, so the work is linear in distinct positions
+    and never pairs raw rows.
+    """
+    intervals = plan_intervals(changes, plans)
+    trials = (intervals.where(F.col("plan_id") == trial_plan_id)
+                       .groupBy("customer_id").agg(F.min("start_date").alias("trial_date")))
+    last_seen = changes.agg(F.max("start_date")).scalar()
+    checks = trials.select(
+        "customer_id", month_start(F.col("trial_date")).alias("cohort_month"),
+        F.explode(F.array(*[F.lit(int(k)) for k in months_after])).alias("months_after"),
+        "trial_date").withColumn("check_date",
+                                 F.add_months(F.col("trial_date"), F.col("months_after")))
+    i = intervals.alias("i")
+    c = checks.alias("c")
+    covers = ((F.col("c.customer_id") == F.col("i.customer_id"))
+              & (F.col("i.start_date") <= F.col("c.check_date"))
+              & (F.col("i.next_start_date").isNull()
+                 | (F.col("i.next_start_date") > F.col("c.check_date"))))
+    current = (c.join(i, covers, "left")
+                .select("c.customer_id", "c.cohort_month", "c.months_after", "c.check_date",
+                        F.col("i.plan_id").alias("current_plan_id")))
+    observed = F.col("check_date") <= last_seen
+    paid = observed & F.col("current_plan_id").isin(*paid_plan_ids)
+    per = (current.groupBy("cohort_month", "months_after")
+                  .agg(F.count(F.lit(1)).alias("trial_customers"),
+                       F.count(F.when(observed, F.lit(1))).alias("observed_customers"),
+                       F.count(F.when(paid, F.lit(1))).alias("paid_customers")))
+    return per.select("cohort_month", "months_after", "trial_customers", "observed_customers",
+                      "paid_customers",
+                      percent(F.col("paid_customers"), F.col("observed_customers"))
+                      .alias("retention_pct"))

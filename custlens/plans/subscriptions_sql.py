@@ -197,3 +197,40 @@ SELECT CAST(date_trunc('month', t) AS DATE) AS cohort_month,
        CAST(COUNT(*) FILTER (WHERE churn >= t) AS BIGINT) AS churned_customers
 FROM c WHERE t IS NOT NULL GROUP BY 1
 """
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = """
+WITH known AS (
+  SELECT DISTINCT c.customer_id, c.plan_id, c.start_date
+  FROM plan_changes c JOIN plans p ON c.plan_id = p.plan_id),
+ordered AS (
+  SELECT *, LEAD(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id)
+              AS next_start
+  FROM known),
+trials AS (
+  SELECT customer_id, MIN(start_date) AS trial_date FROM known WHERE plan_id = 0
+  GROUP BY customer_id),
+checks AS (
+  SELECT customer_id, trial_date, UNNEST([1, 3, 6, 12]) AS months_after FROM trials),
+dated AS (
+  SELECT customer_id, CAST(date_trunc('month', trial_date) AS DATE) AS cohort_month,
+         months_after, CAST(trial_date + months_after * INTERVAL 1 MONTH AS DATE) AS check_date
+  FROM checks),
+cur AS (
+  SELECT d.*, o.plan_id AS current_plan_id
+  FROM dated d LEFT JOIN ordered o
+    ON o.customer_id = d.customer_id AND o.start_date <= d.check_date
+   AND (o.next_start IS NULL OR o.next_start > d.check_date)),
+agg AS (
+  SELECT cohort_month, months_after, COUNT(*) AS trial_customers,
+         COUNT(*) FILTER (WHERE check_date <= (SELECT MAX(start_date) FROM plan_changes))
+           AS observed_customers,
+         COUNT(*) FILTER (WHERE check_date <= (SELECT MAX(start_date) FROM plan_changes)
+                            AND current_plan_id IN (1, 2, 3)) AS paid_customers
+  FROM cur GROUP BY 1, 2)
+SELECT cohort_month, CAST(months_after AS INTEGER) AS months_after,
+       CAST(trial_customers AS BIGINT) AS trial_customers,
+       CAST(observed_customers AS BIGINT) AS observed_customers,
+       CAST(paid_customers AS BIGINT) AS paid_customers,
+       100.0 * paid_customers / NULLIF(observed_customers, 0) AS retention_pct
+FROM agg
+"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.node_occupancy_as_of, q.NODE_OCCUPANCY_AS_OF_SQL),
     (jobs.customer_node_history, q.CUSTOMER_NODE_HISTORY_SQL),
     (jobs.region_activity_by_month, q.REGION_ACTIVITY_BY_MONTH_SQL),
+    (jobs.node_load_by_month, q.NODE_LOAD_BY_MONTH_SQL),
 ]
 
 

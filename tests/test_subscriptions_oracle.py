@@ -36,6 +36,7 @@ CASES = [
     (jobs.monthly_plan_mix, q.MONTHLY_PLAN_MIX_SQL),
     (jobs.subscriber_lifecycle, q.SUBSCRIBER_LIFECYCLE_SQL),
     (jobs.trial_conversion_cohorts, q.TRIAL_CONVERSION_COHORTS_SQL),
+    (jobs.customer_retention_by_cohort, q.CUSTOMER_RETENTION_BY_COHORT_SQL),
 ]
 
 
