@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 DIMENSION_MAX_ROWS = 200_000
 
 
+# Outcomes of the size check, per application, plan and input file set.
+_CHECKED: dict[tuple[str, int, tuple[str, ...], int], bool] = {}
+
+
 def is_small(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Runs a bounded job (``limit(max_rows + 1).count()``) that stops reading
-    once the bound is passed, so it is cheap even on a large table.
+    once the bound is passed, so it is cheap even on a large table. The
+    outcome is remembered for the same plan over the same input files in
+    the same application, so a dimension read by many queries is counted
+    once; a reload writes new files and is counted again.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+           tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def dimension(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:

@@ -61,6 +61,7 @@ def next_plan_prediction(changes: DataFrame, plans: DataFrame,
                   .groupBy("from_id")
                   .agg(F.max_by(F.struct("to_id", (F.col("n") / F.col("total")).alias("p")),
                                 F.struct(F.col("n"), -F.col("to_id"))).alias("best")))
+    # one model row per plan left: bounded by the size-checked plans table
     return (_current(pos).join(F.broadcast(model),
                                F.col("current_plan_id") == F.col("from_id"), "left")
             .select("customer_id", "current_plan_id",
@@ -99,21 +100,27 @@ def churn_risk_scores(changes: DataFrame, plans: DataFrame,
     table = (per.withColumn("n_ge", F.sum("n").over(at_least))
                 .withColumn("c_ge", F.sum("c").over(at_least))
                 .withColumn("share", F.sum("c").over(whole) / F.sum("n").over(whole)))
+    # every tenure bucket of every plan with the nearest tabulated bucket at
+    # or above it; with none (a stay longer than any past one) only the
+    # plan's share remains. One lookup row per (plan, bucket): bounded by
+    # the size-checked plans table times ``buckets + 1``, so it is broadcast.
+    grid = (table.select("plan_id", "share").distinct()
+                 .select("plan_id", "share",
+                         F.explode(F.sequence(F.lit(0), F.lit(buckets))).alias("b")))
+    tabulated = table.select("plan_id", "b", F.struct("n_ge", "c_ge").alias("t"))
+    following = (Window.partitionBy("plan_id").orderBy("b")
+                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    lookup = (grid.join(tabulated, ["plan_id", "b"], "left")
+                  .select(F.col("plan_id").alias("current_plan_id"), "b", "share",
+                          F.first("t", ignorenulls=True).over(following).alias("t")))
     cur = (_current(pos).where(F.col("current_plan_id") != CHURN_PLAN_ID)
            .withColumn("tenure_days", F.datediff(last_day, F.col("current_since")))
            .withColumn("b", bucket(F.col("tenure_days"))))
-    # the nearest tabulated bucket at or above the subscriber's tenure; with
-    # none (a stay longer than any past one) only the plan's share remains
-    candidates = cur.join(table.withColumnRenamed("plan_id", "current_plan_id")
-                          .withColumnRenamed("b", "tb"), "current_plan_id", "left")
-    at_or_above = F.when(F.col("tb") >= F.col("b"), F.col("tb"))
-    best = candidates.groupBy("customer_id", "current_plan_id", "tenure_days").agg(
-        F.min_by(F.struct("n_ge", "c_ge"), at_or_above).alias("t"),
-        F.max("share").alias("share"))
+    scored = cur.join(F.broadcast(lookup), ["current_plan_id", "b"], "left")
     risk = ((F.coalesce(F.col("t.c_ge"), F.lit(0)) + F.lit(prior) * F.col("share"))
             / (F.coalesce(F.col("t.n_ge"), F.lit(0)) + F.lit(prior)))
-    return best.select("customer_id", "current_plan_id", "tenure_days",
-                       risk.cast("double").alias("churn_risk"))
+    return scored.select("customer_id", "current_plan_id", "tenure_days",
+                         risk.cast("double").alias("churn_risk"))
 
 
 def monthly_deposit_forecast(txns: DataFrame, months: int = FORECAST_MONTHS,

@@ -201,6 +201,19 @@ def loyalty_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                    .agg(F.sum(pts * F.col("copies")).alias("total_points")))
 
 
+def item_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                rate: int = RATE, multiplier: int = MULTIPLIER,
+                bonus_product: str = BONUS_PRODUCT) -> DataFrame:
+    """Points of each priced purchase row (customer_id, points), with the
+    rules of :func:`loyalty_points`; one row per purchase, no aggregation,
+    so it also applies row by row to a stream of purchases."""
+    flagged = (_priced(purchases.select("customer_id", "product_id"), menu)
+               .join(_member_ids(members), "customer_id", "left"))
+    earns = F.coalesce(F.col("is_member"), F.lit(False))
+    return flagged.select("customer_id", _points(F.col("price"), F.col("product_name"), earns,
+                                                 rate, multiplier, bonus_product).alias("points"))
+
+
 def loyalty_points_since_join(purchases: DataFrame, menu: DataFrame, members: DataFrame,
                               rate: int = RATE, multiplier: int = MULTIPLIER,
                               bonus_product: str = BONUS_PRODUCT) -> DataFrame:

@@ -14,6 +14,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,24 +77,54 @@ def quarantined(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select("feed_row_id", "failed_field", *keep))
 
 
-def _write_by_day(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("received_day").parquet(path))
+def _received_days(feed: DataFrame) -> list:
+    """Distinct UTC days on which the feed's lines arrived (bounded by the
+    calendar, so collecting them is cheap)."""
+    day = utc_date(F.col("received_at")).alias("received_day")
+    return [r["received_day"] for r in feed.select(day).distinct().collect()]
+
+
+def _existing(spark, path: str, days: list) -> DataFrame | None:
+    """Keys already written below ``path`` on ``days``, or None when
+    nothing has been written yet; the day filter prunes partitions."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return table.where(F.col("received_day").isin(days)).select("received_day", "feed_row_id")
+
+
+def _append_new(df: DataFrame, path: str, days: list) -> None:
+    """Append the rows of ``df`` whose feed_row_id is not yet below
+    ``path``, one folder per received day."""
+    done = _existing(df.sparkSession, path, days)
+    if done is not None:
+        df = df.join(done, ["received_day", "feed_row_id"], "left_anti")
+    df.write.mode("append").partitionBy("received_day").parquet(path)
 
 
 def ingest_ledger_feed(feed: DataFrame, ledger_dir: str, quarantine_dir: str) -> DataFrame:
     """Validate feed lines, append valid ones to ``ledger_dir`` as typed
     transactions and invalid ones to ``quarantine_dir`` with the failing field.
 
-    Both outputs are partitioned by the UTC day a line was received and a
-    run replaces exactly the days it covers, so ingesting the same lines
-    again appends nothing twice. Every line lands in exactly one output.
+    Both outputs are partitioned by the UTC day a line was received. A line
+    is appended only when its feed_row_id is not yet in the output (checked
+    within the feed's days only), so a rerun, a restart after a failed
+    write, or a later run over a part of a day already ingested appends
+    nothing twice and loses nothing. Every line lands in exactly one output.
     Returns the typed ledger rows of this feed, read back from the ledger.
     """
     day = utc_date(F.col("received_at")).alias("received_day")
+    days = _received_days(feed)
     classified = classify(feed.select("*", day))
-    _write_by_day(typed_rows(classified, ("received_day",)), ledger_dir)
-    _write_by_day(quarantined(classified, ("received_day",)), quarantine_dir)
-    days = feed.select(day).distinct()
-    written = feed.sparkSession.read.parquet(ledger_dir)
-    return written.join(days, "received_day", "left_semi").select(*LEDGER_COLUMNS)
+    if days:
+        _append_new(typed_rows(classified, ("received_day",)), ledger_dir, days)
+        _append_new(quarantined(classified, ("received_day",)), quarantine_dir, days)
+    try:
+        ledger = feed.sparkSession.read.parquet(ledger_dir)
+    except AnalysisException:
+        # no valid line was ever written: the feed's own (empty) valid rows
+        return typed_rows(classified).select(*LEDGER_COLUMNS)
+    return (ledger.where(F.col("received_day").isin(days))
+                  .join(feed.select("feed_row_id"), "feed_row_id", "left_semi")
+                  .select(*LEDGER_COLUMNS))

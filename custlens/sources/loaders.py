@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import utc_date
 from custlens.sources import versioned
-from custlens.sources.tables import SCHEMAS, conform, read_table, table_path
+from custlens.sources.tables import SCHEMAS, conform, read_and_cast, read_table, table_path
 
 LOYALTY_TABLES = ("menu", "purchases", "members")
 SUBSCRIPTION_TABLES = ("plans", "plan_changes")
@@ -35,7 +35,7 @@ def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
     Returns (table_name, row_count), counted from the written tables.
     """
     for name in names:
-        (read_table(spark, source_dir, name)
+        (read_and_cast(spark, source_dir, name)
          .write.mode("overwrite").parquet(table_path(target_dir, name)))
     counts = [read_table(spark, target_dir, name)
               .agg(F.count(F.lit(1)).alias("row_count"))

@@ -1,10 +1,12 @@
-"""Declared schemas of the warehouse tables and a typed reader.
+"""Declared schemas of the warehouse tables and typed readers.
 
 Each table is one Parquet dataset ``<base_dir>/<name>.parquet`` (a file or a
-folder of part files). Reading selects exactly the declared columns and casts
-them to the declared types, so later joins and aggregates see stable types
-whatever the writer used. Nothing is trimmed, case-folded or deduplicated:
-identical rows are real events.
+folder of part files). Queries read a table with its declared schema: Spark
+then skips footer-based schema inference, prunes to the declared columns and
+widens compatible physical types (int to bigint, say) in the reader. A load
+from raw deliveries instead infers the written schema and casts each column
+to its declared type (:func:`read_and_cast`). Nothing is trimmed,
+case-folded or deduplicated: identical rows are real events.
 """
 
 from __future__ import annotations
@@ -95,6 +97,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+
+
+def read_and_cast(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one delivered table as written and cast it to its declared
+    schema, for loads of raw files whose writer may have used other types."""
     return conform(spark.read.parquet(table_path(base_dir, name)), SCHEMAS[name])
 
 

@@ -3,8 +3,16 @@
 Every function takes a streaming DataFrame of arriving rows and a state
 folder, runs the stream to the end of the available input, and returns the
 current result. The final result equals the batch question over all rows,
-whatever the batch boundaries, arrival order or restarts, because each sink
-merges additive partial aggregates (counts, sums, maxima).
+whatever the batch boundaries, arrival order or restarts.
+
+The additive questions are Structured Streaming aggregations in update
+mode: Spark keeps the per-key state in its state store, checkpointed with
+the query's progress, and each micro-batch writes only the keys it changed
+(:class:`~custlens.streaming.sinks.UpdateLog`). Without a watermark every
+key stays in state, so a row of any lateness still corrects its key. For
+large state, run with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+local disk instead of executor memory.
 """
 
 from __future__ import annotations
@@ -16,9 +24,10 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import utc_date
 from custlens.functions.money import DEBIT_TYPES
+from custlens.operators.joins import dimension
 from custlens.plans import ledger, loyalty
 from custlens.sources import feed, versioned
-from custlens.streaming.sinks import MergeSink, run_to_end
+from custlens.streaming.sinks import UpdateLog, run_to_end
 
 LATENESS_DAYS = 7
 
@@ -29,12 +38,16 @@ def _sum_by(keys, cols):
     return combine
 
 
+def _aggregate(spark: SparkSession, aggregated: DataFrame, keys, state: str) -> DataFrame | None:
+    """Run a streaming aggregation to the end of the input; its current table."""
+    sink = UpdateLog(f"{state}/updates", keys)
+    run_to_end(aggregated, sink, f"{state}/checkpoint", output_mode="update")
+    return sink.table(spark)
+
+
 def txn_type_summary(spark: SparkSession, stream: DataFrame, state: str) -> DataFrame:
     """Running rows and amount per exact transaction type."""
-    sink = MergeSink(f"{state}/table", ledger.txn_type_summary,
-                     _sum_by(["txn_type"], ["unique_count", "amount_total"]))
-    run_to_end(stream, sink, f"{state}/checkpoint")
-    return sink.table(spark)
+    return _aggregate(spark, ledger.txn_type_summary(stream), ["txn_type"], state)
 
 
 def closing_balance(spark: SparkSession, stream: DataFrame, state: str,
@@ -42,51 +55,39 @@ def closing_balance(spark: SparkSession, stream: DataFrame, state: str,
     """Monthly closing balances kept current: batches update per-(customer,
     month) flows; a late row changes its month's flow and, through the
     running sum, every later balance."""
-    sink = MergeSink(f"{state}/flows", ledger.monthly_flows,
-                     _sum_by(["customer_id", "end_date"], ["flow"]))
-    run_to_end(stream, sink, f"{state}/checkpoint")
-    return ledger.closing_balances(sink.table(spark), first_month)
+    flows = _aggregate(spark, ledger.monthly_flows(stream), ["customer_id", "end_date"], state)
+    return ledger.closing_balances(flows, first_month)
 
 
 def monthly_active_customers(spark: SparkSession, stream: DataFrame, state: str,
                              at_least: bool = False) -> DataFrame:
     """Month-number activity kept current from per-(customer, month number)
     type counts; a group can start and stop qualifying as rows arrive."""
-    sink = MergeSink(f"{state}/counts", ledger.activity_counts,
-                     _sum_by(["customer_id", "months"], ["d", "p", "w"]))
-    run_to_end(stream, sink, f"{state}/checkpoint")
-    return ledger.active_from_counts(sink.table(spark), at_least)
+    counts = _aggregate(spark, ledger.activity_counts(stream), ["customer_id", "months"], state)
+    return ledger.active_from_counts(counts, at_least)
 
 
 def current_plan(spark: SparkSession, stream: DataFrame, plans: DataFrame,
                  state: str) -> DataFrame:
     """Each subscriber's current plan (latest start date, then highest plan
     id) upserted per batch; a late row with an earlier start never wins."""
-    def partial(batch: DataFrame) -> DataFrame:
-        known = batch.join(F.broadcast(plans.select("plan_id")), "plan_id")
-        return known.groupBy("customer_id").agg(
-            F.max(F.struct("start_date", "plan_id")).alias("current"))
-
-    def combine(df: DataFrame) -> DataFrame:
-        return df.groupBy("customer_id").agg(F.max("current").alias("current"))
-
-    sink = MergeSink(f"{state}/table", partial, combine)
-    run_to_end(stream, sink, f"{state}/checkpoint")
-    cur = sink.table(spark)
+    known = stream.join(dimension(plans.select("plan_id")), "plan_id")
+    latest = known.groupBy("customer_id").agg(
+        F.max(F.struct("start_date", "plan_id")).alias("current"))
+    cur = _aggregate(spark, latest, ["customer_id"], state)
     return (cur.select("customer_id", F.col("current.plan_id").alias("plan_id"),
                        F.col("current.start_date").alias("start_date"))
-               .join(F.broadcast(plans.select("plan_id", "plan_name")), "plan_id")
+               .join(dimension(plans.select("plan_id", "plan_name")), "plan_id")
                .select("customer_id", "plan_id", "plan_name", "start_date"))
 
 
 def loyalty_points(spark: SparkSession, stream: DataFrame, menu: DataFrame,
                    members: DataFrame, state: str) -> DataFrame:
-    """Diner points kept current; menu and members are fixed lookups."""
-    sink = MergeSink(f"{state}/table",
-                     lambda batch: loyalty.loyalty_points(batch, menu, members),
-                     _sum_by(["customer_id"], ["total_points"]))
-    run_to_end(stream, sink, f"{state}/checkpoint")
-    return sink.table(spark)
+    """Diner points kept current; menu and members are fixed lookups joined
+    to each arriving purchase."""
+    points = loyalty.item_points(stream, menu, members).groupBy("customer_id").agg(
+        F.sum("points").alias("total_points"))
+    return _aggregate(spark, points, ["customer_id"], state)
 
 
 def on_time(txn_date, loaded_at, lateness_days: int = LATENESS_DAYS):

@@ -1,51 +1,62 @@
-"""Micro-batch sinks: merge partial aggregates into a versioned table."""
+"""Micro-batch sink for streaming aggregations, and a runner.
+
+:class:`UpdateLog` receives the changed rows of a streaming aggregation in
+update mode. Spark's state store keeps the aggregation state (checkpointed
+with the query, so a restart resumes it); the sink stores only what each
+micro-batch changed, so a batch costs what it touches, not the table size.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from custlens.sources import versioned
-
-Partial = Callable[[DataFrame], DataFrame]
-Combine = Callable[[DataFrame], DataFrame]
+BATCH = "batch_id"
 
 
-class MergeSink:
-    """``foreachBatch`` target that folds each batch into a keyed table.
+class UpdateLog:
+    """Keyed result table of a streaming aggregation in update mode.
 
-    ``partial`` aggregates one batch; ``combine`` re-aggregates the union of
-    the table's previous version and the batch's partial result (sums of
-    counts, minima of dates...). The result is written as version
-    ``batch_id``, read from the latest version below it, so re-running a
-    batch is harmless.
+    Each micro-batch brings the keys whose aggregate changed, with their new
+    values; they are written as partition ``batch_id=<n>``, replacing that
+    partition only, so a replayed batch rewrites its own rows and nothing
+    is counted twice. The current table is, per key, the row of the highest
+    batch: one aggregation over the changed rows, partitioned by key.
     """
 
-    def __init__(self, root: str, partial: Partial, combine: Combine):
+    def __init__(self, root: str, keys: Sequence[str]):
         self.root = root
-        self.partial = partial
-        self.combine = combine
+        self.keys = list(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = self.partial(batch)
-        prev = versioned.read_latest(spark, self.root, below=batch_id)
-        merged = part if prev is None else self.combine(prev.unionByName(part))
-        versioned.write_version(merged, self.root, batch_id)
+        (batch.withColumn(BATCH, F.lit(batch_id))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(BATCH).parquet(self.root))
 
     def table(self, spark: SparkSession) -> DataFrame | None:
-        return versioned.read_latest(spark, self.root)
+        try:
+            rows = spark.read.parquet(self.root)
+        except AnalysisException:
+            return None
+        values = [c for c in rows.columns if c not in self.keys and c != BATCH]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
+        return latest.select(*self.keys, *[F.col("_latest")[c].alias(c) for c in values])
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None],
-               checkpoint: str, name: str | None = None) -> None:
+               checkpoint: str, name: str | None = None, output_mode: str = "append") -> None:
     """Process everything available now, in micro-batches, then stop.
 
-    Progress is kept in ``checkpoint``; a later call resumes after the last
-    committed batch.
+    Progress (and any aggregation state) is kept in ``checkpoint``; a later
+    call resumes after the last committed batch. Streaming aggregations run
+    with ``output_mode='update'``.
     """
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(sink).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()

@@ -107,3 +107,26 @@ def test_ingest_ledger_feed_places_every_line_once(spark):
     assert ok.count() + bad.count() == lines.count()
     assert ok.union(bad).distinct().count() == lines.count()
     assert out.count() == ok.count() == first
+
+
+def test_ingest_ledger_feed_in_parts_of_a_day(spark):
+    """Files of one received day ingested in two runs, then everything
+    again: no line is lost by the second run or written twice."""
+    lines = Tables(spark, os.path.join(data_root(), "odd")).ledger_feed
+    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
+    early = lines.where(F.col("file_name").isin(files[: len(files) // 2]))
+    late = lines.where(~F.col("file_name").isin(files[: len(files) // 2]))
+    shared_days = (early.select(F.to_date("received_at").alias("d")).distinct()
+                   .intersect(late.select(F.to_date("received_at").alias("d")).distinct()))
+    assert shared_days.count() > 0
+    root = _scratch()
+    feed.ingest_ledger_feed(early, f"{root}/ok", f"{root}/bad")
+    second = feed.ingest_ledger_feed(late, f"{root}/ok", f"{root}/bad")
+    valid_late = feed.typed_rows(feed.classify(late)).count()
+    assert second.count() == valid_late
+    feed.ingest_ledger_feed(lines, f"{root}/ok", f"{root}/bad")
+    ok = spark.read.parquet(f"{root}/ok").select("feed_row_id")
+    bad = spark.read.parquet(f"{root}/bad").select("feed_row_id")
+    assert ok.count() + bad.count() == lines.count()
+    assert ok.union(bad).distinct().count() == lines.count()
+    assert ok.count() == feed.typed_rows(feed.classify(lines)).count()

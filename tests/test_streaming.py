@@ -120,3 +120,22 @@ def test_ledger_feed_exactly_once(spark, odd):
                             lambda s, st: streaming.ledger_feed(spark, s, st))
     want = feed.typed_rows(feed.classify(odd.ledger_feed))
     assert rows_of(got) == rows_of(want)
+
+
+def test_update_log_replayed_batch_counts_once(spark):
+    """A micro-batch written again (a retry) replaces its own rows, and each
+    key shows its value from the latest batch that changed it."""
+    from custlens.streaming.sinks import UpdateLog
+
+    log = UpdateLog(os.path.join(tempfile.mkdtemp(prefix="custlens-log-"), "updates"),
+                    ["k"])
+    assert log.table(spark) is None
+    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 5)], "k string, n bigint")
+    second = spark.createDataFrame([("a", 3)], "k string, n bigint")
+    log(first, 0)
+    log(first, 0)
+    log(second, 1)
+    log(second, 1)
+    got = {r["k"]: r["n"] for r in log.table(spark).collect()}
+    assert got == {"a": 3, "b": 2, None: 5}
+    assert log.table(spark).count() == 3
