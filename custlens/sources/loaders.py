@@ -6,8 +6,9 @@
 * ``merge_plan_changes`` and ``upsert_members`` keep keyed tables whose
   final state does not depend on batch order or reruns.
 
-Writes are whole Spark jobs; each batch of days is one job, so the number
-of jobs follows the calendar, never the data volume.
+Writes are whole Spark jobs; a run writes all pending days in one job by
+default, and never more jobs than there are calendar days, whatever the
+data volume.
 """
 
 from __future__ import annotations
@@ -79,26 +80,34 @@ def finished_days(spark: SparkSession, state_dir: str) -> set[dt.date]:
 
 
 def append_ledger_batches(spark: SparkSession, txns: DataFrame, ledger_dir: str,
-                          state_dir: str, days_per_batch: int = 31,
+                          state_dir: str, days_per_batch: int | None = None,
                           max_batches: int | None = None) -> DataFrame:
     """Append ledger rows in arrival-day order, resumable and exactly once.
 
-    Days are processed in ascending order, ``days_per_batch`` days per write
-    job. A job writes one ``batch_day=`` partition per day, replacing only
-    those days, and then records the days as finished in ``state_dir``.
-    After a stop, finished days are skipped and an unfinished day is
-    rewritten whole, so no row is appended twice and identical rows are all
-    kept. ``max_batches`` stops early (a planned pause).
+    Each UTC arrival day is one batch, written as its own ``batch_day=``
+    partition that a rewrite replaces whole. Pending days are written in
+    ascending order, ``days_per_batch`` days per write job (default: all of
+    them in one job, so the ledger is read once); after each job its days
+    are recorded as finished in ``state_dir``. After a stop, finished days
+    are skipped and an unfinished day is rewritten whole, so no row is
+    appended twice and identical rows are all kept. ``max_batches`` stops
+    after that many write jobs (a planned pause).
+
+    Rows are range-partitioned on (batch_day, loaded_at) before the write,
+    so each task holds a contiguous stretch of arrivals and writes few day
+    folders, however the input files are ordered.
 
     Returns (batch_day, rows_appended) read back from the ledger.
     """
     done = finished_days(spark, state_dir)
     todo = [d for d in arrival_days(txns) if d not in done]
-    for i, days in enumerate(_chunks(todo, days_per_batch)):
+    for i, days in enumerate(_chunks(todo, days_per_batch or max(len(todo), 1))):
         if max_batches is not None and i >= max_batches:
             break
         batch = (_arrived_within(txns, days, "loaded_at")
-                 .withColumn("batch_day", utc_date(F.col("loaded_at"))))
+                 .withColumn("batch_day", utc_date(F.col("loaded_at")))
+                 .where(F.col("batch_day").isin(days))
+                 .repartitionByRange("batch_day", "loaded_at"))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_day").parquet(ledger_dir))
         (spark.createDataFrame([(d,) for d in days], "batch_day date")
