@@ -100,25 +100,21 @@ def churn_risk_scores(changes: DataFrame, plans: DataFrame,
     table = (per.withColumn("n_ge", F.sum("n").over(at_least))
                 .withColumn("c_ge", F.sum("c").over(at_least))
                 .withColumn("share", F.sum("c").over(whole) / F.sum("n").over(whole)))
-    # every tenure bucket of every plan with the nearest tabulated bucket at
-    # or above it; with none (a stay longer than any past one) only the
-    # plan's share remains. One lookup row per (plan, bucket): bounded by
-    # the size-checked plans table times ``buckets + 1``, so it is broadcast.
-    grid = (table.select("plan_id", "share").distinct()
-                 .select("plan_id", "share",
-                         F.explode(F.sequence(F.lit(0), F.lit(buckets))).alias("b")))
-    tabulated = table.select("plan_id", "b", F.struct("n_ge", "c_ge").alias("t"))
-    following = (Window.partitionBy("plan_id").orderBy("b")
-                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    lookup = (grid.join(tabulated, ["plan_id", "b"], "left")
-                  .select(F.col("plan_id").alias("current_plan_id"), "b", "share",
-                          F.first("t", ignorenulls=True).over(following).alias("t")))
+    # one row per plan: its tabulated buckets in ascending order (at most
+    # ``buckets + 1``) and its churn share; bounded by the size-checked
+    # plans table, so it is broadcast. A subscriber takes the nearest
+    # tabulated bucket at or above its tenure; with none (a stay longer
+    # than any past one) only the plan's share remains.
+    model = (table.groupBy(F.col("plan_id").alias("current_plan_id"))
+                  .agg(F.sort_array(F.collect_list(F.struct("b", "n_ge", "c_ge"))).alias("tab"),
+                       F.max("share").alias("share")))
     cur = (_current(pos).where(F.col("current_plan_id") != CHURN_PLAN_ID)
            .withColumn("tenure_days", F.datediff(last_day, F.col("current_since")))
            .withColumn("b", bucket(F.col("tenure_days"))))
-    scored = cur.join(F.broadcast(lookup), ["current_plan_id", "b"], "left")
-    risk = ((F.coalesce(F.col("t.c_ge"), F.lit(0)) + F.lit(prior) * F.col("share"))
-            / (F.coalesce(F.col("t.n_ge"), F.lit(0)) + F.lit(prior)))
+    scored = cur.join(F.broadcast(model), "current_plan_id", "left")
+    t = F.try_element_at(F.filter(F.col("tab"), lambda x: x["b"] >= F.col("b")), F.lit(1))
+    risk = ((F.coalesce(t["c_ge"], F.lit(0)) + F.lit(prior) * F.col("share"))
+            / (F.coalesce(t["n_ge"], F.lit(0)) + F.lit(prior)))
     return scored.select("customer_id", "current_plan_id", "tenure_days",
                          risk.cast("double").alias("churn_risk"))
 
