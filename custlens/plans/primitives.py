@@ -47,17 +47,15 @@ def typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform(raw, NODE_ALLOCATIONS)
 
 
-def _fresh(spark: SparkSession, name: str, base_dir: str) -> str:
-    return f"{job_dir(spark, name, base_dir)}/{uuid.uuid4().hex}"
-
-
 def append_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append a table in two batches (rows loaded before and from 2024),
-    keeping every duplicate, and read the result back."""
+    keeping every duplicate, and read the result back. The first batch
+    starts the table afresh, so a rerun rebuilds the same table in the same
+    folder instead of leaving another copy behind."""
     txns = Tables(spark, base_dir).bank_txns
-    path = _fresh(spark, "append_batches", base_dir)
+    path = job_dir(spark, "append_batches", base_dir)
     cut = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
-    txns.where(F.col("loaded_at") < cut).write.mode("append").parquet(path)
+    txns.where(F.col("loaded_at") < cut).write.mode("overwrite").parquet(path)
     txns.where(F.col("loaded_at") >= cut).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -65,7 +63,7 @@ def append_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def replace_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write a table twice with overwrite: the second write replaces the first."""
     regions = Tables(spark, base_dir).regions
-    path = _fresh(spark, "replace_table", base_dir)
+    path = job_dir(spark, "replace_table", base_dir)
     regions.write.mode("overwrite").parquet(path)
     regions.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
