@@ -30,6 +30,8 @@ from custlens.sources import feed, versioned
 from custlens.streaming.sinks import UpdateLog, run_to_end
 
 LATENESS_DAYS = 7
+# Batches between snapshots of an aggregation's result table.
+SNAPSHOT_EVERY = 100
 
 
 def _sum_by(keys, cols):
@@ -40,7 +42,7 @@ def _sum_by(keys, cols):
 
 def _aggregate(spark: SparkSession, aggregated: DataFrame, keys, state: str) -> DataFrame | None:
     """Run a streaming aggregation to the end of the input; its current table."""
-    sink = UpdateLog(f"{state}/updates", keys)
+    sink = UpdateLog(f"{state}/table", keys, snapshot_every=SNAPSHOT_EVERY)
     run_to_end(aggregated, sink, f"{state}/checkpoint", output_mode="update")
     return sink.table(spark)
 

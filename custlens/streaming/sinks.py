@@ -21,30 +21,78 @@ class UpdateLog:
     """Keyed result table of a streaming aggregation in update mode.
 
     Each micro-batch brings the keys whose aggregate changed, with their new
-    values; they are written as partition ``batch_id=<n>``, replacing that
-    partition only, so a replayed batch rewrites its own rows and nothing
-    is counted twice. The current table is, per key, the row of the highest
-    batch: one aggregation over the changed rows, partitioned by key.
+    values; they are written below ``<root>/updates`` as partition
+    ``batch_id=<n>``, replacing that partition only, so a replayed batch
+    rewrites its own rows and nothing is counted twice. The current table
+    is, per key, the row of the highest batch.
+
+    Every ``snapshot_every`` batches the current table is also written whole
+    as ``<root>/snapshot-<n>``, and ``n`` is added to ``<root>/snapshots``
+    once that write has finished. Readers start from the latest listed
+    snapshot and apply only the later updates, so reading stays bounded by
+    the table size plus the recent changes, however long the stream runs. A
+    snapshot is derived from an earlier snapshot and the updates after it,
+    so a replayed batch writes the same one again.
     """
 
-    def __init__(self, root: str, keys: Sequence[str]):
+    def __init__(self, root: str, keys: Sequence[str], snapshot_every: int = 100):
         self.root = root
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(BATCH).parquet(self.root))
+              .partitionBy(BATCH).parquet(f"{self.root}/updates"))
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            current = self._current(spark, below=batch_id + 1, snapshot_below=batch_id)
+            if current is not None:
+                current.write.mode("overwrite").parquet(f"{self.root}/snapshot-{batch_id}")
+                (spark.createDataFrame([(batch_id,)], f"{BATCH} long")
+                      .write.mode("append").parquet(f"{self.root}/snapshots"))
 
     def table(self, spark: SparkSession) -> DataFrame | None:
+        current = self._current(spark)
+        return None if current is None else current.drop(BATCH)
+
+    def _latest_snapshot(self, spark: SparkSession, below: int | None) -> int | None:
+        try:
+            ids = spark.read.parquet(f"{self.root}/snapshots")
+        except AnalysisException:
+            return None
+        if below is not None:
+            ids = ids.where(F.col(BATCH) < below)
+        row = ids.agg(F.max(BATCH)).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def _current(self, spark: SparkSession, below: int | None = None,
+                 snapshot_below: int | None = None) -> DataFrame | None:
+        """Latest row per key over batches < ``below``, with its batch id."""
+        snap = self._latest_snapshot(spark, snapshot_below if snapshot_below is not None else below)
+        parts = []
+        if snap is not None:
+            parts.append(spark.read.parquet(f"{self.root}/snapshot-{snap}"))
         try:
-            rows = spark.read.parquet(self.root)
+            updates = spark.read.parquet(f"{self.root}/updates")
         except AnalysisException:
+            updates = None
+        if updates is not None:
+            if snap is not None:
+                updates = updates.where(F.col(BATCH) > snap)
+            if below is not None:
+                updates = updates.where(F.col(BATCH) < below)
+            parts.append(updates)
+        if not parts:
             return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
         values = [c for c in rows.columns if c not in self.keys and c != BATCH]
         latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
-        return latest.select(*self.keys, *[F.col("_latest")[c].alias(c) for c in values])
+            F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_latest"))
+        return latest.select(*self.keys, *[F.col("_latest")[c].alias(c) for c in values],
+                             F.col("_latest")[BATCH].cast("long").alias(BATCH))
 
 
 def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None],

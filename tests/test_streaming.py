@@ -63,6 +63,14 @@ def test_closing_balance_with_late_rows(spark, odd):
     assert rows_of(got) == rows_of(ledger.monthly_closing_balance(odd.bank_txns, FIRST_MONTH))
 
 
+def test_closing_balance_with_a_snapshot_every_batch(spark, odd, monkeypatch):
+    monkeypatch.setattr(streaming, "SNAPSHOT_EVERY", 1)
+    files = _staged(odd.bank_txns, "loaded_at")
+    got = _run_in_two_steps(spark, files, "bank_txns",
+                            lambda s, st: streaming.closing_balance(spark, s, st, FIRST_MONTH))
+    assert rows_of(got) == rows_of(ledger.monthly_closing_balance(odd.bank_txns, FIRST_MONTH))
+
+
 def test_monthly_active_customers(spark, odd):
     files = _staged(odd.bank_txns, "loaded_at")
     got = _run_in_two_steps(spark, files, "bank_txns",
@@ -127,8 +135,7 @@ def test_update_log_replayed_batch_counts_once(spark):
     key shows its value from the latest batch that changed it."""
     from custlens.streaming.sinks import UpdateLog
 
-    log = UpdateLog(os.path.join(tempfile.mkdtemp(prefix="custlens-log-"), "updates"),
-                    ["k"])
+    log = UpdateLog(tempfile.mkdtemp(prefix="custlens-log-"), ["k"])
     assert log.table(spark) is None
     first = spark.createDataFrame([("a", 1), ("b", 2), (None, 5)], "k string, n bigint")
     second = spark.createDataFrame([("a", 3)], "k string, n bigint")
@@ -139,3 +146,27 @@ def test_update_log_replayed_batch_counts_once(spark):
     got = {r["k"]: r["n"] for r in log.table(spark).collect()}
     assert got == {"a": 3, "b": 2, None: 5}
     assert log.table(spark).count() == 3
+
+
+def test_update_log_snapshots_give_the_same_table(spark):
+    """With a snapshot every two batches, replays included, the table is the
+    latest value per key, and readers start from the last snapshot."""
+    from custlens.streaming.sinks import UpdateLog
+
+    root = tempfile.mkdtemp(prefix="custlens-log-")
+    log = UpdateLog(root, ["k"], snapshot_every=2)
+    plain = UpdateLog(tempfile.mkdtemp(prefix="custlens-log-"), ["k"], snapshot_every=0)
+    batches = [[("a", 1), ("b", 2), (None, 5)], [("a", 3)], [("b", 7)], [("c", 1)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, n bigint")
+        log(df, i)
+        plain(df, i)
+        if i in (1, 3):
+            log(df, i)
+    want = {"a": 9, "b": 7, None: 5, "c": 1}
+    assert {r["k"]: r["n"] for r in log.table(spark).collect()} == want
+    assert {r["k"]: r["n"] for r in plain.table(spark).collect()} == want
+    listed = {r[0] for r in spark.read.parquet(f"{root}/snapshots").collect()}
+    assert listed == {1, 3}
+    snapshot = {r["k"]: r["n"] for r in spark.read.parquet(f"{root}/snapshot-3").collect()}
+    assert snapshot == {"a": 3, "b": 7, None: 5, "c": 1}
