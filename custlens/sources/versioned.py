@@ -30,11 +30,19 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """One version's rows, without the version column (partition-pruned)."""
-    return spark.read.parquet(root).where(F.col(VERSION) == version).drop(VERSION)
+    """One version's rows, without the version column. Its folder is read
+    directly, so the cost does not grow with the number of versions."""
+    return spark.read.parquet(f"{root}/{VERSION}={version}")
 
 
 def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """The highest version (below ``below`` if given), or None. Writers that
+    number versions by batch usually find ``below - 1``, read at once."""
+    if below is not None and below > 0:
+        try:
+            return read_version(spark, root, below - 1)
+        except AnalysisException:
+            pass
     v = latest_version(spark, root, below)
     return None if v is None else read_version(spark, root, v)
 
