@@ -394,7 +394,8 @@ def ingest_ledger_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "plan_log", base_dir)
-    return loaders.merge_plan_changes(spark, Tables(spark, base_dir).plan_changes, root)
+    return loaders.merge_plan_changes(spark, Tables(spark, base_dir).plan_changes,
+                                      f"{root}/log", state_dir=f"{root}/merged_days")
 
 
 def upsert_members(spark: SparkSession, base_dir: str) -> DataFrame:

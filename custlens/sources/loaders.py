@@ -110,8 +110,7 @@ def append_ledger_batches(spark: SparkSession, txns: DataFrame, ledger_dir: str,
                  .repartitionByRange("batch_day", "loaded_at"))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_day").parquet(ledger_dir))
-        (spark.createDataFrame([(d,) for d in days], "batch_day date")
-              .write.mode("append").parquet(state_dir))
+        _record_days(spark, state_dir, days)
     return ledger_batches(spark, ledger_dir, state_dir)
 
 
@@ -131,34 +130,55 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 PLAN_LOG_KEY = ("customer_id", "plan_id", "start_date")
 
 
-def _merge_versions(spark: SparkSession, root: str, batches: Iterable[DataFrame],
-                    merge) -> DataFrame:
+def _merge_versions(spark: SparkSession, root: str, batches: Iterable[tuple[object, DataFrame]],
+                    merge, on_merged=None) -> DataFrame:
+    """Fold each (tag, batch) into the latest version, writing the next one;
+    ``on_merged(tag)`` runs once a batch's version is written."""
     current = versioned.latest_version(spark, root)
-    for batch in batches:
+    for tag, batch in batches:
         base = versioned.read_version(spark, root, current) if current is not None else None
         merged = merge(batch if base is None else base.unionByName(batch))
         current = 0 if current is None else current + 1
         versioned.write_version(merged, root, current)
+        if on_merged is not None:
+            on_merged(tag)
     return versioned.read_version(spark, root, current)
 
 
+def _record_days(spark: SparkSession, state_dir: str, days: list[dt.date]) -> None:
+    (spark.createDataFrame([(d,) for d in days], "batch_day date")
+          .write.mode("append").parquet(state_dir))
+
+
 def merge_plan_changes(spark: SparkSession, changes: DataFrame, log_root: str,
-                       days_per_batch: int = 366) -> DataFrame:
+                       days_per_batch: int = 366, state_dir: str | None = None) -> DataFrame:
     """Merge plan change rows into a log keyed by (customer, plan, start).
 
     Batches follow the UTC arrival day in order. The log keeps one row per
     key with ``first_loaded_at``, the earliest arrival; a null plan id is a
     key value of its own. Merging is a union and a keyed minimum, so a
     re-sent row, a rerun or a restart changes nothing.
+
+    With ``state_dir``, each batch's arrival days are recorded there once
+    its version is written, and later runs merge only days not recorded
+    yet: a rerun with nothing new writes nothing, and a batch stopped
+    before it was recorded is merged again, which changes nothing.
     """
     rows = changes.select(*PLAN_LOG_KEY, F.col("loaded_at").alias("first_loaded_at"))
 
     def merge(df: DataFrame) -> DataFrame:
         return df.groupBy(*PLAN_LOG_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"))
 
-    batches = (_arrived_within(rows, days, "first_loaded_at")
-               for days in _chunks(arrival_days(changes), days_per_batch))
-    return _merge_versions(spark, log_root, batches, merge)
+    days = arrival_days(changes)
+    if state_dir is not None:
+        done = finished_days(spark, state_dir)
+        days = [d for d in days if d not in done]
+    batches = ((chunk, _arrived_within(rows, chunk, "first_loaded_at"))
+               for chunk in _chunks(days, days_per_batch))
+    record = None if state_dir is None else (lambda chunk: _record_days(spark, state_dir, chunk))
+    if not days and versioned.latest_version(spark, log_root) is None:
+        return merge(rows.where(F.lit(False)))
+    return _merge_versions(spark, log_root, batches, merge, record)
 
 
 def upsert_members(spark: SparkSession, members: DataFrame, table_root: str) -> DataFrame:
@@ -168,4 +188,5 @@ def upsert_members(spark: SparkSession, members: DataFrame, table_root: str) ->
     def merge(df: DataFrame) -> DataFrame:
         return df.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
 
-    return _merge_versions(spark, table_root, [members.select("customer_id", "join_date")], merge)
+    return _merge_versions(spark, table_root, [(None, members.select("customer_id", "join_date"))],
+                           merge)

@@ -57,6 +57,27 @@ def test_merge_plan_changes_is_idempotent(spark):
     assert first == second == expect
 
 
+def test_merge_plan_changes_merges_only_new_days(spark):
+    from custlens.sources import versioned
+
+    changes = Tables(spark, os.path.join(data_root(), "odd")).plan_changes
+    root = _scratch()
+    log, state = f"{root}/log", f"{root}/days"
+    early = changes.where(F.col("loaded_at") < F.lit(dt.datetime(2023, 1, 1)))
+    loaders.merge_plan_changes(spark, early, log, days_per_batch=200, state_dir=state)
+    after_early = versioned.latest_version(spark, log)
+    full = rows_of(loaders.merge_plan_changes(spark, changes, log, days_per_batch=200,
+                                              state_dir=state))
+    after_full = versioned.latest_version(spark, log)
+    assert after_full > after_early
+    again = rows_of(loaders.merge_plan_changes(spark, changes, log, days_per_batch=200,
+                                               state_dir=state))
+    assert versioned.latest_version(spark, log) == after_full
+    expect = rows_of(changes.groupBy("customer_id", "plan_id", "start_date")
+                     .agg(F.min("loaded_at").alias("first_loaded_at")))
+    assert full == again == expect
+
+
 def test_upsert_members_keeps_first_enrolment(spark):
     # made-up enrolment rows for the test, including case and blank variants
     rows = [("cus_a", dt.date(2023, 5, 1)), ("cus_a", dt.date(2022, 1, 1)),
