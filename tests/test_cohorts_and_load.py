@@ -105,7 +105,8 @@ def test_node_load_by_month(spark):
             (3, 1, 1, "2022-02-01", None),       # no end date: never counts
             (4, 0, 3, "2022-03-01", OPEN),       # a region missing from the dimension
         ]], "customer_id bigint, region_id int, node_id int, start_date date, end_date date")
-    regions = spark.createDataFrame([(1, "North"), (2, "South")], "region_id int, region_name string")
+    regions = spark.createDataFrame([(1, "North"), (2, "South")],
+                                    "region_id int, region_name string")
     got = sorted(tuple(r) for r in allocation.node_load_by_month(alloc, regions).collect())
     jan, feb, mar = D("2022-01-31"), D("2022-02-28"), D("2022-03-31")
     assert got == [
