@@ -46,6 +46,10 @@ class UpdateLog:
               .partitionBy(BATCH).parquet(f"{self.root}/updates"))
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             spark = batch.sparkSession
+            if self._latest_snapshot(spark, batch_id + 1) == batch_id:
+                # a replay after the snapshot was listed: it is complete, and
+                # rewriting it would hide it from readers meanwhile
+                return
             current = self._current(spark, below=batch_id + 1, snapshot_below=batch_id)
             if current is not None:
                 current.write.mode("overwrite").parquet(f"{self.root}/snapshot-{batch_id}")
