@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -151,3 +152,20 @@ def test_ingest_ledger_feed_in_parts_of_a_day(spark):
     assert ok.count() + bad.count() == lines.count()
     assert ok.union(bad).distinct().count() == lines.count()
     assert ok.count() == feed.typed_rows(feed.classify(lines)).count()
+
+
+def test_ingest_ledger_feed_checks_only_the_feeds_days(spark):
+    """The already-written check prunes the output to the feed's received
+    days instead of reading every earlier day."""
+    import contextlib
+    import io
+
+    lines = Tables(spark, os.path.join(data_root(), "odd")).ledger_feed
+    root = _scratch()
+    feed.ingest_ledger_feed(lines, f"{root}/ok", f"{root}/bad")
+    days = feed._received_days(lines.limit(1))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        feed._existing(spark, f"{root}/ok", days).explain("formatted")
+    plan = buf.getvalue()
+    assert re.search(r"PartitionFilters: \[.*\(received_day#\d+ (IN|=) ", plan), plan
