@@ -81,6 +81,6 @@ def approx_top_products(purchases: DataFrame, menu: DataFrame, k: int = TOP_K) -
     (Spark plans ``orderBy().limit()`` as a per-partition top-k).
     """
     counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_count"))
-    priced = counts.join(dimension(menu.select("product_id", "product_name")), "product_id")
+    priced = counts.join(dimension(menu).select("product_id", "product_name"), "product_id")
     return (priced.orderBy(F.desc("approx_count"), F.asc("product_id")).limit(k)
                   .select("product_id", "product_name", "approx_count"))

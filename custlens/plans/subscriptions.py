@@ -211,8 +211,7 @@ def annual_upgrades(changes: DataFrame, plans: DataFrame, year: int = YEAR,
                     plan: str = PRO_ANNUAL) -> DataFrame:
     """Distinct subscribers who started ``plan`` in ``year``."""
     rows = changes.where(in_year(F.col("start_date"), year))
-    wanted = plans.where(F.col("plan_name") == plan)
-    return (plan_rows(rows, wanted)
+    return (plan_rows(rows, plans).where(F.col("plan_name") == plan)
             .agg(F.countDistinct("customer_id").alias("customer_count")))
 
 
@@ -220,7 +219,7 @@ def _from_to_days(changes: DataFrame, plans: DataFrame, from_plan: str,
                   to_plan: str) -> DataFrame:
     """Per (subscriber, day): rows of ``from_plan`` (n_from) and of
     ``to_plan`` (n_to) starting that day, the day as an integer."""
-    rows = plan_rows(changes, plans.where(F.col("plan_name").isin(from_plan, to_plan)))
+    rows = plan_rows(changes, plans).where(F.col("plan_name").isin(from_plan, to_plan))
     return (rows.groupBy("customer_id", "start_date")
                 .agg(F.count(F.when(F.col("plan_name") == from_plan, F.lit(1))).alias("n_from"),
                      F.count(F.when(F.col("plan_name") == to_plan, F.lit(1))).alias("n_to"))

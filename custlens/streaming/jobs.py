@@ -73,13 +73,13 @@ def current_plan(spark: SparkSession, stream: DataFrame, plans: DataFrame,
                  state: str) -> DataFrame:
     """Each subscriber's current plan (latest start date, then highest plan
     id) upserted per batch; a late row with an earlier start never wins."""
-    known = stream.join(dimension(plans.select("plan_id")), "plan_id")
+    known = stream.join(dimension(plans).select("plan_id"), "plan_id")
     latest = known.groupBy("customer_id").agg(
         F.max(F.struct("start_date", "plan_id")).alias("current"))
     cur = _aggregate(spark, latest, ["customer_id"], state)
     return (cur.select("customer_id", F.col("current.plan_id").alias("plan_id"),
                        F.col("current.start_date").alias("start_date"))
-               .join(dimension(plans.select("plan_id", "plan_name")), "plan_id")
+               .join(dimension(plans).select("plan_id", "plan_name"), "plan_id")
                .select("customer_id", "plan_id", "plan_name", "start_date"))
 
 
