@@ -5,9 +5,14 @@ Each job is ``job(spark, base_dir) -> DataFrame`` over ``<base_dir>/<table>.parq
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.llm.near_duplicates import near_duplicates
+from custlens.llm.packing import pack_documents
+from custlens.llm.storage import work_dir
+from custlens.llm.token_files import read_documents, write_token_files
 from custlens.sources.tables import table_path
 
 
@@ -15,6 +20,23 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group documents that share 85 % of their three-word shingles."""
     return near_duplicates(read(spark, base_dir, "documents"), shingle_words=3, percent=85)
+
+
+def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token-id files and read their index back."""
+    folder = work_dir(spark, "token-files")
+    shards = write_token_files(read(spark, base_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
+    return read_documents(spark, folder, shards)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens."""
+    return pack_documents(read(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
