@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,7 @@ _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 #: Pieces whose ids a task remembers, and their largest length.
-REMEMBERED, LONGEST = 400_000, 48
+REMEMBERED, LONGEST = 1_000_000, 48
 
 
 class TextEncoder:
@@ -28,16 +29,17 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         #: The smallest unsigned type that holds every id.
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = np.dtype("u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4")
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         cut = [[t] if _OTHER_SPACE.search(t) else _PIECES.findall(t) for t in (t or "" for t in texts)]
         known = self.known
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        for piece, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[piece] = np.array(encoded.ids, dtype=self.dtype).tobytes()
+        new = list(set().union(*cut).difference(known))
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = array(code, encoded.ids).tobytes()
         ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=self.dtype) for pieces in cut]
         if len(known) > REMEMBERED:
             known.clear()
