@@ -83,7 +83,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     spans = f"transform(coalesce(found, array()), f -> struct(f.item_id as item_id, {guarded} as spans))"
     covered = ("aggregate(array_sort(flatten(hits.spans)), struct(0 as n, 0 as upto), "
                "(s, x) -> struct(s.n + greatest(0, x.b - greatest(x.a, s.upto)) as n, greatest(s.upto, x.b) as upto), s -> s.n)")
-    return (texts.join(aligned, "text_key", "left")
+    # Merged at every size: the table of found items grows with the documents.
+    return (texts.join(aligned.hint("merge"), "text_key", "left")
             .select("doc_id", "text_key", words_of("text").alias("words"), "found")
             .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
                     F.expr(f"filter({spans}, f -> size(f.spans) > 0)").alias("hits"))
