@@ -49,13 +49,14 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     null. Returns doc_id, word_no (the candidate's place among the words of
     the text), value, text_key (the text's xxhash64) and ``FEATURES``.
     """
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.lower(F.coalesce(F.col(path).cast("string"), F.lit(""))).alias("path"),
-                        F.split(F.col("text").cast("string"), r"\s+").alias("words"))
-    places = F.expr(f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= 16 and words[i] rlike '{CANDIDATE}')")
-    near = F.expr("transform(places, i -> struct(i as word_no, words[i] as word, "
-                  "concat_ws(' ', slice(words, greatest(i - 2, 1), least(i, 3))) as before))")
-    found = (words.where("words is not null").select("doc_id", "text_key", "path", "words", places.alias("places"))
-             .where("size(places) > 0").select("doc_id", "text_key", "path", F.explode(near).alias("near"))
+    # A one-element array binds the words to a name, so each text is split once.
+    near = F.expr(
+        r"flatten(transform(array(split(text, '\\s+')), words -> transform("
+        f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= 16 and words[i] rlike '{CANDIDATE}'), "
+        "i -> struct(i as word_no, words[i] as word, concat_ws(' ', slice(words, greatest(i - 1, 1), least(i, 2))) as before))))")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"),
+                        F.lower(F.coalesce(F.col(path).cast("string"), F.lit(""))).alias("path")).where("text is not null")
+    found = (texts.select("doc_id", F.xxhash64("text").alias("text_key"), "path", F.explode(near).alias("near"))
              .select("doc_id", "text_key", "path", "near.*")
              .withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})")))).where("value rlike '[0-9]'"))
     runs = F.col("value")
