@@ -25,13 +25,10 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Integer division truncating toward zero (SQL ``div``); null when b is 0.
-
-    ``%`` keeps the dividend's sign, so ``a - a % b`` is an exact multiple of b.
-    """
+    """Integer division truncating toward zero (SQL ``div``); null when b is 0."""
     a = a.cast("bigint")
     b = b.cast("bigint")
-    return F.when(b != 0, ((a - a % b) / b).cast("bigint"))
+    return F.when(b != 0, F.call_function("div", a, b))
 
 
 def int_div_round_half_up(a: Column, b: Column) -> Column:
@@ -41,7 +38,7 @@ def int_div_round_half_up(a: Column, b: Column) -> Column:
     num = a * 2 + b
     den = b * 2
     # floor division for a possibly negative numerator and positive divisor
-    return F.when(b > 0, ((num - F.pmod(num, den)) / den).cast("bigint"))
+    return F.when(b > 0, F.call_function("div", num - F.pmod(num, den), den))
 
 
 def percent_truncated(part: Column, whole: Column) -> Column:

@@ -366,17 +366,17 @@ def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 # source replaces or resumes its own output.
 
 def load_loyalty_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = job_dir(spark, "warehouse", base_dir)
+    target = job_dir(spark, "loyalty_tables", base_dir)
     return loaders.load_tables(spark, base_dir, target, loaders.LOYALTY_TABLES)
 
 
 def load_subscription_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = job_dir(spark, "warehouse", base_dir)
+    target = job_dir(spark, "subscription_tables", base_dir)
     return loaders.load_tables(spark, base_dir, target, loaders.SUBSCRIPTION_TABLES)
 
 
 def load_bank_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = job_dir(spark, "warehouse", base_dir)
+    target = job_dir(spark, "bank_tables", base_dir)
     return loaders.load_tables(spark, base_dir, target, loaders.BANK_TABLES)
 
 
@@ -514,7 +514,7 @@ LEDGER_QUESTIONS = {
 
 
 def _report(spark: SparkSession, base_dir: str, name: str, tables, questions) -> DataFrame:
-    warehouse = job_dir(spark, "warehouse", base_dir)
+    warehouse = job_dir(spark, f"{name}_tables", base_dir)
     loaders.load_tables(spark, base_dir, warehouse, tables)
     return reports.run_report(spark, warehouse, job_dir(spark, name, base_dir), questions)
 
@@ -529,12 +529,12 @@ def subscription_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allocation_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _report(spark, base_dir, "allocation_report", loaders.BANK_TABLES,
+    return _report(spark, base_dir, "allocation_report", ("regions", "node_allocations"),
                    ALLOCATION_QUESTIONS)
 
 
 def ledger_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _report(spark, base_dir, "ledger_report", loaders.BANK_TABLES, LEDGER_QUESTIONS)
+    return _report(spark, base_dir, "ledger_report", ("bank_txns",), LEDGER_QUESTIONS)
 
 
 # --- predictions --------------------------------------------------------------

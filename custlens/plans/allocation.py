@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import as_date, days_between, month_start, month_start_series
 from custlens.functions.money import DEBIT_TYPES
-from custlens.operators.joins import dimension
 from custlens.operators.sequence import runs, with_next
 
 QUANTILES = (0.5, 0.8, 0.95)
@@ -40,7 +39,7 @@ STAY_ORDER = ("start_date", "region_id", "node_id")
 
 def _with_region(df: DataFrame, regions: DataFrame) -> DataFrame:
     """Attach region names; allocations of unknown regions drop out."""
-    return df.join(dimension(regions), "region_id")
+    return df.join(regions, "region_id")
 
 
 def _per_region(allocations: DataFrame, regions: DataFrame, agg: Column, name: str) -> DataFrame:
@@ -203,7 +202,7 @@ def region_activity_by_month(txns: DataFrame, allocations: DataFrame, regions: D
                  .agg(F.sum("n").cast("bigint").alias("txn_count"),
                       F.coalesce(F.sum("dep"), F.lit(0)).cast("bigint").alias("deposit_total"),
                       F.coalesce(F.sum("deb"), F.lit(0)).cast("bigint").alias("debit_total")))
-    return (per.join(dimension(regions), "region_id", "left")
+    return (per.join(regions, "region_id", "left")
                .select("region_id", "month", "region_name", "txn_count", "deposit_total",
                        "debit_total"))
 
@@ -244,6 +243,6 @@ def node_load_by_month(allocations: DataFrame, regions: DataFrame) -> DataFrame:
     per_node = (per_customer.groupBy("end_date_m", "region_id", "node_id")
                             .agg(F.sum("n").cast("bigint").alias("allocations"),
                                  F.count(F.lit(1)).alias("customers")))
-    return (per_node.join(dimension(regions), "region_id", "left")
+    return (per_node.join(regions, "region_id", "left")
                     .select(F.col("end_date_m").alias("end_date"), "region_id", "region_name",
                             "node_id", "allocations", "customers"))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start
-from custlens.operators.joins import dimension
 from custlens.operators.quantiles import rank_bounded_quantiles
 from custlens.plans import allocation, ledger
 
@@ -57,7 +56,7 @@ def approx_reallocation_percentiles(allocations: DataFrame, regions: DataFrame,
     """
     per = rank_bounded_quantiles(allocation.first_arrival_moves(allocations), "region_id",
                                  "moving_days", quantiles, allocation.QUANTILE_NAMES, slack)
-    return (per.join(dimension(regions), "region_id")
+    return (per.join(regions, "region_id")
                .select("region_id", "region_name", *allocation.QUANTILE_NAMES))
 
 
@@ -81,6 +80,6 @@ def approx_top_products(purchases: DataFrame, menu: DataFrame, k: int = TOP_K) -
     (Spark plans ``orderBy().limit()`` as a per-partition top-k).
     """
     counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_count"))
-    priced = counts.join(dimension(menu).select("product_id", "product_name"), "product_id")
+    priced = counts.join(menu.select("product_id", "product_name"), "product_id")
     return (priced.orderBy(F.desc("approx_count"), F.asc("product_id")).limit(k)
                   .select("product_id", "product_name", "approx_count"))

@@ -62,7 +62,7 @@ def next_plan_prediction(changes: DataFrame, plans: DataFrame,
                   .agg(F.max_by(F.struct("to_id", (F.col("n") / F.col("total")).alias("p")),
                                 F.struct(F.col("n"), -F.col("to_id"))).alias("best")))
     # one model row per plan left: bounded by the size-checked plans table
-    return (_current(pos).join(F.broadcast(model),
+    return (_current(pos).join(model,
                                F.col("current_plan_id") == F.col("from_id"), "left")
             .select("customer_id", "current_plan_id",
                     F.col("best.to_id").alias("predicted_plan_id"),
@@ -102,7 +102,7 @@ def churn_risk_scores(changes: DataFrame, plans: DataFrame,
                 .withColumn("share", F.sum("c").over(whole) / F.sum("n").over(whole)))
     # one row per plan: its tabulated buckets in ascending order (at most
     # ``buckets + 1``) and its churn share; bounded by the size-checked
-    # plans table, so it is broadcast. A subscriber takes the nearest
+    # plans table. A subscriber takes the nearest
     # tabulated bucket at or above its tenure; with none (a stay longer
     # than any past one) only the plan's share remains.
     model = (table.groupBy(F.col("plan_id").alias("current_plan_id"))
@@ -111,7 +111,7 @@ def churn_risk_scores(changes: DataFrame, plans: DataFrame,
     cur = (_current(pos).where(F.col("current_plan_id") != CHURN_PLAN_ID)
            .withColumn("tenure_days", F.datediff(last_day, F.col("current_since")))
            .withColumn("b", bucket(F.col("tenure_days"))))
-    scored = cur.join(F.broadcast(model), "current_plan_id", "left")
+    scored = cur.join(model, "current_plan_id", "left")
     t = F.try_element_at(F.filter(F.col("tab"), lambda x: x["b"] >= F.col("b")), F.lit(1))
     risk = ((F.coalesce(t["c_ge"], F.lit(0)) + F.lit(prior) * F.col("share"))
             / (F.coalesce(t["n_ge"], F.lit(0)) + F.lit(prior)))

@@ -13,7 +13,7 @@ very often). Questions that need only totals first collapse purchases to one
 row per (customer, day, product) with a ``copies`` count: a map-side partial
 aggregate that shrinks the data before any shuffle and bounds every later
 group by the calendar and the menu. Per-customer windows only ever see those
-bounded rows. The menu is broadcast after a size check.
+bounded rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import as_date
 from custlens.operators.asof import asof_rows, latest_anchor_on_or_before
-from custlens.operators.joins import dimension
 from custlens.operators.ranking import keep_max
 
 # Default programme parameters: 10 points per unit of price, doubled
@@ -46,7 +45,7 @@ def daily_items(purchases: DataFrame) -> DataFrame:
 
 def _priced(items: DataFrame, menu: DataFrame) -> DataFrame:
     """Inner join with the menu: null and unknown product ids drop out."""
-    return items.join(dimension(menu), "product_id")
+    return items.join(menu, "product_id")
 
 
 def _member_ids(members: DataFrame) -> DataFrame:
@@ -294,7 +293,7 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
     count, so no row is expanded.
     """
     items = daily_items(purchases)
-    menu_cols = dimension(menu).select("product_id", "product_name", "price",
+    menu_cols = menu.select("product_id", "product_name", "price",
                                        F.lit(True).alias("_on_menu"))
     flagged = (items.join(menu_cols, "product_id", "left")
                     .join(_member_ids(members), "customer_id", "left")

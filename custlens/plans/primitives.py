@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import days_between, month_start
 from custlens.functions.money import int_div, signed_amount
 from custlens.operators.asof import asof_rows
-from custlens.operators.joins import dimension
 from custlens.operators.ranking import top_per_group
 from custlens.operators.sequence import compress, with_next
 from custlens.operators.series import month_spine
@@ -159,7 +158,7 @@ def scalar_subquery(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Equi-join: every priced purchase."""
     t = Tables(spark, base_dir)
-    return (t.purchases.join(dimension(t.menu), "product_id")
+    return (t.purchases.join(t.menu, "product_id")
              .select("customer_id", "order_date", "product_name", "price"))
 
 
@@ -167,7 +166,7 @@ def join_multiway_theta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three tables, equi keys plus an inequality: priced purchases made
     before the diner's enrolment."""
     t = Tables(spark, base_dir)
-    return (t.purchases.join(dimension(t.menu), "product_id")
+    return (t.purchases.join(t.menu, "product_id")
              .join(t.members, "customer_id")
              .where(F.col("order_date") < F.col("join_date"))
              .select("customer_id", "order_date", "product_name", "price", "join_date"))
@@ -177,7 +176,7 @@ def join_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Left join on one key: every plan change with its plan name, null for
     unknown codes."""
     t = Tables(spark, base_dir)
-    return (t.plan_changes.join(dimension(t.plans), "plan_id", "left")
+    return (t.plan_changes.join(t.plans, "plan_id", "left")
              .select("customer_id", "plan_id", "start_date", "plan_name"))
 
 
@@ -202,7 +201,7 @@ def join_range(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = (t.where(F.col("txn_amount").between(0, BAND_COUNT * BAND_WIDTH - 1))
                .groupBy((F.col("txn_amount") / BAND_WIDTH).cast("int").alias("band"))
                .agg(F.count(F.lit(1)).alias("n")))
-    return (F.broadcast(bands).join(counts, "band", "left")
+    return (bands.join(counts, "band", "left")
             .select("lo", "hi", F.coalesce(F.col("n"), F.lit(0)).alias("txn_count")))
 
 

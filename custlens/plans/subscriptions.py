@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from custlens.functions.dates import as_date, in_year, month_start
 from custlens.functions.money import (percent, percent_one_decimal, percent_rounded,
                                       percent_truncated)
-from custlens.operators.joins import dimension
 from custlens.operators.sequence import compress, moves, with_next
 from custlens.operators.series import buckets, month_spine
 
@@ -58,7 +57,7 @@ def _order(order_by: str) -> tuple[str, str]:
 
 def plan_rows(changes: DataFrame, plans: DataFrame) -> DataFrame:
     """Change rows with a known plan, with its name and price."""
-    return changes.join(dimension(plans), "plan_id")
+    return changes.join(plans, "plan_id")
 
 
 def subscriber_total(changes: DataFrame) -> Column:
@@ -347,7 +346,7 @@ def monthly_plan_mix(changes: DataFrame, plans: DataFrame) -> DataFrame:
 def subscriber_lifecycle(changes: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per subscriber: first trial, paid and churn dates, latest
     plan (by start date, then plan id) and number of change rows."""
-    known = dimension(plans).select("plan_id", F.lit(True).alias("_known"))
+    known = plans.select("plan_id", F.lit(True).alias("_known"))
     rows = changes.join(known, "plan_id", "left")
     k = F.col("_known").isNotNull()
     pid = F.col("plan_id")

@@ -30,12 +30,12 @@ def _trim(c: str) -> Column:
 
 
 def customer_id_ok() -> Column:
-    return _trim("customer_id").rlike(r"^[0-9]{1,18}$")
+    return _trim("customer_id").rlike(r"^[0-9]{1,18}\z")
 
 
 def txn_date_ok() -> Column:
     s = _trim("txn_date")
-    return s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(s, "yyyy-MM-dd").isNotNull()
+    return s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(s, "yyyy-MM-dd").isNotNull()
 
 
 def txn_type_ok() -> Column:
@@ -44,7 +44,7 @@ def txn_type_ok() -> Column:
 
 def txn_amount_ok() -> Column:
     s = _trim("txn_amount")
-    return s.rlike(r"^[0-9]+$") & (s.try_cast("decimal(38,0)") <= F.lit(INT_MAX))
+    return s.rlike(r"^[0-9]+\z") & (s.try_cast("decimal(38,0)") <= F.lit(INT_MAX))
 
 
 def failed_field() -> Column:

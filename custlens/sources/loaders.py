@@ -6,9 +6,9 @@
 * ``merge_plan_changes`` and ``upsert_members`` keep keyed tables whose
   final state does not depend on batch order or reruns.
 
-Writes are whole Spark jobs; a run writes all pending days in one job by
-default, and never more jobs than there are calendar days, whatever the
-data volume.
+Writes are whole Spark jobs; a run writes a month of arrival
+days per job, so a stop loses little, and never more jobs than there are
+calendar days, whatever the data volume.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ SUBSCRIPTION_TABLES = ("plans", "plan_changes")
 BANK_TABLES = ("regions", "node_allocations", "bank_txns")
 
 
+# Processed arrival days with the number of rows that they had.
+DAY_STATE = "batch_day date, row_count long"
+
+
 def load_tables(spark: SparkSession, source_dir: str, target_dir: str,
                 names: Sequence[str]) -> DataFrame:
     """Write each named table below ``target_dir`` with its declared types,
@@ -70,26 +75,34 @@ def _arrived_within(df: DataFrame, days: list[dt.date], ts_col: str) -> DataFram
     return df.where((F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi)))
 
 
-def finished_days(spark: SparkSession, state_dir: str) -> set[dt.date]:
-    """Arrival days recorded as appended."""
+def pending_days(spark: SparkSession, df: DataFrame, state_dir: str,
+                 ts_col: str = "loaded_at") -> dict[dt.date, int]:
+    """UTC arrival days whose row count differs from the one recorded when
+    they were last processed, ascending, with their row counts. A day on
+    which rows still arrive is thus pending again."""
+    counts = df.groupBy(utc_date(F.col(ts_col)).alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d").collect()
     try:
-        rows = spark.read.parquet(state_dir).select("batch_day").distinct().collect()
-    except Exception:
-        return set()
-    return {r["batch_day"] for r in rows}
+        recorded = spark.read.schema(DAY_STATE).parquet(state_dir)
+        done = {r["batch_day"]: r["row_count"]
+                for r in recorded.groupBy("batch_day").agg(F.max("row_count").alias("row_count")).collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        done = {}
+    return {r["d"]: r["n"] for r in counts if done.get(r["d"]) != r["n"]}
 
 
 def append_ledger_batches(spark: SparkSession, txns: DataFrame, ledger_dir: str,
-                          state_dir: str, days_per_batch: int | None = None,
+                          state_dir: str, days_per_batch: int = 31,
                           max_batches: int | None = None) -> DataFrame:
     """Append ledger rows in arrival-day order, resumable and exactly once.
 
     Each UTC arrival day is one batch, written as its own ``batch_day=``
     partition that a rewrite replaces whole. Pending days are written in
-    ascending order, ``days_per_batch`` days per write job (default: all of
-    them in one job, so the ledger is read once); after each job its days
-    are recorded as finished in ``state_dir``. After a stop, finished days
-    are skipped and an unfinished day is rewritten whole, so no row is
+    ascending order, ``days_per_batch`` days per write job; after each job
+    its days and their row counts are recorded in ``state_dir``. ``txns``
+    holds all rows so far: a day with more rows than recorded is rewritten
+    whole, as is a day that a stop left unfinished, so no row is lost or
     appended twice and identical rows are all kept. ``max_batches`` stops
     after that many write jobs (a planned pause).
 
@@ -99,9 +112,8 @@ def append_ledger_batches(spark: SparkSession, txns: DataFrame, ledger_dir: str,
 
     Returns (batch_day, rows_appended) read back from the ledger.
     """
-    done = finished_days(spark, state_dir)
-    todo = [d for d in arrival_days(txns) if d not in done]
-    for i, days in enumerate(_chunks(todo, days_per_batch or max(len(todo), 1))):
+    todo = pending_days(spark, txns, state_dir)
+    for i, days in enumerate(_chunks(list(todo), days_per_batch)):
         if max_batches is not None and i >= max_batches:
             break
         batch = (_arrived_within(txns, days, "loaded_at")
@@ -110,13 +122,18 @@ def append_ledger_batches(spark: SparkSession, txns: DataFrame, ledger_dir: str,
                  .repartitionByRange("batch_day", "loaded_at"))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_day").parquet(ledger_dir))
-        _record_days(spark, state_dir, days)
+        _record_days(spark, state_dir, {d: todo[d] for d in days})
     return ledger_batches(spark, ledger_dir, state_dir)
 
 
 def ledger_batches(spark: SparkSession, ledger_dir: str, state_dir: str) -> DataFrame:
     """(batch_day, rows_appended) of the finished days."""
-    finished = spark.read.parquet(state_dir).select("batch_day").distinct()
+    try:
+        finished = spark.read.schema(DAY_STATE).parquet(state_dir).select("batch_day").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "batch_day date, rows_appended long")
     counts = (spark.read.parquet(ledger_dir).groupBy("batch_day")
               .agg(F.count(F.lit(1)).alias("rows_appended")))
     return counts.join(finished, "batch_day", "left_semi")
@@ -145,8 +162,8 @@ def _merge_versions(spark: SparkSession, root: str, batches: Iterable[tuple[obje
     return versioned.read_version(spark, root, current)
 
 
-def _record_days(spark: SparkSession, state_dir: str, days: list[dt.date]) -> None:
-    (spark.createDataFrame([(d,) for d in days], "batch_day date")
+def _record_days(spark: SparkSession, state_dir: str, days: dict[dt.date, int]) -> None:
+    (spark.createDataFrame(list(days.items()), DAY_STATE)
           .write.mode("append").parquet(state_dir))
 
 
@@ -159,9 +176,10 @@ def merge_plan_changes(spark: SparkSession, changes: DataFrame, log_root: str,
     key value of its own. Merging is a union and a keyed minimum, so a
     re-sent row, a rerun or a restart changes nothing.
 
-    With ``state_dir``, each batch's arrival days are recorded there once
-    its version is written, and later runs merge only days not recorded
-    yet: a rerun with nothing new writes nothing, and a batch stopped
+    With ``state_dir``, each batch's arrival days and their row counts are
+    recorded there once its version is written, and later runs merge only
+    days whose count has changed: a rerun with nothing new writes nothing,
+    rows that arrive later on a recorded day are merged, and a batch stopped
     before it was recorded is merged again, which changes nothing.
     """
     rows = changes.select(*PLAN_LOG_KEY, F.col("loaded_at").alias("first_loaded_at"))
@@ -169,13 +187,11 @@ def merge_plan_changes(spark: SparkSession, changes: DataFrame, log_root: str,
     def merge(df: DataFrame) -> DataFrame:
         return df.groupBy(*PLAN_LOG_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"))
 
-    days = arrival_days(changes)
-    if state_dir is not None:
-        done = finished_days(spark, state_dir)
-        days = [d for d in days if d not in done]
+    counts = {} if state_dir is None else pending_days(spark, changes, state_dir)
+    days = arrival_days(changes) if state_dir is None else list(counts)
     batches = ((chunk, _arrived_within(rows, chunk, "first_loaded_at"))
                for chunk in _chunks(days, days_per_batch))
-    record = None if state_dir is None else (lambda chunk: _record_days(spark, state_dir, chunk))
+    record = None if state_dir is None else (lambda chunk: _record_days(spark, state_dir, {d: counts[d] for d in chunk}))
     if not days and versioned.latest_version(spark, log_root) is None:
         return merge(rows.where(F.lit(False)))
     return _merge_versions(spark, log_root, batches, merge, record)

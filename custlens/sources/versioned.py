@@ -10,9 +10,10 @@ audit and time travel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
 
@@ -20,13 +21,13 @@ VERSION = "version"
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Highest committed version (below ``below`` if given), or None."""
     try:
-        versions = spark.read.parquet(root).select(VERSION)
-    except AnalysisException:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
-    if below is not None:
-        versions = versions.where(F.col(VERSION) < below)
-    row = versions.agg(F.max(VERSION)).first()
-    return None if row is None or row[0] is None else int(row[0])
+    found = {int(v) for f in files for v in re.findall(rf"/{VERSION}=(\d+)/", f)}
+    return max((v for v in found if below is None or v < below), default=None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -48,9 +49,6 @@ def read_latest(spark: SparkSession, root: str, below: int | None = None) -> Dat
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version``, replacing only that version."""
-    (df.withColumn(VERSION, F.lit(version))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(VERSION)
-       .parquet(root))
+    """Write ``df`` as version ``version``, replacing only that version. An
+    empty table is a version, too."""
+    df.write.mode("overwrite").parquet(f"{root}/{VERSION}={version}")

@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import utc_date
 from custlens.functions.money import DEBIT_TYPES
-from custlens.operators.joins import dimension
 from custlens.plans import ledger, loyalty
 from custlens.sources import feed, versioned
 from custlens.streaming.sinks import UpdateLog, run_to_end
@@ -40,11 +40,12 @@ def _sum_by(keys, cols):
     return combine
 
 
-def _aggregate(spark: SparkSession, aggregated: DataFrame, keys, state: str) -> DataFrame | None:
+def _aggregate(spark: SparkSession, aggregated: DataFrame, keys, state: str) -> DataFrame:
     """Run a streaming aggregation to the end of the input; its current table."""
     sink = UpdateLog(f"{state}/table", keys, snapshot_every=SNAPSHOT_EVERY)
     run_to_end(aggregated, sink, f"{state}/checkpoint", output_mode="update")
-    return sink.table(spark)
+    table = sink.table(spark)
+    return spark.createDataFrame([], aggregated.schema) if table is None else table
 
 
 def txn_type_summary(spark: SparkSession, stream: DataFrame, state: str) -> DataFrame:
@@ -73,13 +74,13 @@ def current_plan(spark: SparkSession, stream: DataFrame, plans: DataFrame,
                  state: str) -> DataFrame:
     """Each subscriber's current plan (latest start date, then highest plan
     id) upserted per batch; a late row with an earlier start never wins."""
-    known = stream.join(dimension(plans).select("plan_id"), "plan_id")
+    known = stream.join(plans.select("plan_id"), "plan_id")
     latest = known.groupBy("customer_id").agg(
         F.max(F.struct("start_date", "plan_id")).alias("current"))
     cur = _aggregate(spark, latest, ["customer_id"], state)
     return (cur.select("customer_id", F.col("current.plan_id").alias("plan_id"),
                        F.col("current.start_date").alias("start_date"))
-               .join(dimension(plans).select("plan_id", "plan_name"), "plan_id")
+               .join(plans.select("plan_id", "plan_name"), "plan_id")
                .select("customer_id", "plan_id", "plan_name", "start_date"))
 
 
@@ -148,7 +149,10 @@ class DailyTotalsSink:
               .partitionBy("batch_id").parquet(f"{self.state}/final_days"))
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        return versioned.read_latest(spark, f"{self.state}/totals")
+        """The totals so far; an empty table before the first batch."""
+        found = versioned.read_latest(spark, f"{self.state}/totals")
+        columns = "txn_date date, txn_count long, deposit_total long, debit_total long"
+        return spark.createDataFrame([], columns) if found is None else found
 
 
 def daily_ledger_totals_on_time(spark: SparkSession, stream: DataFrame, state: str,
@@ -178,4 +182,10 @@ class FeedSink:
 def ledger_feed(spark: SparkSession, stream: DataFrame, state: str) -> DataFrame:
     """Consume the feed exactly once; returns the ledger sink's rows."""
     run_to_end(stream, FeedSink(state), f"{state}/checkpoint")
-    return spark.read.parquet(f"{state}/ledger").select(*feed.LEDGER_COLUMNS)
+    columns = "feed_row_id long, customer_id long, txn_date date, txn_type string, txn_amount int"
+    try:
+        return spark.read.schema(columns).parquet(f"{state}/ledger").select(*feed.LEDGER_COLUMNS)
+    except AnalysisException as error:  # nothing has arrived yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)

@@ -1,6 +1,6 @@
 """Hand-worked answers on tiny tables: a three-diner restaurant, eight
-subscribers and two bank customers. The rows are small samples typed in
-by hand for these tests, and the answers were worked out by hand."""
+subscribers and two bank customers. The rows are samples of a public SQL
+exercise, and the answers were worked out by hand."""
 
 from __future__ import annotations
 

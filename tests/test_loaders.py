@@ -169,3 +169,38 @@ def test_ingest_ledger_feed_checks_only_the_feeds_days(spark):
         feed._existing(spark, f"{root}/ok", days).explain("formatted")
     plan = buf.getvalue()
     assert re.search(r"PartitionFilters: \[.*\(received_day#\d+ (IN|=) ", plan), plan
+
+
+def test_rows_that_arrive_later_on_a_finished_day_are_kept(spark):
+    """One arrival day split over two runs, with rows made up for the test."""
+    day = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+    txns = spark.createDataFrame(
+        [(1, day.date(), "deposit", 10, day.replace(hour=9)), (1, day.date(), "deposit", 10, day.replace(hour=9)),
+         (2, day.date(), "purchase", 5, day.replace(hour=18))],
+        "customer_id long, txn_date date, txn_type string, txn_amount int, loaded_at timestamp")
+    changes = txns.select("customer_id", F.lit(1).alias("plan_id"), F.col("txn_date").alias("start_date"), "loaded_at")
+    root = _scratch()
+    for seen in (txns.where("customer_id = 1"), txns, txns):
+        loaders.append_ledger_batches(spark, seen, f"{root}/ledger", f"{root}/days")
+        assert rows_of(loaders.read_ledger(spark, f"{root}/ledger")) == rows_of(seen)
+    for seen in (changes.where("customer_id = 1"), changes, changes):
+        log = loaders.merge_plan_changes(spark, seen, f"{root}/log", state_dir=f"{root}/merged")
+        assert log.count() == seen.select("customer_id").distinct().count()
+
+
+def test_empty_tables_give_empty_results_and_then_fill(spark):
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    root = _scratch()
+    assert loaders.append_ledger_batches(spark, t.bank_txns.limit(0), f"{root}/a", f"{root}/b").collect() == []
+    assert loaders.upsert_members(spark, t.members.limit(0), f"{root}/members").collect() == []
+    full = loaders.upsert_members(spark, t.members, f"{root}/members")
+    assert full.count() == t.members.select("customer_id").distinct().count()
+
+
+def test_fields_that_end_in_a_line_break_are_quarantined(spark):
+    """Made-up lines with the line ends of another system."""
+    lines = [(1, "42\n", "2024-01-01", "deposit", "1"), (2, "42", "2024-01-01\r", "deposit", "1"),
+             (3, "42", "2024-01-01", "deposit", "300\r")]
+    df = spark.createDataFrame(lines, "feed_row_id long, customer_id string, txn_date string, txn_type string, txn_amount string")
+    assert {r.feed_row_id: r.failed_field for r in feed.classify(df).collect()} == {
+        1: "customer_id", 2: "txn_date", 3: "txn_amount"}

@@ -77,23 +77,3 @@ def test_projection_and_date_filters_reach_the_scan(spark):
     assert "LessThanOrEqual(start_date," in plan and "GreaterThanOrEqual(end_date," in plan
     plan = _plan(jobs.monthly_closing_balance(spark, base), "formatted")
     assert "GreaterThanOrEqual(txn_date," in plan
-
-
-def test_dimension_check_bounds_rows_and_is_counted_once(spark):
-    import tempfile
-
-    from custlens.operators import joins
-
-    assert joins.is_small(spark.range(10), max_rows=10)
-    assert not joins.is_small(spark.range(11), max_rows=10)
-    path = f"{tempfile.mkdtemp(prefix='custlens-dim-')}/dim"
-    spark.range(5).write.parquet(path)
-    checked = len(joins._CHECKED)
-    assert joins.is_small(spark.read.parquet(path), max_rows=5)
-    assert len(joins._CHECKED) == checked + 1
-    assert joins.is_small(spark.read.parquet(path), max_rows=5)
-    assert len(joins._CHECKED) == checked + 1
-    # a reload writes new files, so the table is counted again
-    spark.range(6).write.mode("overwrite").parquet(path)
-    assert not joins.is_small(spark.read.parquet(path), max_rows=5)
-    assert len(joins._CHECKED) == checked + 2

@@ -170,3 +170,30 @@ def test_update_log_snapshots_give_the_same_table(spark):
     assert listed == {1, 3}
     snapshot = {r["k"]: r["n"] for r in spark.read.parquet(f"{root}/snapshot-3").collect()}
     assert snapshot == {"a": 3, "b": 7, None: 5, "c": 1}
+
+
+def test_late_rows_first_and_feeds_without_valid_lines(spark):
+    """Streams whose first files give no result; the rows are made up."""
+    import datetime as dt
+    import tempfile
+
+    from custlens.sources.tables import SCHEMAS
+    from custlens.streaming import jobs as streaming
+
+    root = tempfile.mkdtemp(prefix="custlens-t-")
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    row = lambda late: spark.createDataFrame(
+        [(1, day.date(), "deposit", 10, day + dt.timedelta(days=30 * late))], SCHEMAS["bank_txns"])
+    stream = lambda name: spark.readStream.schema(SCHEMAS[name]).parquet(f"{root}/{name}")
+    row(1).write.mode("append").parquet(f"{root}/bank_txns")
+    totals = lambda: streaming.daily_ledger_totals_on_time(spark, stream("bank_txns"), f"{root}/state").collect()
+    assert totals() == []
+    row(0).write.mode("append").parquet(f"{root}/bank_txns")
+    assert [r.txn_count for r in totals()] == [1]
+
+    line = (1, "f", 1, "x", "x", "x", "x", day)
+    spark.createDataFrame([line], SCHEMAS["ledger_feed"]).write.parquet(f"{root}/ledger_feed")
+    assert streaming.ledger_feed(spark, stream("ledger_feed"), f"{root}/feed").collect() == []
+    spark.createDataFrame([], SCHEMAS["bank_txns"]).limit(0).write.parquet(f"{root}/none/bank_txns")
+    nothing = spark.readStream.schema(SCHEMAS["bank_txns"]).option("pathGlobFilter", "*.none").parquet(f"{root}/none/bank_txns")
+    assert streaming.closing_balance(spark, nothing, f"{root}/balances").collect() == []
