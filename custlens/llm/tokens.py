@@ -15,7 +15,7 @@ _PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 #: Pieces whose ids a task remembers, and their largest length.
-REMEMBERED, LONGEST = 1_000_000, 48
+REMEMBERED, LONGEST = 600_000, 48
 
 
 class TextEncoder:
