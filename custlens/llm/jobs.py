@@ -6,6 +6,7 @@ Each job is ``job(spark, base_dir) -> DataFrame`` over ``<base_dir>/<table>.parq
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,18 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5
 
 
+def import_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library from where it is installed here;
+    machines without that folder need it installed or shipped."""
+    root = str(Path(__file__).resolve().parents[2])
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    import_on_workers(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
