@@ -16,7 +16,8 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm.components import connected_components
@@ -28,6 +29,8 @@ from custlens.llm.text import mix, shingle_hashes, text_chunks, word_hashes, wor
 BANDS, ROWS = 32, 6
 #: Bits of an odd sketch, kept as 64-bit words.
 SKETCH_BITS = 512
+#: Bits of the parity bitmap of a whole shingle set.
+PARITY_BITS = 2048
 
 _SAMPLES = BANDS * ROWS
 _RANDOM = np.random.default_rng(11)
@@ -35,7 +38,7 @@ _SEEDS = _RANDOM.integers(0, 1 << 32, (_SAMPLES, 1), dtype=np.uint32)
 _FACTORS = _RANDOM.integers(0, 1 << 32, (_SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
 
 SIGNATURE = "doc_id long, n_shingles long, set_key long, bands array<long>, sketch array<long>"
-SHINGLES = "doc_id long, shingles array<long>"
+PARITY = "doc_id long, parity array<long>"
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
@@ -104,27 +107,55 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             ["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _parity_maps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, size):
-        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        values = np.concatenate(sets).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc_id", "shingles"])
+        maps = [np.packbits((np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8))
+                for s in sets]
+        yield pa.RecordBatch.from_arrays([ids, _lists(np.stack(maps).view(np.int64))], ["doc_id", "parity"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of texts whose full shingle sets are similar enough."""
+    for batch in batches:
+        # many documents share one hub, whose text is split once per batch
+        hubs = pc.fill_null(batch.column("text_b"), "").dictionary_encode()
+        sets_b = [s for _, sets in _shingle_sets([pa.record_batch([hubs.dictionary] * 2, ["b", "text_b"])], size) for s in sets]
+        at = hubs.indices.to_numpy()
+        row, linked = 0, []
+        for _, sets in _shingle_sets([batch.select(["a", "text_a"])], size):
+            for own in sets:
+                other = sets_b[at[row]]
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(own) + len(other) - shared))
+                row += 1
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _bits(a: str, b: str, words: int) -> str:
+    """SQL for the number of bits in which two bitmaps differ."""
+    return "(" + " + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(words // 64)) + ")"
+
+
+def _plausible(a: str, b: str, percent: int) -> str:
+    """SQL for whether sizes and sketches of two documents allow the similarity."""
+    return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) "
+            f"and {_bits(f'{a}.sketch', f'{b}.sketch', SKETCH_BITS)} <= {most_differing_bits(percent / 100)}")
 
 
-def _plausible(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketches of two documents allow the similarity."""
-    differing = " + ".join(f"bit_count({a}.sketch[{k}] ^ {b}.sketch[{k}])" for k in range(SKETCH_BITS // 64))
-    return F.expr(f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) "
-                  f"and {differing} <= {most_differing_bits(percent / 100)}")
+def _not_refuted(a: str, b: str, percent: int) -> str:
+    """SQL for whether the parity bitmaps of two whole sets allow the
+    similarity. Sets differ in at least as many shingles as the bitmaps do in
+    bits, so no similar pair is ever refuted."""
+    return (f"{100 + percent} * {_bits(f'{a}.parity', f'{b}.parity', PARITY_BITS)} "
+            f"<= {100 - percent} * ({a}.n + {b}.n)")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .withColumn("shared", F.size(F.array_intersect("set_a", "set_b"))))
-    return both.where(f"100 * shared >= {percent} * (size(set_a) + size(set_b) - shared)").select("a", "b")
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough. Texts travel
+    instead of sets, as they take a quarter of the space."""
+    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_similar, size=size, percent=percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -159,34 +190,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     shared = materialize(buckets.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1"), "shared-buckets")
     members = materialize(buckets.join(shared, "bucket"), "members")
-    reach = members.groupBy("doc_id").agg(F.sum("met").alias("reach"))
+    reach = materialize(members.groupBy("doc_id").agg(F.sum("met").alias("reach")), "reach")
+    hubs = materialize(
+        members.join(reach, "doc_id").groupBy("bucket").agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub")), "hubs")
     profiles = materialize(
-        distinct.join(reach, "doc_id").select(
-            "doc_id", F.struct("reach", "doc_id", F.col("n_shingles").alias("n"), "sketch").alias("own")), "profiles")
-    sets = materialize(
-        texts.join(profiles.select("doc_id"), "doc_id", "semi")
-        .mapInArrow(partial(_sets, size=shingle_words), SHINGLES), "shingle-sets")
-
-    members = materialize(members.select("bucket", "doc_id").join(profiles, "doc_id"), "bucket-profiles")
-    hubs = materialize(members.groupBy("bucket").agg(F.max("own").alias("hub")), "hubs")
-    spokes = (members.join(hubs, "bucket").where("doc_id <> hub.doc_id").where(_plausible("own", "hub", percent))
-              .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b")).distinct())
-    links = materialize(_confirmed(materialize(spokes, "spokes"), sets, percent), "links")
+        distinct.join(reach, "doc_id", "semi").select("doc_id", F.struct(F.col("n_shingles").alias("n"), "sketch").alias("own")),
+        "profiles")
+
+    met = materialize(members.join(hubs, "bucket").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+                      .distinct(), "met-hubs")
+    spokes = (met.join(profiles.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a")
+              .join(profiles.select(F.col("doc_id").alias("b"), F.col("own").alias("y")), "b")
+              .where(_plausible("x", "y", percent)).select("a", "b").distinct())
+    links = materialize(_confirmed(materialize(spokes, "spokes"), texts, shingle_words, percent), "links")
     groups = materialize(connected_components(links), "groups")
 
-    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "own", F.coalesce("component", "doc_id").alias("group"))
-    grouped = materialize(grouped, "grouped-members")
-    hub_groups = materialize(
-        hubs.select("bucket", F.col("hub.doc_id").alias("node")).join(groups, "node", "left")
-        .select("bucket", F.col("node").alias("hub"), F.coalesce("component", "node").alias("hub_group")), "hub-groups")
-    strays = materialize(grouped.join(hub_groups, "bucket").where("group <> hub_group")
-                         .withColumnsRenamed({"own": "stray", "group": "stray_group"}), "strays")
-    rest = (strays.join(grouped, "bucket").where("stray_group <> group and own.doc_id <> hub")
-            .where(_plausible("stray", "own", percent))
-            .select(F.least("stray.doc_id", "own.doc_id").alias("a"), F.greatest("stray.doc_id", "own.doc_id").alias("b"))
-            .distinct())
-    late_links = _confirmed(materialize(rest, "rest"), sets, percent)
+    hub_groups = (hubs.withColumnRenamed("hub", "node").join(groups, "node", "left")
+                  .select("bucket", F.col("node").alias("hub"), F.coalesce("component", "node").alias("hub_group")))
+    grouped = materialize(
+        members.where("met > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+        .join(hub_groups, "bucket").where("doc_id <> hub"), "grouped-members")
+    astray = materialize(grouped.where("group <> hub_group").select("bucket").distinct(), "buckets-with-strays")
+    mixed = materialize(grouped.join(astray, "bucket", "semi"), "mixed-buckets")
+    maps = texts.join(materialize(mixed.select("doc_id").distinct(), "mixed-documents"), "doc_id", "semi").mapInArrow(
+        partial(_parity_maps, size=shingle_words), PARITY)
+    maps = materialize(
+        maps.join(profiles, "doc_id").select("doc_id", F.struct("doc_id", "own.n", "own.sketch", "parity").alias("own")), "parity-maps")
+    mixed = materialize(mixed.join(maps, "doc_id").select("bucket", "own", "group", "hub_group"), "mixed-profiles")
+    strays = mixed.where("group <> hub_group").select("bucket", F.col("own").alias("stray"), F.col("group").alias("stray_group"))
+    rest = (strays.join(mixed, "bucket")
+            .where("stray_group <> group and (group = hub_group or stray.doc_id < own.doc_id)")
+            .where(_plausible("stray", "own", percent)).where(_not_refuted("stray", "own", percent))
+            .select(F.col("stray.doc_id").alias("a"), F.col("own.doc_id").alias("b")).distinct())
+    late_links = materialize(_confirmed(materialize(rest, "rest"), texts, shingle_words, percent), "late-links")
 
     found = connected_components(
         copies.union(groups.select("node", "component")).union(late_links)).withColumnRenamed("node", "doc_id")
