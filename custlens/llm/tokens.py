@@ -9,9 +9,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# No token holds a visible character followed by a space or line break, so a
-# text can be cut there. Texts with other white space are encoded in one piece.
-_PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# No token holds a visible character followed by a space or line break, nor a
+# letter followed by an ASCII sign or digit, so a text can be cut there. Texts
+# with other white space are encoded in one piece.
+_PIECES = re.compile(r"[ \n]*+[A-Za-z]++(?![^\x00-\x7F])|[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 #: Pieces whose ids a task remembers, and their largest length.
