@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -16,7 +17,10 @@ _PIECES = re.compile(r"[ \n]*+[A-Za-z]++(?![^\x00-\x7F])|[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 #: Pieces whose ids a task remembers, and their largest length.
-REMEMBERED, LONGEST = 600_000, 48
+REMEMBERED, LONGEST = 400_000, 48
+
+#: Pieces given to the tokenizer in one call, whose results are large objects.
+AT_ONCE = 4_096
 
 
 class TextEncoder:
@@ -39,8 +43,10 @@ class TextEncoder:
         known = self.known
         new = list(set().union(*cut).difference(known))
         code = "H" if self.dtype.itemsize == 2 else "I"
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = array(code, encoded.ids).tobytes()
+        for at in range(0, len(new), AT_ONCE):
+            some = new[at:at + AT_ONCE]
+            for piece, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[piece] = array(code, encoded.ids).tobytes()
         ids = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype=self.dtype) for pieces in cut]
         if len(known) > REMEMBERED:
             known.clear()
@@ -53,5 +59,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, loaded once per Python process."""
+    """The encoder of a tokenizer file, loaded once per Python process. It uses
+    one thread, as a task has one core and more threads would hold more memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
