@@ -30,6 +30,7 @@ from custlens.plans.subscriptions import CHURN_PLAN_ID, KEY, plan_rows
 TENURE_BUCKET_DAYS = 30
 TENURE_BUCKETS = 24
 PRIOR_STAYS = 20
+CHURN_HORIZON_DAYS = 90
 FORECAST_MONTHS = 3
 
 
@@ -70,17 +71,19 @@ def next_plan_prediction(changes: DataFrame, plans: DataFrame,
 
 
 def churn_risk_scores(changes: DataFrame, plans: DataFrame,
-                      as_of: str | dt.date | None = None,
+                      as_of: str | dt.date | None = None, horizon_days: int = CHURN_HORIZON_DAYS,
                       bucket_days: int = TENURE_BUCKET_DAYS, buckets: int = TENURE_BUCKETS,
                       prior: int = PRIOR_STAYS) -> DataFrame:
-    """Risk that each active subscriber's next change is a churn
+    """Risk that each active subscriber churns within ``horizon_days``
     (customer_id, current_plan_id, tenure_days, churn_risk).
 
-    Tenure is counted in ``bucket_days`` buckets (the last one open). The
-    estimate for plan p and tenure bucket b is (churned stays of p lasting
-    >= b buckets + prior x share_p) / (stays of p lasting >= b buckets +
-    prior), where share_p is p's overall churn share. Subscribers already
-    churned are not scored.
+    Every past or running stay on a plan is looked at once per ``bucket_days``
+    of its length (the last bucket is open), but only where the whole horizon
+    after that day lies before ``as_of``, so that its outcome is known. The
+    estimate for plan p and tenure bucket b is (stays that churned within the
+    horizon + prior x share_p) / (stays + prior), where share_p is the share
+    over all buckets of p. Subscribers already churned are not scored; the
+    risk is null while nothing is known about a plan.
     """
     pos = _positions(changes, plans, as_of)
     last_day = (F.lit(as_date(as_of)) if as_of is not None
@@ -89,34 +92,24 @@ def churn_risk_scores(changes: DataFrame, plans: DataFrame,
     def bucket(days):
         return F.least(F.floor(days / bucket_days).cast("int"), F.lit(buckets))
 
-    ended = pos.where(F.col("has_next")).select(
-        "plan_id", bucket(F.datediff("next_start_date", "start_date")).alias("b"),
-        (F.col("next_plan_id") == CHURN_PLAN_ID).cast("int").alias("churned"))
-    per = ended.groupBy("plan_id", "b").agg(F.count(F.lit(1)).alias("n"),
-                                            F.sum("churned").alias("c"))
-    at_least = (Window.partitionBy("plan_id").orderBy(F.desc("b"))
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = Window.partitionBy("plan_id")
-    table = (per.withColumn("n_ge", F.sum("n").over(at_least))
-                .withColumn("c_ge", F.sum("c").over(at_least))
-                .withColumn("share", F.sum("c").over(whole) / F.sum("n").over(whole)))
-    # one row per plan: its tabulated buckets in ascending order (at most
-    # ``buckets + 1``) and its churn share; bounded by the size-checked
-    # plans table. A subscriber takes the nearest
-    # tabulated bucket at or above its tenure; with none (a stay longer
-    # than any past one) only the plan's share remains.
-    model = (table.groupBy(F.col("plan_id").alias("current_plan_id"))
-                  .agg(F.sort_array(F.collect_list(F.struct("b", "n_ge", "c_ge"))).alias("tab"),
-                       F.max("share").alias("share")))
-    cur = (_current(pos).where(F.col("current_plan_id") != CHURN_PLAN_ID)
-           .withColumn("tenure_days", F.datediff(last_day, F.col("current_since")))
-           .withColumn("b", bucket(F.col("tenure_days"))))
-    scored = cur.join(model, "current_plan_id", "left")
-    t = F.try_element_at(F.filter(F.col("tab"), lambda x: x["b"] >= F.col("b")), F.lit(1))
-    risk = ((F.coalesce(t["c_ge"], F.lit(0)) + F.lit(prior) * F.col("share"))
-            / (F.coalesce(t["n_ge"], F.lit(0)) + F.lit(prior)))
-    return scored.select("customer_id", "current_plan_id", "tenure_days",
-                         risk.cast("double").alias("churn_risk"))
+    length = F.datediff(F.coalesce("next_start_date", last_day), "start_date")
+    looks = (pos.where((F.col("plan_id") != CHURN_PLAN_ID) & F.col("start_date").isNotNull())
+                .select("plan_id", "start_date", length.alias("days"),
+                        (F.col("has_next") & (F.col("next_plan_id") == CHURN_PLAN_ID)).alias("churned"),
+                        F.explode(F.sequence(F.lit(0), F.greatest(bucket(length), F.lit(0)))).alias("b"))
+                .where(F.datediff(last_day, "start_date") >= F.col("b") * bucket_days + horizon_days))
+    soon = F.col("churned") & (F.col("days") <= F.col("b") * bucket_days + horizon_days)
+    per = looks.groupBy("plan_id", "b").agg(F.count(F.lit(1)).alias("n"), F.count(F.when(soon, 1)).alias("c"))
+    # one row per plan with its buckets, at most ``buckets + 1``
+    model = (per.groupBy(F.col("plan_id").alias("current_plan_id"))
+                .agg(F.map_from_entries(F.collect_list(F.struct("b", F.struct("n", "c")))).alias("seen"),
+                     (F.sum("c") / F.sum("n")).alias("share")))
+    scored = (_current(pos).where(F.col("current_plan_id") != CHURN_PLAN_ID)
+              .withColumn("tenure_days", F.datediff(last_day, F.col("current_since")))
+              .join(model, "current_plan_id", "left")
+              .withColumn("same", F.try_element_at("seen", bucket(F.col("tenure_days")))))
+    risk = F.try_divide(F.coalesce("same.c", F.lit(0)) + prior * F.col("share"), F.coalesce("same.n", F.lit(0)) + prior)
+    return scored.select("customer_id", "current_plan_id", "tenure_days", risk.cast("double").alias("churn_risk"))
 
 
 def monthly_deposit_forecast(txns: DataFrame, months: int = FORECAST_MONTHS,

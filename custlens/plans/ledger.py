@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlens.functions.dates import as_date, month_start
+from custlens.functions.dates import as_date, month_start, month_start_series
 from custlens.functions.money import DEBIT_TYPES, int_div, percent, signed_amount
 from custlens.operators.series import month_spine
 
@@ -120,29 +120,37 @@ def monthly_flows(txns: DataFrame, debit_types: Sequence[str] = DEBIT_TYPES) ->
                      .alias("flow")))
 
 
-def closing_balances(flows: DataFrame, first_month: str | dt.date = FIRST_MONTH,
-                     customers: DataFrame | None = None,
-                     last_date: Column | None = None) -> DataFrame:
+def closing_balances(flows: DataFrame, first_month: str | dt.date = FIRST_MONTH) -> DataFrame:
     """Monthly closing balances from per-month flows.
 
-    The spine runs from ``first_month`` to ``last_date``'s month (default:
-    the latest flow month) for every customer in ``customers`` (default:
-    every customer with a flow row); flows before ``first_month`` are
-    ignored.
+    Every customer with a flow row gets every month end from ``first_month``
+    to the latest flow month; flows before ``first_month`` are ignored.
+
+    The running sum covers only months with transactions. Each of these rows
+    then fills the idle months up to the next one, so the far larger table of
+    all months is never shuffled.
     """
-    first = as_date(first_month)
-    if customers is None:
-        customers = flows.select("customer_id").distinct()
-    if last_date is None:
-        last_date = flows.agg(F.max("end_date")).scalar()
-    spine = month_spine(customers, F.lit(first), last_date)
-    counted = flows.where(F.col("end_date") >= F.lit(first.replace(day=1)))
-    w = (Window.partitionBy("customer_id").orderBy("end_date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (spine.join(counted, ["customer_id", "end_date"], "left")
-                 .select("customer_id", "end_date",
-                         F.coalesce(F.col("flow"), F.lit(0)).cast("bigint").alias("transactions"),
-                         F.sum("flow").over(w).cast("bigint").alias("closing_balance")))
+    first = F.last_day(F.lit(as_date(first_month)))
+    # Both aggregates are needed for the subquery to read the flows as they are
+    # used below, so that Spark computes and shuffles them only once.
+    latest = flows.agg(F.struct(F.max("end_date").alias("month"), F.count("flow")).alias("latest")).scalar()
+    by_month = Window.partitionBy("customer_id").orderBy("end_date")
+    upto = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = F.when(F.col("end_date") >= first, F.col("flow"))
+    sparse = flows.select(
+        "customer_id", F.col("end_date").alias("month"), counted.alias("flow"), F.sum(counted).over(upto).alias("balance"),
+        F.when(F.row_number().over(by_month) > 1, F.greatest("end_date", first)).otherwise(first).alias("fill_from"),
+        F.lead("end_date").over(by_month).alias("next_month"))
+    last_filled = F.coalesce(F.last_day(F.add_months("next_month", -1)), F.greatest(latest["month"], first))
+    # Rows before the first month fill nothing unless they are the last of them.
+    filled = F.when(F.col("fill_from") <= last_filled, month_start_series(F.col("fill_from"), last_filled))
+    months = (sparse.withColumn("end_date", F.explode(filled))
+              .withColumn("end_date", F.last_day("end_date")))
+    return months.select(
+        "customer_id", "end_date",
+        F.when(F.col("end_date") == F.col("month"), F.coalesce("flow", F.lit(0))).otherwise(0).cast("bigint").alias("transactions"),
+        F.when(F.col("month").isNull() | (F.col("end_date") >= F.col("month")), F.col("balance"))
+         .cast("bigint").alias("closing_balance"))
 
 
 def monthly_closing_balance(txns: DataFrame, first_month: str | dt.date = FIRST_MONTH,
@@ -152,15 +160,9 @@ def monthly_closing_balance(txns: DataFrame, first_month: str | dt.date = FIRST_
 
     ``transactions`` is 0 in an idle month; ``closing_balance`` is null
     until the customer's first amount. Months before ``first_month`` are
-    ignored, not carried in. The date filter reaches the Parquet scan, so
-    older history is skipped; the customer list and the last month still
-    cover the whole ledger.
+    ignored, not carried in.
     """
-    first = as_date(first_month)
-    recent = txns.where(F.col("txn_date") >= F.lit(first.replace(day=1)))
-    return closing_balances(monthly_flows(recent, debit_types), first,
-                            customers=txns.select("customer_id").distinct(),
-                            last_date=_last_txn_date(txns))
+    return closing_balances(monthly_flows(txns, debit_types), first_month)
 
 
 def balance_growth_share(txns: DataFrame, threshold: int = GROWTH_THRESHOLD,

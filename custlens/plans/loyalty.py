@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import as_date
 from custlens.operators.asof import asof_rows, latest_anchor_on_or_before
-from custlens.operators.ranking import keep_max
+from custlens.operators.ranking import keep_max, top_per_group
 
 # Default programme parameters: 10 points per unit of price, doubled
 # for the bonus dish; a 7-day promotion week after joining.
@@ -87,8 +87,8 @@ def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     whose first-day products are all unknown is absent.
     """
     items = purchases.select("customer_id", "order_date", "product_id").distinct()
-    first_day = items.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    on_first = items.join(first_day, ["customer_id", "order_date"], "left_semi")
+    dated = items.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    on_first = top_per_group(dated, ["customer_id"], [F.col("order_date")])
     return (_priced(on_first, menu)
             .select("customer_id", "order_date", "product_id", "product_name"))
 
@@ -122,10 +122,10 @@ def favorite_product(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     Counts include null and unknown product ids as products of their own;
     those winners drop out at the menu join, and nothing replaces them.
     """
-    counts = (purchases.groupBy("customer_id", "product_id")
+    counts = (purchases.where(F.col("customer_id").isNotNull())
+                       .groupBy("customer_id", "product_id")
                        .agg(F.count(F.lit(1)).alias("frequency")))
-    best = counts.groupBy("customer_id").agg(F.max("frequency").alias("frequency"))
-    top = counts.join(best, ["customer_id", "frequency"], "left_semi")
+    top = top_per_group(counts, ["customer_id"], [F.desc("frequency")])
     return _priced(top, menu).select("customer_id", "product_id", "product_name", "frequency")
 
 
@@ -261,16 +261,19 @@ def member_purchase_ranking(purchases: DataFrame, menu: DataFrame,
     """sales_with_membership plus ``ranking``: the dense rank of a member
     row's day among the diner's member days; null on 'N' rows.
 
-    Days are ranked on distinct (customer, day) pairs, then joined back.
+    Membership and rank are worked out on distinct (customer, day) pairs;
+    the purchases themselves are joined once.
     """
-    flagged = sales_with_membership(purchases, menu, members)
-    member_days = flagged.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
-    ranked = member_days.withColumn(
-        "_rank", F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")))
-    return (flagged.join(ranked, ["customer_id", "order_date"], "left")
-                   .select("customer_id", "order_date", "product_name", "price", "member",
-                           F.when(F.col("member") == "Y", F.col("_rank")).cast("int")
-                            .alias("ranking")))
+    priced = _priced(purchases.select("customer_id", "order_date", "product_id"), menu)
+    days = priced.select("customer_id", "order_date").distinct()
+    member = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
+    flagged = (days.join(members.select("customer_id", "join_date"), "customer_id", "left")
+                   .select(F.col("customer_id").alias("diner"), F.col("order_date").alias("day"), member.alias("member")))
+    rank = F.dense_rank().over(Window.partitionBy("diner", "member").orderBy("day"))
+    ranked = flagged.withColumn("ranking", F.when(F.col("member") == "Y", rank).cast("int"))
+    same_day = F.col("customer_id").eqNullSafe(F.col("diner")) & F.col("order_date").eqNullSafe(F.col("day"))
+    return (priced.join(ranked, same_day)
+                  .select("customer_id", "order_date", "product_name", "price", "member", "ranking"))
 
 
 def purchase_membership_as_of(purchases: DataFrame, members: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def _append_new(df: DataFrame, path: str, days: list) -> None:
     done = _existing(df.sparkSession, path, days)
     if done is not None:
         df = df.join(done, ["received_day", "feed_row_id"], "left_anti")
-    df.write.mode("append").partitionBy("received_day").parquet(path)
+    # Ranges of neighbouring lines: each task writes few of the day folders.
+    (df.repartitionByRange("received_day", "feed_row_id")
+       .write.mode("append").partitionBy("received_day").parquet(path))
 
 
 def ingest_ledger_feed(feed: DataFrame, ledger_dir: str, quarantine_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ and better than a naive rule on held-out later rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -55,22 +56,34 @@ def test_next_plan_beats_global_majority_on_later_rows(t):
     assert model_acc >= (joined["actual"] == majority).mean()
 
 
-def test_churn_risk_ranks_later_churners_higher(t):
-    scores = forecasts.churn_risk_scores(t.plan_changes, t.plans, as_of=CUTOFF).toPandas()
+def test_churn_risk_ranks_subscribers_who_churn_within_the_horizon_higher(t):
+    scores = forecasts.churn_risk_scores(t.plan_changes, t.plans, as_of=CUTOFF, horizon_days=90).toPandas()
     assert scores["churn_risk"].between(0, 1).all()
     pdf = _history(t)
-    later = pdf[pdf["start_date"] > pd.Timestamp(CUTOFF).date()]
-    first_later = later.groupby("customer_id").head(1).set_index("customer_id")["plan_id"]
-    joined = scores.set_index("customer_id").join(first_later.rename("actual"), how="inner")
-    churned = joined[joined["actual"] == 4]["churn_risk"]
-    stayed = joined[joined["actual"] != 4]["churn_risk"]
+    start, end = pd.Timestamp(CUTOFF).date(), (pd.Timestamp(CUTOFF) + pd.Timedelta(days=90)).date()
+    soon = pdf[(pdf["start_date"] > start) & (pdf["start_date"] <= end)]
+    churners = set(soon[soon["plan_id"] == 4]["customer_id"])
+    # everyone scored takes part, also subscribers without any later change
+    churned = scores[scores["customer_id"].isin(churners)]["churn_risk"]
+    stayed = scores[~scores["customer_id"].isin(churners)]["churn_risk"]
     assert len(churned) > 5 and len(stayed) > 5
-    # probability that a random later churner outranks a random non-churner
-    auc = sum((c > s) + 0.5 * (c == s) for c in churned for s in stayed) / (
-        len(churned) * len(stayed))
+    # probability that a churner outranks another subscriber
+    auc = sum((c > stayed).mean() + 0.5 * (c == stayed).mean() for c in churned) / len(churned)
     assert auc > 0.5
 
 
+def test_churn_risk_counts_running_stays_and_only_churns_within_the_horizon(spark):
+    # made-up log: on plan 1 from 1 January; one churns after 10 days, one after 150, two stay
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [(1, 1, day(0)), (1, 4, day(10)), (2, 1, day(0)), (2, 4, day(150)), (3, 1, day(0)), (4, 1, day(0))]
+    changes = spark.createDataFrame(rows, "customer_id long, plan_id int, start_date date")
+    plans = spark.createDataFrame([(1, "basic", 10), (4, "churn", None)], "plan_id int, plan_name string, price int")
+    got = forecasts.churn_risk_scores(changes, plans, as_of=day(100), horizon_days=90, prior=0).collect()
+    assert {r.customer_id: r.churn_risk for r in got} == {2: None, 3: None, 4: None}  # nobody seen 90 days beyond day 90
+    got = forecasts.churn_risk_scores(changes, plans, as_of=day(100), horizon_days=90, bucket_days=200, prior=0).collect()
+    assert {r.customer_id: r.churn_risk for r in got} == {2: 0.25, 3: 0.25, 4: 0.25}
+
+
 def test_deposit_forecast_matches_direct_mean_and_beats_zero(spark, t):
     txns = t.bank_txns
     got = forecasts.monthly_deposit_forecast(txns, months=3, as_of=CUTOFF).toPandas()

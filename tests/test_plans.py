@@ -75,5 +75,12 @@ def test_projection_and_date_filters_reach_the_scan(spark):
     assert "GreaterThanOrEqual(start_date," in plan and "LessThan(start_date," in plan
     plan = _plan(jobs.node_occupancy_as_of(spark, base), "formatted")
     assert "LessThanOrEqual(start_date," in plan and "GreaterThanOrEqual(end_date," in plan
-    plan = _plan(jobs.monthly_closing_balance(spark, base), "formatted")
-    assert "GreaterThanOrEqual(txn_date," in plan
+
+
+def test_closing_balances_read_the_ledger_once_and_never_shuffle_idle_months(spark):
+    balances = jobs.monthly_closing_balance(spark, os.path.join(data_root(), "sf0.001"))
+    balances.collect()
+    final = _plan(balances, "extended").split("== Physical Plan ==")[1].split("== Final Plan ==", 1)[1]
+    after_filling = final.split("Generate explode")[0]
+    assert "Exchange" not in after_filling and "QueryStage 0" not in after_filling
+    assert "ReusedExchange" in final  # the latest month comes from the same flows
