@@ -2,40 +2,50 @@
 
 A text is its words in lower case, joined by single spaces, and an end mark,
 read byte by byte. The tree holds contexts of up to ``DEPTH`` bytes. A context
-stays only if it is frequent enough and if what follows it differs clearly
-from what follows the context one byte shorter. Each kept context smooths its
-next-byte distribution with that shorter one's. A text is scored by following
-the longest kept context through it, as states of an automaton.
+stays if it was seen ``LEAST_COUNT`` times and if what follows it differs
+clearly from what follows the context one byte shorter. Each kept context
+smooths its next-byte distribution with that shorter one's. A byte is scored
+by the longest kept context before it.
 
 A unigram model of whole words, with counts over all training texts, is scored
 beside it for comparison.
+
+Both models grow with the corpus. They are tables of symbols: words, and runs
+of DEPTH + 1 bytes, which are a context and the byte after it. Texts are read
+in chunks of bounded size. The distinct symbols of each chunk are looked up in
+the tables, dealt into buckets by their hash, and go back to the chunk's texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.llm.storage import materialize
-from custlens.llm.text import LOWER, SEPARATOR, text_chunks, word_hashes, word_spans
+from custlens.llm.text import LOWER, SEPARATOR, mix, text_chunks, word_hashes, word_spans
+
+#: The longest context, and how often a context must occur in the corpus.
+DEPTH, LEAST_COUNT = 6, 4
 
-#: The longest context, and the share of all positions that a context needs.
-#: At most DEPTH / LEAST_SHARE contexts exist at any size of the corpus.
-DEPTH, LEAST_SHARE = 6, 5e-6
+#: Text bytes whose symbols are looked up together.
+CHUNK_TEXT = 1 << 25
 
-#: Words that make up at least this share of all tokens are looked up in each
-#: task (there are at most 1 / COMMON_SHARE); rarer ones are joined.
-COMMON_SHARE = 2e-6
+#: There is one bucket of symbols more for so many characters of text.
+BUCKET_TEXT = 1 << 26
 
 END = 10  # a line break separates words, so it is free to mark the end
 
-GRAM = "kind int, symbols long, n long"
+CODEC = pa.Codec("zstd", 1)
+
+WORD = np.uint64(1 << 63)  # set in the symbols of words
+
+PART = "chunk long, doc_id long, text string, bucket int, symbols binary, counts binary"
 
 
 def byte_stream(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,166 +72,154 @@ def scored_positions(size: int, begins: np.ndarray) -> np.ndarray:
     return scored
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count words (kind 0) and runs of DEPTH + 1 bytes (kind 1) of a task."""
-    totals = {kind: (np.empty(0, np.uint64), np.empty(0, np.int64)) for kind in (0, 1)}
-    waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
+def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of texts and each text's first one; the run of bytes that
+    ends at each place of their :func:`byte_stream`, and where texts begin."""
+    starts, ends, first = word_spans(data, offsets)
+    stream, begins = byte_stream(data, offsets, starts, first)
+    grams = np.zeros(len(stream), dtype=np.uint64)
+    for k in range(DEPTH + 1):
+        grams[k:] |= stream[:len(stream) - k].astype(np.uint64) << np.uint64(8 * k)
+    return word_hashes(data, starts, ends) | WORD, first, grams, begins
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    return (keys[new], np.add.reduceat(counts, new)) if len(new) else (keys, counts)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit values: all their first bytes, all their second ones
+    and so on, as neighbours share most of them."""
+    return np.uint32(len(values)).tobytes() + CODEC.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    n = int(np.frombuffer(packed[:4], np.uint32)[0])
+    planes = np.frombuffer(CODEC.decompress(packed[4:], 8 * n, asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).ravel()
+
 
-    def merge(kind: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = (np.concatenate(c) for c in zip(totals[kind], *waiting[kind]))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
-        waiting[kind] = []
-        totals[kind] = (keys[new], np.add.reduceat(counts, new)) if len(new) else (keys, counts)
-        return totals[kind]
+def _unpack_all(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(_unpack(p, kind) for p in column.to_pylist())])
+
+
+def _parts(batches: Iterator[pa.RecordBatch], buckets: int, training: bool) -> Iterator[pa.RecordBatch]:
+    """Each chunk's distinct symbols by bucket: of training texts with their
+    counts, of others without, but with the texts themselves."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+        types = {"chunk": pa.int64(), "doc_id": pa.int64(), "text": pa.string(), "bucket": pa.int32(), "symbols": pa.binary(), "counts": pa.binary()}
+        columns["chunk"] = pa.array(np.full(n, chunk))
+        return pa.RecordBatch.from_arrays([columns[k].cast(t) if k in columns else pa.nulls(n, t) for k, t in types.items()], [*types])
+
+    def packed() -> pa.RecordBatch:
+        keys, counts = _summed(*(np.concatenate(c) for c in zip(*waiting)))
+        bucket = mix(keys) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        full = np.flatnonzero(np.diff(cuts))
+        pack = lambda values: pa.array([_pack(values[order[cuts[k]:cuts[k + 1]]]) for k in full], pa.binary())
+        return rows(len(full), bucket=pa.array(full), symbols=pack(keys), **({"counts": pack(counts)} if training else {}))
 
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column("text")):
-            starts, ends, first = word_spans(data, offsets)
-            stream, begins = byte_stream(data, offsets, starts, first)
-            grams = np.zeros(len(stream), dtype=np.uint64)
-            for k in range(DEPTH + 1):
-                grams[k:] |= stream[:len(stream) - k].astype(np.uint64) << np.uint64(8 * k)
-            found = (word_hashes(data, starts, ends), grams[scored_positions(len(stream), begins)])
-            for kind, values in enumerate(found):
-                waiting[kind].append(np.unique(values, return_counts=True))
-                if sum(len(w[0]) for w in waiting[kind]) > 2_000_000:
-                    merge(kind)
-    for kind in (0, 1):
-        keys, counts = merge(kind)
-        for at in range(0, len(keys), 100_000):
-            part = keys[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), kind, np.int32)), pa.array(part.view(np.int64)), pa.array(counts[at:at + 100_000])],
-                ["kind", "symbols", "n"])
-
-
-@dataclass
-class SuffixTree:
-    """The kept contexts as an automaton over bytes."""
-
-    symbols: np.ndarray  # the column of each byte
-    next_state: np.ndarray  # (states, columns)
-    log_chance: np.ndarray  # (states, columns), base 10
-    start: int
-
-    def score(self, stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text of a :func:`byte_stream`.
-
-        The stream is cut into rows that are followed side by side. The state
-        depends on the last DEPTH bytes only, so each row starts that early.
-        """
-        width = max(64, int(np.sqrt(len(stream))))
-        n_rows = -(-len(stream) // width)
-        columns = np.full(DEPTH + n_rows * width, self.symbols[END], dtype=np.int64)
-        columns[DEPTH:DEPTH + len(stream)] = self.symbols[stream]
-        size = self.next_state.shape[1]
-        next_state, log_chance = self.next_state.ravel(), self.log_chance.ravel()
-        state = np.full(n_rows, self.start, dtype=np.int64)
-        found = np.empty((width, n_rows), dtype=np.float32)
-        rows = np.arange(n_rows) * width
-        for k in range(width + DEPTH):
-            at = state * size + columns[rows + k]
-            if k >= DEPTH:
-                found[k - DEPTH] = log_chance[at]
-            state = next_state[at].astype(np.int64)
-        logs = found.T.ravel()[:len(stream)].astype(np.float64)
-        logs[~scored_positions(len(stream), begins)] = 0
-        return np.add.reduceat(logs, begins - DEPTH) if len(begins) else np.empty(0)
-
-
-def build_tree(contexts: dict[bytes, dict[int, int]]) -> SuffixTree:
-    """Keep the contexts whose next bytes differ from the shorter context's.
-
-    The test compares code lengths: the bits that the context's own smoothed
-    distribution saves over all its occurrences must exceed the cost of
-    stating its counts, half a logarithm of its size per distinct next byte.
+        for row, end, data, offsets in text_chunks(batch.column("text")):
+            if not training:
+                yield rows(end - row, doc_id=batch.column("doc_id")[row:end], text=batch.column("text")[row:end].fill_null(""))
+            words, _, grams, begins = _symbols(data, offsets)
+            waiting += [np.unique(s, return_counts=True) for s in (words, grams[scored_positions(len(grams), begins)])]
+            if sum(len(keys) for keys, _ in waiting[1:]) > 2_000_000:
+                waiting = [_summed(*(np.concatenate(c) for c in zip(*waiting)))]
+            size += len(data)
+            if size >= CHUNK_TEXT:
+                yield packed()
+                chunk, size, waiting = chunk + 1, 0, []
+    if waiting:
+        yield packed()
+
+
+def _count(parts: pa.Table) -> pa.Table:
+    """Sum up the counts of a bucket's symbols; those only looked up have 0."""
+    symbols = [_unpack(s, np.uint64) for s in parts["symbols"].to_pylist()]
+    counts = [np.zeros(len(s), np.int64) if n is None else _unpack(n, np.int64) for s, n in zip(symbols, parts["counts"].to_pylist())]
+    keys, sums = _summed(np.concatenate(symbols), np.concatenate(counts))
+    bucket = np.full(len(keys), parts["bucket"][0].as_py(), np.int32)
+    return pa.table({"bucket": bucket, "symbol": keys.view(np.int64), "n": sums})
+
+
+def _look_up(parts: pa.Table, chances: pa.Table) -> pa.Table:
+    """Add the chances of the symbols that each chunk has in a bucket."""
+    keys, values = chances["symbol"].to_numpy().view(np.uint64), chances["chance"].to_numpy()
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    found = [_pack(values[np.searchsorted(keys, _unpack(s, np.uint64))]) for s in parts["symbols"].to_pylist()]
+    return pa.table({"chunk": parts["chunk"], "symbols": parts["symbols"], "chances": pa.array(found, pa.binary())})
+
+
+def _score(texts: pa.Table, found: pa.Table, unseen: float) -> pa.Table:
+    """Sum up the chances of each text of a chunk. Words are known if their
+    chance is above ``unseen``."""
+    keys, values = _unpack_all(found["symbols"], np.uint64), _unpack_all(found["chances"], np.float64)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+
+    def chances(symbols: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(symbols, return_inverse=True)
+        return values[np.searchsorted(keys, distinct)][places]
+
+    columns: list[list[np.ndarray]] = [[], [], [], []]
+    for _, _, data, offsets in text_chunks(texts["text"]):
+        words, first, grams, begins = _symbols(data, offsets)
+        logs = np.zeros(len(grams))
+        scored = scored_positions(len(grams), begins)
+        logs[scored] = chances(grams[scored])
+        by_word = chances(words)
+        sums = [np.concatenate([[0], np.cumsum(v)])[first] for v in (by_word > unseen, by_word)]
+        for column, values_of_texts in zip(columns, (np.diff(first), *map(np.diff, sums), np.add.reduceat(logs, begins - DEPTH))):
+            column.append(values_of_texts)
+    n_words, n_known, base, score = map(np.concatenate, columns)
+    return pa.table({"doc_id": texts["doc_id"], "n_words": n_words.astype(np.int64), "n_known": n_known.astype(np.int64),
+                     "base_score": base.astype(np.float64), "score": score})
+
+
+def tree_chances(grams: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
+    """The chance of the last byte of each run of DEPTH + 1 bytes.
+
+    ``grams`` has distinct runs as ``symbol``, the last byte lowest, and their
+    count ``n``, which may be 0; other columns stay. Depth by depth, each
+    context is joined with the one a byte shorter and kept if its next bytes
+    differ from that one's. The test compares code lengths: the bits that the
+    context's own smoothed distribution saves over all its occurrences must
+    exceed the cost of stating its counts, half a logarithm of its size per
+    distinct next byte.
+
+    Returns the columns of ``grams`` and ``chance``, as log10 in single
+    precision, which packs well.
     """
-    symbols = np.zeros(256, dtype=np.int64)
-    used = sorted({END, 32, *(s for follow in contexts.values() for s in follow)})
-    symbols[:] = len(used)  # bytes never seen share the last column
-    symbols[used] = np.arange(len(used))
-    spread = np.full(len(used) + 1, 1 / 257)
-
-    def smoothed(follow: dict[int, int], shorter: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(used) + 1)
-        counts[symbols[list(follow)]] = list(follow.values())
-        return (counts + len(follow) * shorter) / (counts.sum() + len(follow))
-
-    tables = {b"": smoothed(contexts[b""], spread) if b"" in contexts else spread}
-    kept = {b""}
-    for context in sorted(contexts, key=len):
-        if context:
-            follow, shorter = contexts[context], tables[context[1:]]
-            own = smoothed(follow, shorter)
-            index, counts = symbols[list(follow)], np.array(list(follow.values()))
-            saved = (counts * np.log2(own[index] / shorter[index])).sum()
-            differs = saved > 0.5 * len(follow) * np.log2(counts.sum() + 1)
-            tables[context] = own if differs else shorter
-            if differs:
-                kept.add(context)
-    # Every beginning and every ending of a kept context is a state as well.
-    states = {context[a:b] for context in kept for a in range(len(context) + 1) for b in range(a, len(context) + 1)}
-    order = sorted(states, key=lambda s: (len(s), s))
-    number = {s: k for k, s in enumerate(order)}
-    next_state = np.zeros((len(order), len(used) + 1), dtype=np.int32)
-    log_chance = np.empty((len(order), len(used) + 1), dtype=np.float32)
-    longer: dict[bytes, list[bytes]] = {}
-    for state in order[1:]:
-        longer.setdefault(state[:-1], []).append(state)
-    for k, state in enumerate(order):  # shorter states come first
-        shorter = number[state[1:]]
-        next_state[k] = next_state[shorter]
-        log_chance[k] = np.log10(tables[state]) if state in kept else log_chance[shorter]
-        for child in longer.get(state, ()):
-            next_state[k, symbols[child[-1]]] = number[child]
-    start = 0
-    for _ in range(DEPTH):
-        start = int(next_state[start, symbols[END]])
-    return SuffixTree(symbols, next_state, log_chance, start)
-
-
-def _tree_from_counts(grams: DataFrame, least_share: float) -> SuffixTree:
-    """Collect the contexts that are frequent enough, at most ``DEPTH / least_share``."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    contexts: dict[bytes, dict[int, int]] = {}
+    shorter = None
     for depth in range(DEPTH + 1):
-        mask = (1 << 8 * depth) - 1
-        follow = grams.groupBy(F.expr(f"shiftright(symbols, 8) & {mask}L").alias("context"),
-                               F.expr("int(symbols & 255)").alias("next")).agg(F.sum("n").alias("n"))
-        frequent = (follow.groupBy("context").agg(F.collect_list(F.struct("next", "n")).alias("follow"), F.sum("n").alias("total"))
-                    .where(F.col("total") >= least_share * total))
-        for batch in frequent.select("context", "follow.next", "follow.n").toArrow().to_batches():
-            for context, symbols, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                contexts[context.to_bytes(depth, "big")] = dict(zip(symbols, counts))
-    return build_tree(contexts)
-
-
-def _scorer(tree: SuffixTree, words: np.ndarray, log_words: np.ndarray) -> Callable:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score each text with the tree; sum up common words, list rare ones."""
-        row_no = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for row, end, data, offsets in text_chunks(batch.column("text")):
-                starts, ends, first = word_spans(data, offsets)
-                hashes = word_hashes(data, starts, ends)
-                at = np.searchsorted(words, hashes).clip(max=max(0, len(words) - 1))
-                common = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-                logs = np.concatenate([[0], np.cumsum(np.where(common, log_words[at], 0) if len(words) else np.zeros(len(hashes)))])
-                rare = np.concatenate([[0], np.cumsum(~common)])[first]
-                n = end - row
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row_no, row_no + n)), batch.column("doc_id")[row:end], pa.array(np.diff(first)),
-                     pa.array(np.diff(first) - np.diff(rare)), pa.array(logs[first[1:]] - logs[first[:-1]]),
-                     pa.array(tree.score(*byte_stream(data, offsets, starts, first))),
-                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~common].view(np.int64)))],
-                    ["row_no", "doc_id", "n_words", "n_common", "common_score", "score", "rare"])
-                row_no += n
-    return score
-
-
-def score_texts(docs: DataFrame, training: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+        runs = grams if depth == DEPTH else (
+            grams.groupBy(F.expr(f"symbol & {(1 << 8 * depth + 8) - 1}L").alias("symbol")).agg(F.sum("n").alias("n")))
+        if shorter is None:
+            runs = runs.withColumn("p", F.lit(1 / 257))
+        else:
+            runs = runs.withColumn("suffix", F.expr(f"symbol & {(1 << 8 * depth) - 1}L")).join(shorter, "suffix").drop("suffix")
+        context = Window.partitionBy(F.shiftright("symbol", 8))
+        runs = (runs.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.sum(F.expr("int(n > 0)")).over(context))
+                .withColumn("own", F.expr("if(total > 0, (n + kinds * p) / (total + kinds), p)"))
+                .withColumn("saved", F.sum(F.expr("n * log2(own / p)")).over(context)))
+        kept = f"total >= {least_count} and saved > 0.5 * kinds * log2(total + 1)" if depth else "true"
+        runs = runs.withColumn("p", F.expr(f"if({kept}, own, p)")).drop("total", "kinds", "own", "saved")
+        shorter = runs.select(F.col("symbol").alias("suffix"), "p")
+    return runs.withColumn("chance", F.log10("p").cast("float").cast("double")).drop("p")
+
+
+def score_texts(docs: DataFrame, training: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     """Score whole texts with models learned from all ``training`` texts.
 
     Both tables have ``text``, and ``docs`` has ``doc_id``; other columns are
@@ -234,29 +232,29 @@ def score_texts(docs: DataFrame, training: DataFrame, least_share: float = LEAST
     score (the suffix tree), both as log10 of the text's probability. Without
     training texts all tokens are unknown and all bytes equally likely.
     """
-    n_training = training.count()
-    counted = training.select(F.col("text").cast("string").alias("text")).mapInArrow(_count, GRAM)
-    counts = materialize(counted.groupBy("kind", "symbols").agg(F.sum("n").alias("n")), "corpus-counts")
-    tree = _tree_from_counts(counts.where("kind = 1"), least_share)
-
-    words = counts.where("kind = 0").select(F.col("symbols").alias("word"), "n")
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    text = F.col("text").cast("string").alias("text")
+    n_training, size = training.agg(F.count("*"), F.coalesce(F.sum(F.length(text)), F.lit(0))).first()
+    buckets = 64 + size // BUCKET_TEXT
+    parts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
+                        .mapInArrow(partial(_parts, buckets=buckets, training=False), PART), "text-symbols")
+    wanted = parts.where("symbols is not null").select("chunk", "bucket", "symbols")
+    learned = training.select(text).mapInArrow(partial(_parts, buckets=buckets, training=True), PART)
+    counts = materialize(
+        wanted.select("bucket", "symbols", F.lit(None).cast("binary").alias("counts")).union(learned.select("bucket", "symbols", "counts"))
+        .groupBy("bucket").applyInArrow(_count, "bucket int, symbol long, n long"), "corpus-counts")
+
+    words = counts.where("symbol < 0")
+    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n_tokens, n_distinct = sums[0] + n_training, sums[1] + (n_training > 0)
     whole = n_tokens + 0.5 * (n_distinct + 1)
-    common = words.where(F.col("n") >= max(1, COMMON_SHARE * n_tokens)).toArrow()  # at most 1 / COMMON_SHARE
-    keys = common.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    logs = np.log10((common.column("n").to_numpy()[order] + 0.5) / whole)
-
-    schema = "row_no long, doc_id long, n_words long, n_common long, common_score double, score double, rare array<long>"
-    scored = materialize(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .mapInArrow(_scorer(tree, keys[order], logs), schema), "scored-texts")
-    rare = (scored.select("row_no", F.explode("rare").alias("word")).join(words, "word", "left")
-            .groupBy("row_no").agg(F.count("n").alias("n_rare"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / whole)).alias("rare_score")))
+    chances = (words.withColumn("chance", F.log10((F.col("n") + 0.5) / whole))
+               .unionByName(tree_chances(counts.where("symbol >= 0"), least_count)).select("bucket", "symbol", "chance"))
+    found = (wanted.groupBy("bucket").cogroup(chances.groupBy("bucket"))
+             .applyInArrow(_look_up, "chunk long, symbols binary, chances binary"))
+    scored = (parts.where("symbols is null").select("chunk", "doc_id", "text").groupBy("chunk").cogroup(found.groupBy("chunk"))
+              .applyInArrow(partial(_score, unseen=-float(np.log10(whole))),
+                            "doc_id long, n_words long, n_known long, base_score double, score double"))
     end = float(np.log10((n_training + 0.5) / whole))
-    return scored.join(rare, "row_no", "left").select(
-        "doc_id", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(n_training > 0)).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + end).alias("base_score"), "score")
+    return scored.select(
+        "doc_id", (F.col("n_words") + 1).alias("n_tokens"), (F.col("n_known") + int(n_training > 0)).alias("n_known"),
+        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base_score") + end).alias("base_score"), "score")

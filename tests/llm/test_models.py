@@ -8,7 +8,7 @@ import os
 import random
 from collections import Counter
 from itertools import product
-from math import log10
+from math import log2, log10
 
 import numpy as np
 import pytest
@@ -16,12 +16,9 @@ import pytest
 from custlens.llm.languages import Segmenter, forward, predict_languages, train_languages, vocabulary, words_of
 from custlens.llm.quality import FEATURES, fit_model, score_quality, train_quality
 from custlens.llm.secrets import find_secrets, redact_secrets
-from custlens.llm.suffix_tree import DEPTH, END, build_tree, byte_stream, score_texts
-from custlens.llm.text import text_chunks, word_spans
+from custlens.llm.suffix_tree import DEPTH, END, score_texts
 from custlens.llm.urls import judge_urls
 
-import pyarrow as pa
-
 WORDS = {"en": "the of and house river under green walking never light", "de": "der und nicht straße grün über haus gehen immer licht",
          "fr": "le et les maison rivière sous déjà marcher jamais lumière"}
 
@@ -125,28 +122,51 @@ def test_secrets_are_told_from_numbers_and_identifiers(spark):
     assert [r.secret for r in find_secrets(docs.where("doc_id = 1")).collect()] == [True]
 
 
-def test_suffix_tree_follows_the_longest_kept_context():
-    """Compare the automaton with a search for the longest context."""
+def test_suffix_tree_follows_the_longest_kept_context(spark):
+    """Compare the scores with a search for the longest context."""
     rng = random.Random(5)
     texts = [" ".join(rng.choices(["abra", "cad", "é", "bra bra", "ab"], k=rng.randrange(30))) for _ in range(80)]
-    seen: dict[bytes, dict[int, int]] = {}
+    seen: dict[bytes, Counter] = {}
     for text in texts:
         data = bytes([END]) * DEPTH + text.encode() + bytes([END])
         for i in range(DEPTH, len(data)):
             for d in range(DEPTH + 1):
                 seen.setdefault(data[i - d:i], Counter())[data[i]] += 1
-    tree = build_tree(seen)
-    (_, _, data, offsets), = text_chunks(pa.array(["", *texts, "  New\n ABRA  "]))
-    starts, _, first = word_spans(data, offsets)
-    found = tree.score(*byte_stream(data, offsets, starts, first))
-    for text, score in zip(["", *texts, "new abra"], found):
-        state, total = tree.start, 0.0
-        for byte in [*text.encode(), END]:
-            total += tree.log_chance[state, tree.symbols[byte]]
-            state = tree.next_state[state, tree.symbols[byte]]
-        assert total == pytest.approx(score, abs=1e-3)
-    assert len(tree.next_state) > 10
-    assert np.allclose((10.0 ** tree.log_chance[:, :-1]).sum(axis=1) + 10.0 ** tree.log_chance[:, -1], 1, atol=0.05)
+    kept = {}
+
+    def chance(context: bytes, byte: int) -> float:
+        while context not in kept:
+            context = context[1:]
+        follow = kept[context]
+        shorter = chance(context[1:], byte) if context else 1 / 257
+        return (follow[byte] + len(follow) * shorter) / (follow.total() + len(follow))
+
+    kept[b""] = seen[b""]
+    for context in sorted(seen, key=len)[1:]:
+        follow, before = seen[context], {s: chance(context[1:], s) for s in seen[context]}
+        if follow.total() >= 3:
+            kept[context] = follow
+            saved = sum(n * log2(chance(context, s) / before[s]) for s, n in follow.items())
+            if saved <= 0.5 * len(follow) * log2(follow.total() + 1):
+                del kept[context]
+    assert 10 < len(kept) < len(seen)
+    asked = ["", *texts, "new abra", "abrx cadabra"]
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame(list(enumerate([*asked[:-2], "  New\n ABRA  ", asked[-1]])), schema)
+    found = {r.doc_id: r.score for r in score_texts(docs, spark.createDataFrame(list(enumerate(texts)), schema), least_count=3).collect()}
+    for k, text in enumerate(asked):
+        data = bytes([END]) * DEPTH + text.encode() + bytes([END])
+        assert found[k] == pytest.approx(sum(log10(chance(data[i - DEPTH:i], data[i])) for i in range(DEPTH, len(data))), abs=1e-3)
+
+
+def test_contexts_stay_however_large_the_corpus(spark):
+    """A word seen ten times is learned among three million other bytes."""
+    schema = "doc_id long, text string"
+    rare = [(k, "zyxwvut") for k in range(10)]
+    filler = [(100 + k, "walking under light " * 5000) for k in range(30)]
+    docs = spark.createDataFrame(rare[:1], schema)
+    score = score_texts(docs, spark.createDataFrame(rare + filler, schema)).first().score
+    assert score > -8  # without its contexts each of the seven letters costs about five
 
 
 def test_corpus_scores_match_counts(spark):
