@@ -1,6 +1,6 @@
 """Secrets in documents: candidate strings judged by a random forest.
 
-Candidates are long words with digits. Their shape, the share of dictionary
+Candidates are long words and all values assigned to a credential's name. Their shape, the share of dictionary
 words in them, the document's path and the neighbouring words are features of
 a random forest that removes false positives such as card numbers, identifiers
 and checksums. Everything here is built from Spark's own functions and models.
@@ -20,7 +20,14 @@ from custlens.llm.storage import materialize
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
 
 #: Names that credentials are assigned to.
-CREDENTIAL_NAMES = "(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
+CREDENTIAL_NAMES = "(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i)))"
+
+#: Such a name up to its value, and the value: all that is in quotes, or up to the next space.
+ASSIGNED = (CREDENTIAL_NAMES + r"""([\w.-]*+["'`\])]*+\s{0,3}(?::=|=>|==?|:)\s{0,3}(?:(?:bearer|basic)\s+)?["'`]?)"""
+            r"""((?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')|(?<=`)[^`\n]++(?=`)|[^\s"'`]\S*+)""")
+
+#: Stand around assigned values, and for the spaces and tabs in them, while a text is split into words.
+MARK, INNER = "\x01", "\x02\x03"
 
 #: Common words of identifiers, file names and placeholders.
 DICTIONARY = ("account address admin album article author backup build cache change class client column commit config content "
@@ -47,18 +54,23 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     Reads ``doc_id``, ``text`` and the column named by ``path``, which may be
     null. Returns doc_id, word_no (the candidate's place among the words of
-    the text), value, text_key (the text's xxhash64) and ``FEATURES``.
+    the text, where an assigned value is one word), value, text_key (the text's xxhash64) and ``FEATURES``.
     """
     # A one-element array binds the words to a name, so each text is split once.
     near = F.expr(
         r"flatten(transform(array(split(text, '\\s+')), words -> transform("
-        f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= 16 and words[i] rlike '{CANDIDATE}'), "
+        f"filter(sequence(0, size(words) - 1), i -> contains(words[i], '{MARK}') or length(words[i]) >= 16 and words[i] rlike '{CANDIDATE}'), "
         "i -> struct(i as word_no, words[i] as word, concat_ws(' ', slice(words, greatest(i - 1, 1), least(i, 2))) as before))))")
+    # Every second piece of a marked text is an assigned value.
+    pieces = F.split(F.regexp_replace(F.translate("text", MARK + INNER, "   "), ASSIGNED, f"$1$2{MARK}$3{MARK}"), MARK)
+    marked = F.array_join(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.concat(F.lit(MARK), F.translate(p, " \t", INNER), F.lit(MARK))).otherwise(p)), "")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"),
                         F.lower(F.coalesce(F.col(path).cast("string"), F.lit(""))).alias("path")).where("text is not null")
-    found = (texts.select("doc_id", F.xxhash64("text").alias("text_key"), "path", F.explode(near).alias("near"))
+    found = (texts.select("doc_id", F.xxhash64("text").alias("text_key"), "path", marked.alias("text")).select("doc_id", "text_key", "path", F.explode(near).alias("near"))
              .select("doc_id", "text_key", "path", "near.*")
-             .withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})")))).where("value rlike '[0-9]'"))
+             .withColumn("named", F.regexp_extract_all("word", F.lit(f"{MARK}([^{MARK}]+){MARK}")))
+             .withColumn("value", F.explode(F.array_distinct(F.concat("named", F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"))))))
+             .select("doc_id", "text_key", "word_no", "path", *(F.translate(c, INNER + MARK, " \t").alias(c) for c in ("word", "before", "value"))))
     runs = F.col("value")
     for kind, mark in (("[a-z]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "0")):
         runs = F.regexp_replace(runs, kind, mark)

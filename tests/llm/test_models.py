@@ -15,7 +15,7 @@ import pytest
 
 from custlens.llm.languages import Segmenter, forward, predict_languages, train_languages, vocabulary, words_of
 from custlens.llm.quality import FEATURES, fit_model, score_quality, train_quality
-from custlens.llm.secrets import find_secrets, redact_secrets
+from custlens.llm.secrets import find_candidates, find_secrets, redact_secrets
 from custlens.llm.suffix_tree import DEPTH, END, score_texts
 from custlens.llm.urls import judge_urls
 
@@ -122,6 +122,15 @@ def test_secrets_are_told_from_numbers_and_identifiers(spark):
     assert [r.secret for r in find_secrets(docs.where("doc_id = 1")).collect()] == [True]
 
 
+def test_assigned_values_of_any_shape_are_candidates(spark):
+    """The credentials are made up for this test."""
+    texts = {'password = "p@ss w0rd!"': "p@ss w0rd!", "db_password=a.b#c$1 next": "a.b#c$1", "{'api_key': 'xy'}": "xy",
+             "Authorization: Bearer ab.cd": "ab.cd", "say QwErTyUiOpAsDfGhJk now": "QwErTyUiOpAsDfGhJk", "author: Smith": None}
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.value for r in find_candidates(docs).select("doc_id", "value").collect()}
+    assert [found.get(k) for k in range(len(texts))] == list(texts.values())
+
+
 def test_suffix_tree_follows_the_longest_kept_context(spark):
     """Compare the scores with a search for the longest context."""
     rng = random.Random(5)
