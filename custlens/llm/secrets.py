@@ -41,6 +41,9 @@ DICTIONARY = ("account address admin album article author backup build cache cha
 FEATURES = ["length", "distinct_share", "digit_share", "upper_share", "vowel_share", "transitions", "hexadecimal",
             "dictionary_share", "test_path", "credential_before", "assigned", "quoted"]
 
+#: What labels taken from the text follow from, or go along with.
+CONTEXT_FEATURES = ["credential_before", "assigned", "quoted"]
+
 #: Labelled findings of each class that the forest learns from at most.
 TRAINING_FINDINGS = 10_000
 
@@ -90,11 +93,17 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def label_by_assignment(candidates: DataFrame) -> DataFrame:
-    """Label candidates where the text itself tells: 1 if the value is
-    assigned to a credential's name, 0 if it is neither assigned nor near one.
-    The rest gets no label and is left out."""
-    assigned = F.col("assigned") * F.col("credential_before")
-    shown = F.when(assigned == 1, 1.0).when((F.col("assigned") == 0) & (F.col("credential_before") == 0), 0.0)
+    """Label candidates where the text itself tells.
+
+    Values assigned to a credential's name are secrets (1), but placeholders
+    made of dictionary words or of few characters are not (0). Values neither
+    assigned nor near such a name are none (0), unless they look random: those
+    may be keys that stand alone. The rest gets no label and is left out."""
+    assigned = F.col("assigned") * F.col("credential_before") == 1
+    placeholder = (F.col("dictionary_share") >= 0.5) | (F.col("distinct_share") * F.col("length") <= 3)
+    random = (F.col("transitions") >= 0.3) & (F.col("dictionary_share") < 0.3)
+    alone = (F.col("assigned") == 0) & (F.col("credential_before") == 0)
+    shown = F.when(assigned & placeholder, 0.0).when(assigned & ~F.col("value").rlike("^[A-Za-z]?[a-z]*$"), 1.0).when(alone & ~random, 0.0)
     return candidates.withColumn("label", shown).where("label is not null")
 
 
@@ -104,7 +113,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
 
     ``labelled`` holds reviewed findings: rows of :func:`find_candidates` with
     ``label`` 1 for secrets and 0 for false positives. Without it, candidates
-    of ``docs`` are labelled by :func:`label_by_assignment`. The forest learns
+    of ``docs`` are labelled by :func:`label_by_assignment`, and the forest does
+    not see ``CONTEXT_FEATURES``, as it would only repeat that rule. It learns
     from at most ``training_findings`` distinct values of each label, taken
     in the order of their hashes.
 
@@ -115,6 +125,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     """
     candidates = materialize(find_candidates(docs, path), "candidates")
     known = label_by_assignment(candidates) if labelled is None else labelled
+    features = [f for f in FEATURES if labelled is not None or f not in CONTEXT_FEATURES]
     values = known.groupBy("value").agg(F.max("label").alias("label"), *(F.max(f).alias(f) for f in FEATURES))
     chosen = [values.where(F.col("label") == k).orderBy(F.xxhash64("value"), "value").limit(training_findings) for k in (0, 1)]
     training = materialize(chosen[0].union(chosen[1]), "labelled-findings")
@@ -122,7 +133,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     if len(labels) < 2:
         scored = candidates.withColumn("score", F.lit(float(labels[0]) if labels else 0.0))
     else:
-        assemble = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+        assemble = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
         forest = RandomForestClassifier(numTrees=30, maxDepth=6, featureSubsetStrategy="onethird", seed=17)
         model = forest.fit(assemble.transform(training))
         scored = model.transform(assemble.transform(candidates)).withColumn("score", vector_to_array("probability")[1])

@@ -131,6 +131,15 @@ def test_assigned_values_of_any_shape_are_candidates(spark):
     assert [found.get(k) for k in range(len(texts))] == list(texts.values())
 
 
+def test_keys_standing_alone_are_secrets_and_placeholders_are_not(spark):
+    """The keys are made up for this test."""
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    rows = [(k, f'token = "{key()}"' if k < 50 else f'token = "example_token_value_{k}"' if k < 100 else key(), None) for k in range(400)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 400 and all(r.secret == (not 50 <= r.doc_id < 100) for r in found)
+
+
 def test_suffix_tree_follows_the_longest_kept_context(spark):
     """Compare the scores with a search for the longest context."""
     rng = random.Random(5)
