@@ -6,7 +6,6 @@ Each job is ``job(spark, base_dir) -> DataFrame`` over ``<base_dir>/<table>.parq
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,14 @@ from custlens.llm.decontamination import find_passages
 from custlens.llm.languages import predict_languages, train_languages, vocabulary
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.packing import pack_documents
+from custlens.llm.personal_data import EXACT, find_personal_data
 from custlens.llm.quality import score_quality, train_quality
 from custlens.llm.secrets import find_secrets
-from custlens.llm.storage import work_dir
+from custlens.llm.storage import read, work_dir
 from custlens.llm.suffix_tree import score_texts
 from custlens.llm.token_files import read_documents, write_token_files
 from custlens.llm.urls import judge_urls
 from custlens.llm.vectors import near_duplicate_vectors
-from custlens.sources.tables import table_path
-
 
 #: Hosts and paths that are allowed or blocked without asking the URL model.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
@@ -37,21 +35,6 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5
 
 
-def import_on_workers(spark: SparkSession) -> None:
-    """Let Python workers import this library from where it is installed here;
-    machines without that folder need it installed or shipped."""
-    root = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
-
-
-def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    import_on_workers(spark)
-    return spark.read.parquet(table_path(base_dir, name))
-
-
 def tokenizer_file(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -118,3 +101,15 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents")
     scores = score_texts(docs, docs.where(fold() != 1))
     return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the personal data in all documents, with a fingerprint of the exact spans."""
+    found = find_personal_data(read(spark, base_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    exact = F.filter("spans", lambda s: s["exact"])
+    counts = [F.size(F.filter("spans", lambda s: s["exact"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}") for kind in EXACT]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -48,7 +48,7 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _count_words(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch.column(0)):
+        for _, _, data, offsets in text_chunks(batch.column(0), 1 << 20):
             starts, ends = letter_runs(data, offsets)
             long = ends - starts >= shortest  # in bytes, so none is left out too early
             starts, ends = starts[long], ends[long]
@@ -108,7 +108,7 @@ def reduced_edits(words: list[str], symbols: int = SYMBOLS) -> tuple[np.ndarray,
 def _reduce(batches: Iterator[pa.RecordBatch], symbols: int, edited: bool) -> Iterator[pa.RecordBatch]:
     """Each word under the hash of its reduced form, or also under its edits'."""
     for batch in batches:
-        for row, end, _, _ in text_chunks(batch.column("word"), 1 << 17):
+        for row, end, _, _ in text_chunks(batch.column("word"), 1 << 14):
             part = batch.slice(row, end - row)
             own, edits, owners = reduced_edits(part.column("word").to_pylist(), symbols)
             keys, rows = (np.concatenate([own, edits]), np.concatenate([np.arange(len(own)), owners])) if edited else (own, np.arange(len(own)))
