@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlens.plans import (allocation, approximate, forecasts, ledger, loyalty, quality, reports,
-                            subscriptions)
+from custlens.plans import (allocation, approximate, diners, forecasts, ledger, loyalty, quality, reports,
+                            revenue, shop, subscriptions)
 from custlens.session import job_dir
-from custlens.sources import feed, loaders
+from custlens.sources import feed, loaders, posting
 from custlens.sources.tables import Tables
 from custlens.streaming import jobs as streaming
 from custlens.streaming.sources import table_stream
@@ -29,6 +29,7 @@ PLAN_YEAR = 2023
 SNAPSHOT_DATE = "2023-12-31"
 FIRST_MONTH = "2022-01-31"
 AS_OF_DATE = "2023-06-30"
+SUPPLY_CHANGE_DATE = "1998-06-01"
 
 
 # --- retail loyalty -------------------------------------------------------
@@ -349,6 +350,46 @@ def monthly_balance_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.monthly_balance_overview(Tables(spark, base_dir).bank_txns, FIRST_MONTH)
 
 
+def average_daily_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.average_daily_balance(Tables(spark, base_dir).bank_txns)
+
+
+# --- revenue, marketing and the online shop ---------------------------------
+
+def recurring_revenue_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.recurring_revenue_movements(t.plan_changes, t.plans)
+
+
+def subscription_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.subscription_payments(t.plan_changes, t.plans, PLAN_YEAR)
+
+
+def membership_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return diners.membership_effect(t.members, t.purchases, t.menu)
+
+
+def dish_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return diners.dish_recommendations(t.purchases, t.menu)
+
+
+def diner_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return diners.diner_segments(t.purchases, t.menu)
+
+
+def funnel_fallout(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shop.funnel_fallout(Tables(spark, base_dir).events)
+
+
+def sales_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return shop.sales_change_impact(t.orders, t.customer, t.nation, t.region, SUPPLY_CHANGE_DATE)
+
+
 # --- data quality -----------------------------------------------------------
 
 def ledger_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -392,6 +433,12 @@ def ingest_ledger_feed(spark: SparkSession, base_dir: str) -> DataFrame:
                                    f"{root}/ledger", f"{root}/quarantine")
 
 
+def post_ledger_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = job_dir(spark, "ledger_posting", base_dir)
+    t = Tables(spark, base_dir)
+    return posting.post_ledger_feed(t.ledger_feed, t.bank_txns, f"{root}/posted", f"{root}/quarantine")
+
+
 def merge_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "plan_log", base_dir)
     return loaders.merge_plan_changes(spark, Tables(spark, base_dir).plan_changes,

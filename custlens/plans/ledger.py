@@ -221,3 +221,29 @@ def monthly_balance_overview(txns: DataFrame, first_month: str | dt.date = FIRST
         F.sum(bal).alias("total_balance"),
         F.count(F.when(bal < 0, F.lit(1))).alias("negative_customers"),
         F.sum("transactions").cast("bigint").alias("net_flow"))
+
+
+def average_daily_balance(txns: DataFrame, debit_types: Sequence[str] = DEBIT_TYPES) -> DataFrame:
+    """Each customer's average and lowest balance over the days of every month,
+    and the days below 0 (customer_id, month, average_balance, lowest_balance,
+    overdrawn_days).
+
+    Months run from the customer's first amount to the ledger's latest month.
+    A balance lasts from its day to the day before the next transaction, so
+    whole stretches are weighed by their length; no row per day is made. Days
+    of the first month before the first amount have balance 0.
+    """
+    daily = (txns.where(F.col("txn_amount").isNotNull()).groupBy("customer_id", "txn_date")
+             .agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"), debit_types)).alias("flow")))
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    stretches = daily.select(
+        "customer_id", "txn_date", F.sum("flow").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), F.last_day(_last_txn_date(txns))).alias("last_date"))
+    parts = stretches.withColumn("month", F.explode(month_start_series(F.col("txn_date"), F.col("last_date"))))
+    days = F.datediff(F.least("last_date", F.last_day("month")), F.greatest("txn_date", "month")) + 1
+    whole = F.dayofmonth(F.last_day("month"))
+    lowest = F.min("balance")
+    return (parts.withColumn("days", days).groupBy("customer_id", "month").agg(
+                (F.sum(F.col("balance") * F.col("days")) / whole).cast("double").alias("average_balance"),
+                F.when(F.sum("days") < whole, F.least(lowest, F.lit(0))).otherwise(lowest).cast("bigint").alias("lowest_balance"),
+                F.sum(F.when(F.col("balance") < 0, F.col("days")).otherwise(0)).cast("int").alias("overdrawn_days")))

@@ -114,3 +114,21 @@ SELECT source_table, CAST(date_trunc('month', d) AS DATE) AS month,
        MAX(delay) AS max_delay_days
 FROM x GROUP BY 1, 2
 """
+
+AVERAGE_DAILY_BALANCE_SQL = """
+WITH amounts AS (
+  SELECT customer_id, txn_date,
+         CASE WHEN txn_type IN ('withdrawal', 'purchase') THEN -txn_amount ELSE txn_amount END AS amount
+  FROM bank_txns WHERE txn_amount IS NOT NULL),
+days AS (
+  SELECT customer_id, CAST(UNNEST(generate_series(
+    date_trunc('month', first), last_day((SELECT MAX(txn_date) FROM bank_txns)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT customer_id, MIN(txn_date) AS first FROM amounts GROUP BY 1)),
+flows AS (SELECT customer_id, txn_date AS day, SUM(amount) AS flow FROM amounts GROUP BY 1, 2),
+balances AS (
+  SELECT d.customer_id, d.day, SUM(COALESCE(flow, 0)) OVER (PARTITION BY d.customer_id ORDER BY d.day) AS balance
+  FROM days d LEFT JOIN flows f ON d.customer_id = f.customer_id AND d.day = f.day)
+SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(AVG(balance) AS DOUBLE) AS average_balance,
+       CAST(MIN(balance) AS BIGINT) AS lowest_balance, CAST(COUNT(*) FILTER (balance < 0) AS INT) AS overdrawn_days
+FROM balances GROUP BY 1, 2
+"""

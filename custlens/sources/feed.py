@@ -14,8 +14,12 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import utc_date
@@ -23,6 +27,7 @@ from custlens.functions.dates import utc_date
 VALID_TYPES = ("deposit", "purchase", "withdrawal")
 INT_MAX = 2147483647
 LEDGER_COLUMNS = ("feed_row_id", "customer_id", "txn_date", "txn_type", "txn_amount")
+LEDGER_ROW = "feed_row_id long, customer_id long, txn_date date, txn_type string, txn_amount int, received_day date"
 
 
 def _trim(c: str) -> Column:
@@ -77,34 +82,55 @@ def quarantined(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select("feed_row_id", "failed_field", *keep))
 
 
-def _received_days(feed: DataFrame) -> list:
-    """Distinct UTC days on which the feed's lines arrived (bounded by the
+def _received_days(classified: DataFrame) -> list:
+    """Distinct UTC days on which the lines arrived (bounded by the
     calendar, so collecting them is cheap)."""
-    day = utc_date(F.col("received_at")).alias("received_day")
-    return [r["received_day"] for r in feed.select(day).distinct().collect()]
+    return [r["received_day"] for r in classified.select("received_day").distinct().collect()]
 
 
-def _existing(spark, path: str, days: list) -> DataFrame | None:
-    """Keys already written below ``path`` on ``days``, or None when
-    nothing has been written yet; the day filter prunes partitions."""
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table below ``path``, or an empty one before its first write.
+    Any other failure to read is an error: taking it for an unwritten table
+    would append everything again."""
     try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return table.where(F.col("received_day").isin(days)).select("received_day", "feed_row_id")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _existing(spark: SparkSession, path: str, days: list) -> DataFrame:
+    """Keys already written on ``days``; the filter prunes partitions."""
+    return read_if_written(spark, path, "feed_row_id long, received_day date").where(F.col("received_day").isin(days))
 
 
 def _append_new(df: DataFrame, path: str, days: list) -> None:
     """Append the rows of ``df`` whose feed_row_id is not yet below
     ``path``, one folder per received day."""
-    done = _existing(df.sparkSession, path, days)
-    if done is not None:
-        df = df.join(done, ["received_day", "feed_row_id"], "left_anti")
+    df = df.join(_existing(df.sparkSession, path, days), ["received_day", "feed_row_id"], "left_anti")
     # Ranges of neighbouring lines: each task writes few of the day folders.
     (df.repartitionByRange("received_day", "feed_row_id")
        .write.mode("append").partitionBy("received_day").parquet(path))
 
 
+@contextmanager
+def classified_once(feed: DataFrame) -> Iterator[DataFrame]:
+    """The classified lines with their ``received_day``, kept while they are
+    written to several tables, so the feed is read and checked once. Parts
+    lost with an executor are read again."""
+    classified = classify(feed.withColumn("received_day", utc_date(F.col("received_at")))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield classified
+    finally:
+        classified.unpersist()
+
+
+def quarantine(classified: DataFrame, quarantine_dir: str) -> None:
+    """Append the invalid lines that are not yet in quarantine."""
+    _append_new(quarantined(classified, ("received_day",)), quarantine_dir, _received_days(classified))
+
+
 def ingest_ledger_feed(feed: DataFrame, ledger_dir: str, quarantine_dir: str) -> DataFrame:
     """Validate feed lines, append valid ones to ``ledger_dir`` as typed
     transactions and invalid ones to ``quarantine_dir`` with the failing field.
@@ -116,17 +142,12 @@ def ingest_ledger_feed(feed: DataFrame, ledger_dir: str, quarantine_dir: str) ->
     nothing twice and loses nothing. Every line lands in exactly one output.
     Returns the typed ledger rows of this feed, read back from the ledger.
     """
-    day = utc_date(F.col("received_at")).alias("received_day")
-    days = _received_days(feed)
-    classified = classify(feed.select("*", day))
-    if days:
-        _append_new(typed_rows(classified, ("received_day",)), ledger_dir, days)
-        _append_new(quarantined(classified, ("received_day",)), quarantine_dir, days)
-    try:
-        ledger = feed.sparkSession.read.parquet(ledger_dir)
-    except AnalysisException:
-        # no valid line was ever written: the feed's own (empty) valid rows
-        return typed_rows(classified).select(*LEDGER_COLUMNS)
+    with classified_once(feed) as classified:
+        days = _received_days(classified)
+        if days:
+            _append_new(typed_rows(classified, ("received_day",)), ledger_dir, days)
+            _append_new(quarantined(classified, ("received_day",)), quarantine_dir, days)
+    ledger = read_if_written(feed.sparkSession, ledger_dir, LEDGER_ROW)
     return (ledger.where(F.col("received_day").isin(days))
                   .join(feed.select("feed_row_id"), "feed_row_id", "left_semi")
                   .select(*LEDGER_COLUMNS))

@@ -45,3 +45,20 @@ FROM plan_changes GROUP BY 1, 2, 3
 UPSERT_MEMBERS_SQL = """
 SELECT customer_id, MIN(join_date) AS join_date FROM members GROUP BY 1
 """
+
+POST_LEDGER_FEED_SQL = """
+WITH clean AS (
+  SELECT file_name, trim(customer_id, ' ') AS c, trim(txn_date, ' ') AS d, lower(trim(txn_type, ' ')) AS t, trim(txn_amount, ' ') AS a FROM ledger_feed),
+valid AS (
+  SELECT file_name, CAST(c AS BIGINT) AS c, CAST(d AS DATE) AS d, t, CAST(a AS BIGINT) AS a FROM clean
+  WHERE regexp_full_match(c, '[0-9]{1,18}') AND regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(d AS DATE) IS NOT NULL
+    AND t IN ('deposit', 'purchase', 'withdrawal') AND regexp_full_match(a, '[0-9]+') AND TRY_CAST(a AS HUGEINT) <= 2147483647),
+posted AS (
+  SELECT c, t, a, MAX(n) AS n FROM (SELECT c, d, t, a, COUNT(*) AS n FROM valid GROUP BY c, d, t, a, file_name) GROUP BY c, d, t, a),
+moves AS (
+  SELECT customer_id, CASE WHEN txn_type IN ('withdrawal', 'purchase') THEN -txn_amount ELSE txn_amount END AS before, 0 AS n, 0 AS after FROM bank_txns
+  UNION ALL SELECT c, 0, n, n * CASE WHEN t = 'deposit' THEN a ELSE -a END FROM posted)
+SELECT customer_id, CAST(COALESCE(SUM(before), 0) AS BIGINT) AS opening_balance, CAST(SUM(n) AS BIGINT) AS posted_txns,
+       CAST(SUM(after) AS BIGINT) AS posted_amount, CAST(COALESCE(SUM(before), 0) + SUM(after) AS BIGINT) AS closing_balance
+FROM moves GROUP BY 1
+"""

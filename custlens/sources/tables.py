@@ -70,6 +70,31 @@ LEDGER_FEED = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+# Online shop tables. Times are kept as written, without a time zone.
+EVENTS = T.StructType([
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+])
+ORDERS = T.StructType([
+    T.StructField("o_custkey", T.LongType()),
+    T.StructField("o_totalprice", T.DoubleType()),
+    T.StructField("o_orderdate", T.TimestampNTZType()),
+])
+CUSTOMER = T.StructType([
+    T.StructField("c_custkey", T.LongType()),
+    T.StructField("c_nationkey", T.IntegerType()),
+    T.StructField("c_mktsegment", T.StringType()),
+])
+NATION = T.StructType([
+    T.StructField("n_nationkey", T.IntegerType()),
+    T.StructField("n_regionkey", T.IntegerType()),
+])
+REGION = T.StructType([
+    T.StructField("r_regionkey", T.IntegerType()),
+    T.StructField("r_name", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "menu": MENU,
     "members": MEMBERS,
@@ -80,11 +105,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "node_allocations": NODE_ALLOCATIONS,
     "bank_txns": BANK_TXNS,
     "ledger_feed": LEDGER_FEED,
+    "events": EVENTS,
+    "orders": ORDERS,
+    "customer": CUSTOMER,
+    "nation": NATION,
+    "region": REGION,
 }
 
-# The open end of a validity interval.
-OPEN_END = "9999-12-31"
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("menu", "plans", "regions", "members", "purchases", "plan_changes",
-          "node_allocations", "bank_txns", "ledger_feed")
+          "node_allocations", "bank_txns", "ledger_feed",
+          "events", "orders", "customer", "nation", "region")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -163,7 +163,7 @@ def test_ingest_ledger_feed_checks_only_the_feeds_days(spark):
     lines = Tables(spark, os.path.join(data_root(), "odd")).ledger_feed
     root = _scratch()
     feed.ingest_ledger_feed(lines, f"{root}/ok", f"{root}/bad")
-    days = feed._received_days(lines.limit(1))
+    days = [lines.first().received_at.date()]
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         feed._existing(spark, f"{root}/ok", days).explain("formatted")
