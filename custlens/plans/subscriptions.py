@@ -333,8 +333,7 @@ def monthly_plan_mix(changes: DataFrame, plans: DataFrame) -> DataFrame:
         F.sum("delta").alias("delta"))
     lo = changes.agg(F.min("start_date")).scalar()
     hi = changes.agg(F.max("start_date")).scalar()
-    plan_ids = per_month.select("plan_id", "plan_name").distinct()
-    grid = month_spine(plan_ids, lo, hi)
+    grid = month_spine(plans.select("plan_id", "plan_name"), lo, hi)
     w = (Window.partitionBy("plan_id").orderBy("end_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     mix = (grid.join(per_month, ["plan_id", "plan_name", "end_date"], "left")

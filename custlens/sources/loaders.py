@@ -147,19 +147,33 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 PLAN_LOG_KEY = ("customer_id", "plan_id", "start_date")
 
 
-def _merge_versions(spark: SparkSession, root: str, batches: Iterable[tuple[object, DataFrame]],
-                    merge, on_merged=None) -> DataFrame:
-    """Fold each (tag, batch) into the latest version, writing the next one;
-    ``on_merged(tag)`` runs once a batch's version is written."""
-    current = versioned.latest_version(spark, root)
-    for tag, batch in batches:
-        base = versioned.read_version(spark, root, current) if current is not None else None
-        merged = merge(batch if base is None else base.unionByName(batch))
-        current = 0 if current is None else current + 1
-        versioned.write_version(merged, root, current)
-        if on_merged is not None:
-            on_merged(tag)
-    return versioned.read_version(spark, root, current)
+#: Files that a keyed table may collect before its parts are merged.
+MOST_FILES = 1_000
+
+
+def _minimum(rows: DataFrame) -> DataFrame:
+    """One row per key: the minimum of the last column over all others."""
+    *keys, value = rows.columns
+    return rows.groupBy(*keys).agg(F.min(value).alias(value))
+
+
+def _read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
+    version = versioned.latest_version(spark, root)
+    return None if version is None else _minimum(versioned.read_version(spark, root, version))
+
+
+def _add_to_keyed(rows: DataFrame, root: str) -> None:
+    """Add a batch's minimum per key to the table below ``root``.
+
+    Parts are only merged when the table is read, as a minimum doesn't depend
+    on their order, so writing a batch costs what the batch holds. After
+    ``MOST_FILES`` files the merged table becomes a new version."""
+    spark = rows.sparkSession
+    version = versioned.latest_version(spark, root)
+    if version is not None and len(versioned.read_version(spark, root, version).inputFiles()) >= MOST_FILES:
+        versioned.write_version(_read_keyed(spark, root), root, version + 1)
+        version += 1
+    _minimum(rows).write.mode("append").parquet(versioned.version_path(root, version or 0))
 
 
 def _record_days(spark: SparkSession, state_dir: str, days: dict[dt.date, int]) -> None:
@@ -173,36 +187,40 @@ def merge_plan_changes(spark: SparkSession, changes: DataFrame, log_root: str,
 
     Batches follow the UTC arrival day in order. The log keeps one row per
     key with ``first_loaded_at``, the earliest arrival; a null plan id is a
-    key value of its own. Merging is a union and a keyed minimum, so a
-    re-sent row, a rerun or a restart changes nothing.
+    key value of its own. Merging takes a minimum per key, so a re-sent row,
+    a rerun or a restart changes nothing.
 
     With ``state_dir``, each batch's arrival days and their row counts are
-    recorded there once its version is written, and later runs merge only
+    recorded there once it is written, and later runs merge only
     days whose count has changed: a rerun with nothing new writes nothing,
     rows that arrive later on a recorded day are merged, and a batch stopped
     before it was recorded is merged again, which changes nothing.
     """
     rows = changes.select(*PLAN_LOG_KEY, F.col("loaded_at").alias("first_loaded_at"))
-
-    def merge(df: DataFrame) -> DataFrame:
-        return df.groupBy(*PLAN_LOG_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"))
-
     counts = {} if state_dir is None else pending_days(spark, changes, state_dir)
     days = arrival_days(changes) if state_dir is None else list(counts)
-    batches = ((chunk, _arrived_within(rows, chunk, "first_loaded_at"))
-               for chunk in _chunks(days, days_per_batch))
-    record = None if state_dir is None else (lambda chunk: _record_days(spark, state_dir, {d: counts[d] for d in chunk}))
-    if not days and versioned.latest_version(spark, log_root) is None:
-        return merge(rows.where(F.lit(False)))
-    return _merge_versions(spark, log_root, batches, merge, record)
+    for chunk in _chunks(days, days_per_batch):
+        _add_to_keyed(_arrived_within(rows, chunk, "first_loaded_at"), log_root)
+        if state_dir is not None:
+            _record_days(spark, state_dir, {d: counts[d] for d in chunk})
+    log = _read_keyed(spark, log_root)
+    return _minimum(rows.where(F.lit(False))) if log is None else log
 
 
 def upsert_members(spark: SparkSession, members: DataFrame, table_root: str) -> DataFrame:
     """Upsert enrolment rows into a member table keyed by exact customer_id,
     keeping the earliest non-null join date (null when all are null). Any
-    batch order or repeat gives the same table."""
-    def merge(df: DataFrame) -> DataFrame:
-        return df.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
-
-    return _merge_versions(spark, table_root, [(None, members.select("customer_id", "join_date"))],
-                           merge)
+    batch order or repeat gives the same table. Only new members and earlier
+    dates are written; without any, nothing is."""
+    rows = _minimum(members.select("customer_id", "join_date"))
+    table = _read_keyed(spark, table_root)
+    if table is not None:
+        kept = table.select("customer_id", F.col("join_date").alias("known_date"))
+        earlier = F.col("join_date").isNotNull() & (F.col("known_date").isNull() | (F.col("join_date") < F.col("known_date")))
+        known = kept.withColumn("known", F.lit(True))
+        rows = rows.join(known, "customer_id", "left").where(F.col("known").isNull() | earlier).select("customer_id", "join_date")
+    rows = rows.persist()
+    if table is None or not rows.isEmpty():
+        _add_to_keyed(rows, table_root)
+    rows.unpersist()
+    return _read_keyed(spark, table_root)

@@ -30,10 +30,14 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     return max((v for v in found if below is None or v < below), default=None)
 
 
+def version_path(root: str, version: int) -> str:
+    return f"{root}/{VERSION}={version}"
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     """One version's rows, without the version column. Its folder is read
     directly, so the cost does not grow with the number of versions."""
-    return spark.read.parquet(f"{root}/{VERSION}={version}")
+    return spark.read.parquet(version_path(root, version))
 
 
 def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
@@ -51,4 +55,4 @@ def read_latest(spark: SparkSession, root: str, below: int | None = None) -> Dat
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write ``df`` as version ``version``, replacing only that version. An
     empty table is a version, too."""
-    df.write.mode("overwrite").parquet(f"{root}/{VERSION}={version}")
+    df.write.mode("overwrite").parquet(version_path(root, version))

@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table below ``path``, or None before its first row was written. Any
+    other failure is an error: it would hide rows that are there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class UpdateLog:
     """Keyed result table of a streaming aggregation in update mode.
 
@@ -35,13 +46,16 @@ class UpdateLog:
     so a replayed batch writes the same one again.
     """
 
-    def __init__(self, root: str, keys: Sequence[str], snapshot_every: int = 100):
+    def __init__(self, root: str, keys: Sequence[str], snapshot_every: int = 100, files_per_batch: int = 8):
         self.root = root
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.files_per_batch = files_per_batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id))
+        # A micro-batch has a task for every part of the state, most of them
+        # nearly empty, so its changed rows are dealt to a few writers.
+        (batch.repartition(self.files_per_batch, *self.keys).withColumn(BATCH, F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(BATCH).parquet(f"{self.root}/updates"))
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
@@ -61,9 +75,8 @@ class UpdateLog:
         return None if current is None else current.drop(BATCH)
 
     def _latest_snapshot(self, spark: SparkSession, below: int | None) -> int | None:
-        try:
-            ids = spark.read.parquet(f"{self.root}/snapshots")
-        except AnalysisException:
+        ids = read_written(spark, f"{self.root}/snapshots")
+        if ids is None:
             return None
         if below is not None:
             ids = ids.where(F.col(BATCH) < below)
@@ -77,10 +90,7 @@ class UpdateLog:
         parts = []
         if snap is not None:
             parts.append(spark.read.parquet(f"{self.root}/snapshot-{snap}"))
-        try:
-            updates = spark.read.parquet(f"{self.root}/updates")
-        except AnalysisException:
-            updates = None
+        updates = read_written(spark, f"{self.root}/updates")
         if updates is not None:
             if snap is not None:
                 updates = updates.where(F.col(BATCH) > snap)

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from custlens.sources import feed, loaders
+from custlens.sources import feed, loaders, versioned
 from custlens.sources.tables import Tables, read_table
 
 from .conftest import data_root
@@ -58,25 +58,36 @@ def test_merge_plan_changes_is_idempotent(spark):
     assert first == second == expect
 
 
-def test_merge_plan_changes_merges_only_new_days(spark):
-    from custlens.sources import versioned
+def _files(spark, root: str) -> set[str]:
+    return set(spark.read.parquet(root).inputFiles())
 
+
+def test_merge_plan_changes_writes_only_new_days(spark):
     changes = Tables(spark, os.path.join(data_root(), "odd")).plan_changes
     root = _scratch()
     log, state = f"{root}/log", f"{root}/days"
-    early = changes.where(F.col("loaded_at") < F.lit(dt.datetime(2023, 1, 1)))
-    loaders.merge_plan_changes(spark, early, log, days_per_batch=200, state_dir=state)
-    after_early = versioned.latest_version(spark, log)
-    full = rows_of(loaders.merge_plan_changes(spark, changes, log, days_per_batch=200,
-                                              state_dir=state))
-    after_full = versioned.latest_version(spark, log)
-    assert after_full > after_early
-    again = rows_of(loaders.merge_plan_changes(spark, changes, log, days_per_batch=200,
-                                               state_dir=state))
-    assert versioned.latest_version(spark, log) == after_full
-    expect = rows_of(changes.groupBy("customer_id", "plan_id", "start_date")
-                     .agg(F.min("loaded_at").alias("first_loaded_at")))
-    assert full == again == expect
+    merge = lambda rows: rows_of(loaders.merge_plan_changes(spark, rows, log, days_per_batch=400, state_dir=state))
+    merge(changes.where(F.col("loaded_at") < F.lit(dt.datetime(2023, 1, 1))))
+    early = _files(spark, log)
+    full = merge(changes)
+    after = _files(spark, log)
+    assert early < after  # earlier files stay as they are
+    assert merge(changes) == full and _files(spark, log) == after
+    assert full == rows_of(changes.groupBy("customer_id", "plan_id", "start_date").agg(F.min("loaded_at").alias("first_loaded_at")))
+
+
+def test_members_without_news_write_nothing_and_many_files_are_merged(spark, monkeypatch):
+    members = Tables(spark, os.path.join(data_root(), "odd")).members
+    root = _scratch()
+    table = rows_of(loaders.upsert_members(spark, members, root))
+    files = _files(spark, root)
+    assert rows_of(loaders.upsert_members(spark, members, root)) == table and _files(spark, root) == files
+    monkeypatch.setattr(loaders, "MOST_FILES", 1)
+    earlier = members.limit(1).select("customer_id", F.lit(dt.date(1999, 1, 1)).alias("join_date"))
+    loaders.upsert_members(spark, earlier, root)
+    assert versioned.latest_version(spark, root) == 1
+    assert rows_of(loaders.upsert_members(spark, members, root)) == rows_of(
+        members.unionByName(earlier).groupBy("customer_id").agg(F.min("join_date").alias("join_date")))
 
 
 def test_upsert_members_keeps_first_enrolment(spark):

@@ -15,6 +15,7 @@ from custlens.plans import ledger, loyalty
 from custlens.sources import feed
 from custlens.sources.tables import Tables
 from custlens.streaming import jobs as streaming
+from custlens.streaming.sinks import UpdateLog
 from custlens.streaming.sources import table_stream
 
 from .conftest import data_root
@@ -197,3 +198,9 @@ def test_late_rows_first_and_feeds_without_valid_lines(spark):
     spark.createDataFrame([], SCHEMAS["bank_txns"]).limit(0).write.parquet(f"{root}/none/bank_txns")
     nothing = spark.readStream.schema(SCHEMAS["bank_txns"]).option("pathGlobFilter", "*.none").parquet(f"{root}/none/bank_txns")
     assert streaming.closing_balance(spark, nothing, f"{root}/balances").collect() == []
+
+
+def test_a_micro_batch_writes_few_files(spark, tmp_path):
+    sink = UpdateLog(str(tmp_path), ["key"], files_per_batch=2)
+    sink(spark.range(100).select(F.col("id").alias("key"), F.lit(1).alias("n")).repartition(50), 0)
+    assert len(spark.read.parquet(f"{tmp_path}/updates").inputFiles()) <= 2 and sink.table(spark).count() == 100
