@@ -13,7 +13,9 @@ beside it for comparison.
 Both models grow with the corpus. They are tables of symbols: words, and runs
 of DEPTH + 1 bytes, which are a context and the byte after it. Texts are read
 in chunks of bounded size. The distinct symbols of each chunk are looked up in
-the tables, dealt into buckets by their hash, and go back to the chunk's texts.
+the tables, dealt into buckets, and go back to the chunk's texts. Runs whose
+contexts end in the same ``SHARED`` bytes share a bucket, so each bucket builds
+its own branch of the tree, from the chances of the shorter contexts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlens.llm.storage import materialize
@@ -33,6 +35,10 @@ from custlens.llm.text import LOWER, SEPARATOR, mix, text_chunks, word_hashes, w
 #: The longest context, and how often a context must occur in the corpus.
 DEPTH, LEAST_COUNT = 6, 4
 
+#: The last bytes of a context that deal it into a bucket. The tree of shorter
+#: contexts is sent to all buckets: at most 256 ** SHARED runs, and few in text.
+SHARED = 3
+
 #: Text bytes whose symbols are looked up together.
 CHUNK_TEXT = 1 << 25
 
@@ -120,7 +126,8 @@ def _parts(batches: Iterator[pa.RecordBatch], buckets: int, training: bool) -> I
 
     def packed() -> pa.RecordBatch:
         keys, counts = _summed(*(np.concatenate(c) for c in zip(*waiting)))
-        bucket = mix(keys) % np.uint64(buckets)
+        dealt = np.where(keys >= WORD, keys, keys >> np.uint64(8) & np.uint64((1 << 8 * SHARED) - 1))
+        bucket = mix(dealt) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
         full = np.flatnonzero(np.diff(cuts))
@@ -143,20 +150,65 @@ def _parts(batches: Iterator[pa.RecordBatch], buckets: int, training: bool) -> I
         yield packed()
 
 
+COUNTS = "bucket int, symbols binary, counts binary, n_words long, n_distinct long"
+
+
 def _count(parts: pa.Table) -> pa.Table:
     """Sum up the counts of a bucket's symbols; those only looked up have 0."""
     symbols = [_unpack(s, np.uint64) for s in parts["symbols"].to_pylist()]
     counts = [np.zeros(len(s), np.int64) if n is None else _unpack(n, np.int64) for s, n in zip(symbols, parts["counts"].to_pylist())]
     keys, sums = _summed(np.concatenate(symbols), np.concatenate(counts))
-    bucket = np.full(len(keys), parts["bucket"][0].as_py(), np.int32)
-    return pa.table({"bucket": bucket, "symbol": keys.view(np.int64), "n": sums})
+    words = sums[keys >= WORD]
+    return pa.table({"bucket": pa.array([parts["bucket"][0].as_py()], pa.int32()), "symbols": [_pack(keys)], "counts": [_pack(sums)],
+                     "n_words": [int(words.sum())], "n_distinct": [int((words > 0).sum())]})
 
 
-def _look_up(parts: pa.Table, chances: pa.Table) -> pa.Table:
-    """Add the chances of the symbols that each chunk has in a bucket."""
-    keys, values = chances["symbol"].to_numpy().view(np.uint64), chances["chance"].to_numpy()
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
+def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each bucket's runs of ``SHARED`` bytes."""
+    for batch in batches:
+        for symbols, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            keys, n = _unpack(symbols, np.uint64), _unpack(counts, np.int64)
+            runs = keys < WORD
+            keys, n = _summed(keys[runs] & np.uint64((1 << 8 * SHARED) - 1), n[runs])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["run", "n"])
+
+
+def tree_chances(runs: np.ndarray, n: np.ndarray, shorter: np.ndarray, depths: range, least_count: int) -> np.ndarray:
+    """The chance of the last byte of each run, given the bytes before it.
+
+    ``runs`` are distinct, the last byte lowest, with their counts ``n``, which
+    may be 0, and their chances in contexts one byte shorter than the first of
+    ``depths``. Depth by depth, a context is kept if its next bytes differ from
+    the shorter one's. The test compares code lengths: the bits that the
+    context's own smoothed distribution saves over all its occurrences must
+    exceed the cost of stating its counts, half a logarithm of its size per
+    distinct next byte.
+    """
+    for depth in depths:
+        own, places = np.unique(runs & np.uint64((1 << 8 * depth + 8) - 1), return_inverse=True)
+        count, before = np.bincount(places, n, len(own)), np.empty(len(own))
+        before[places] = shorter
+        contexts = np.unique(own >> np.uint64(8), return_inverse=True)[1]
+        total, kinds = np.bincount(contexts, count), np.bincount(contexts, count > 0)
+        size = (total + kinds)[contexts]
+        smoothed = np.where(size > 0, (count + kinds[contexts] * before) / np.maximum(size, 1), before)
+        saved = np.bincount(contexts, count * np.log2(smoothed / before))
+        kept = (total >= least_count) & (saved > 0.5 * kinds * np.log2(total + 1)) | (depth == 0)
+        shorter = np.where(kept[contexts], smoothed, before)[places]
+    return shorter
+
+
+def _look_up(parts: pa.Table, counted: pa.Table, short: tuple[np.ndarray, np.ndarray], whole: float, least_count: int) -> pa.Table:
+    """Add the chances, as log10, of the symbols that each chunk has in a bucket."""
+    if not len(parts):
+        return pa.table({"chunk": pa.array([], pa.int64()), "symbols": pa.array([], pa.binary()), "chances": pa.array([], pa.binary())})
+    keys, n = _unpack(counted["symbols"][0].as_py(), np.uint64), _unpack(counted["counts"][0].as_py(), np.int64)
+    words = int(np.searchsorted(keys, WORD))
+    runs = keys[:words]
+    shorter = short[1][np.searchsorted(short[0], runs & np.uint64((1 << 8 * SHARED) - 1))]
+    chances = tree_chances(runs, n[:words], shorter, range(SHARED, DEPTH + 1), least_count)
+    # Runs in single precision, which packs well.
+    values = np.concatenate([np.log10(chances).astype(np.float32), np.log10((n[words:] + 0.5) / whole)])
     found = [_pack(values[np.searchsorted(keys, _unpack(s, np.uint64))]) for s in parts["symbols"].to_pylist()]
     return pa.table({"chunk": parts["chunk"], "symbols": parts["symbols"], "chances": pa.array(found, pa.binary())})
 
@@ -187,38 +239,6 @@ def _score(texts: pa.Table, found: pa.Table, unseen: float) -> pa.Table:
                      "base_score": base.astype(np.float64), "score": score})
 
 
-def tree_chances(grams: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
-    """The chance of the last byte of each run of DEPTH + 1 bytes.
-
-    ``grams`` has distinct runs as ``symbol``, the last byte lowest, and their
-    count ``n``, which may be 0; other columns stay. Depth by depth, each
-    context is joined with the one a byte shorter and kept if its next bytes
-    differ from that one's. The test compares code lengths: the bits that the
-    context's own smoothed distribution saves over all its occurrences must
-    exceed the cost of stating its counts, half a logarithm of its size per
-    distinct next byte.
-
-    Returns the columns of ``grams`` and ``chance``, as log10 in single
-    precision, which packs well.
-    """
-    shorter = None
-    for depth in range(DEPTH + 1):
-        runs = grams if depth == DEPTH else (
-            grams.groupBy(F.expr(f"symbol & {(1 << 8 * depth + 8) - 1}L").alias("symbol")).agg(F.sum("n").alias("n")))
-        if shorter is None:
-            runs = runs.withColumn("p", F.lit(1 / 257))
-        else:
-            runs = runs.withColumn("suffix", F.expr(f"symbol & {(1 << 8 * depth) - 1}L")).join(shorter, "suffix").drop("suffix")
-        context = Window.partitionBy(F.shiftright("symbol", 8))
-        runs = (runs.withColumn("total", F.sum("n").over(context)).withColumn("kinds", F.sum(F.expr("int(n > 0)")).over(context))
-                .withColumn("own", F.expr("if(total > 0, (n + kinds * p) / (total + kinds), p)"))
-                .withColumn("saved", F.sum(F.expr("n * log2(own / p)")).over(context)))
-        kept = f"total >= {least_count} and saved > 0.5 * kinds * log2(total + 1)" if depth else "true"
-        runs = runs.withColumn("p", F.expr(f"if({kept}, own, p)")).drop("total", "kinds", "own", "saved")
-        shorter = runs.select(F.col("symbol").alias("suffix"), "p")
-    return runs.withColumn("chance", F.log10("p").cast("float").cast("double")).drop("p")
-
-
 def score_texts(docs: DataFrame, training: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     """Score whole texts with models learned from all ``training`` texts.
 
@@ -241,16 +261,18 @@ def score_texts(docs: DataFrame, training: DataFrame, least_count: int = LEAST_C
     learned = training.select(text).mapInArrow(partial(_parts, buckets=buckets, training=True), PART)
     counts = materialize(
         wanted.select("bucket", "symbols", F.lit(None).cast("binary").alias("counts")).union(learned.select("bucket", "symbols", "counts"))
-        .groupBy("bucket").applyInArrow(_count, "bucket int, symbol long, n long"), "corpus-counts")
+        .groupBy("bucket").applyInArrow(_count, COUNTS), "corpus-counts")
 
-    words = counts.where("symbol < 0")
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    sums = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.sum("n_distinct"), F.lit(0))).first()
     n_tokens, n_distinct = sums[0] + n_training, sums[1] + (n_training > 0)
     whole = n_tokens + 0.5 * (n_distinct + 1)
-    chances = (words.withColumn("chance", F.log10((F.col("n") + 0.5) / whole))
-               .unionByName(tree_chances(counts.where("symbol >= 0"), least_count)).select("bucket", "symbol", "chance"))
-    found = (wanted.groupBy("bucket").cogroup(chances.groupBy("bucket"))
-             .applyInArrow(_look_up, "chunk long, symbols binary, chances binary"))
+    # At most 256 ** SHARED rows, whatever the corpus.
+    short = (counts.select("symbols", "counts").mapInArrow(_short_runs, "run long, n long")
+             .groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow())
+    runs, n = short["run"].to_numpy().view(np.uint64), short["n"].to_numpy()
+    chances = tree_chances(runs, n, np.full(len(runs), 1 / 257), range(SHARED), least_count)
+    found = (wanted.groupBy("bucket").cogroup(counts.groupBy("bucket"))
+             .applyInArrow(partial(_look_up, short=(runs, chances), whole=whole, least_count=least_count), "chunk long, symbols binary, chances binary"))
     scored = (parts.where("symbols is null").select("chunk", "doc_id", "text").groupBy("chunk").cogroup(found.groupBy("chunk"))
               .applyInArrow(partial(_score, unseen=-float(np.log10(whole))),
                             "doc_id long, n_words long, n_known long, base_score double, score double"))
