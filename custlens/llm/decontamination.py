@@ -49,8 +49,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
 
     Returns one row per document row: doc_id, n_words, n_hit (words inside any
     passage), items (the distinct item_ids found, as sorted strings),
-    contaminated (n_hit > 0) and text_key (the text's xxhash64, by which rows
-    can be matched that have no doc_id). Items without an item_id count as hits but are
+    contaminated (n_hit > 0), text_key (the text's xxhash64, by which rows can be
+    matched that have no doc_id) and window (the words of the longest window
+    found: less than ``window`` if only whole short items were). Items without an item_id count as hits but are
     not in ``items``. Empty tables give no rows, or documents without hits.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words_of("text").alias("words")).where(
@@ -89,5 +90,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
             .select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
                     F.expr(f"filter({spans}, f -> size(f.spans) > 0)").alias("hits"))
             .select("doc_id", "text_key", "n_words", F.expr(f"bigint({covered})").alias("n_hit"),
-                    F.expr("array_sort(array_distinct(filter(hits.item_id, i -> i is not null)))").alias("items"))
+                    F.expr("array_sort(array_distinct(filter(hits.item_id, i -> i is not null)))").alias("items"),
+                    F.expr("coalesce(array_max(transform(flatten(hits.spans), s -> s.b - s.a)), 0)").alias("window"))
             .withColumn("contaminated", F.col("n_hit") > 0))

@@ -9,6 +9,7 @@ from texts of known language.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -30,7 +31,13 @@ LONGEST_WORD = 40
 #: Words whose scores a task remembers.
 REMEMBERED = 500_000
 
-_WORD = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_WORD)
+# Word characters that are numbers but no digits, such as raised or circled ones.
+_NUMBERS = "".join(c for c in map(chr, range(0x80, 0x1F200)) if unicodedata.category(c) in ("No", "Nl"))
+_WORD = re.compile(r"[^\W\d_%s]{1,%d}" % (_NUMBERS, LONGEST_WORD))
+
+#: Chances are multiplied by this for every character while those of a word are
+#: summed up, so that the product over a long rare word doesn't vanish.
+SCALE = 1e6
 
 
 def words_of(text: str | None) -> list[str]:
@@ -63,15 +70,16 @@ class Segmenter:
         return found
 
 
-def forward(ends: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def forward(ends: np.ndarray, chances: np.ndarray, scale: float = 1.0) -> np.ndarray:
     """The probability of every prefix of the words, summed over all its
-    segmentations: (words, positions from 0, languages)."""
+    segmentations and multiplied by ``scale`` for each of its characters:
+    (words, positions from 0, languages)."""
     n, size, longest = ends.shape
     prefix = np.zeros((n, size + 1, chances.shape[1]))
     prefix[:, 0] = 1
     for end in range(1, size + 1):
         for length in range(1, min(end, longest) + 1):
-            prefix[:, end] += prefix[:, end - length] * chances[ends[:, end - 1, length - 1]]
+            prefix[:, end] += prefix[:, end - length] * (chances[ends[:, end - 1, length - 1]] * scale ** length)
     return prefix
 
 
@@ -96,7 +104,7 @@ class LanguageModel:
             self.scores = np.empty((0, len(self.languages)))
         if new:
             new.sort(key=len)
-            found = [np.log(forward(self.segmenter.ends(part), self.chances)[:, -1]) for part in by_length(new)]
+            found = [np.log(forward(self.segmenter.ends(part), self.chances, SCALE)[:, -1]) - len(part[0]) * np.log(SCALE) for part in by_length(new)]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.scores = np.concatenate([self.scores, *found])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
@@ -141,18 +149,20 @@ def fit_pieces(counts: list[dict[str, int]], segmenter: Segmenter, rounds: int =
         for language, own in enumerate(parts):
             now = chances[:, [language]]
             for ends, weight in own:
-                before = forward(ends, now)[..., 0]
+                before = forward(ends, now, SCALE)[..., 0]
                 n, length, longest = ends.shape
                 after = np.zeros((n, length + 1))
                 after[:, -1] = weight / before[:, -1]
                 for end in range(length, 0, -1):
                     for k in range(1, min(end, longest) + 1):
                         pieces = ends[:, end - 1, k - 1]
-                        flow = now[pieces, 0] * after[:, end]
+                        flow = now[pieces, 0] * SCALE ** k * after[:, end]
                         after[:, end - k] += flow
                         expected[:, language] += np.bincount(pieces, flow * before[:, end - k], size + 1)
         expected[-1] = 0
         chances = expected / expected.sum(axis=0)
+    # A character that is no piece says nothing about the language.
+    chances[segmenter.unknown] = chances[segmenter.unknown].min(initial=1)
     return chances
 
 

@@ -24,7 +24,7 @@ from custlens.llm.text import text_chunks
 from custlens.llm.tokens import encoder
 
 #: Pieces that one task packs, and how many sequences it keeps open.
-PIECES_PER_TASK, OPEN_SEQUENCES = 60_000, 8_192
+PIECES_PER_TASK, OPEN_SEQUENCES = 60_000, 32_768
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACE = ", sequence_id long, offset long"
@@ -67,11 +67,11 @@ class OpenSequences:
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int,
             keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer).encode
+    encode = encoder(tokenizer).encode_chunk
     for batch in batches:
-        for row, end, _, _ in text_chunks(batch.column(1)):
+        for row, end, data, offsets in text_chunks(batch.column(1)):
             found = []
-            for doc_id, ids in zip(batch.column(0)[row:end].to_pylist(), encode(batch.column(1)[row:end].to_pylist())):
+            for doc_id, ids in zip(batch.column(0)[row:end].to_pylist(), encode(data, offsets)):
                 ids = np.append(ids, end_id).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -38,8 +38,11 @@ DICTIONARY = ("account address admin album article author backup build cache cha
               "string style system table target template test text time title type update user value version video "
               "view window word").split()
 
+#: Names of values that look random but are no secrets.
+OPEN_NAMES = (r"(?i)(commit|revision|checksum|digest|integrity|etag|fingerprint|uuid|guid|\bsha-?[0-9]*\b|\bmd5\b|\bhash\b|\bcrc)")
+
 FEATURES = ["length", "distinct_share", "digit_share", "upper_share", "vowel_share", "transitions", "hexadecimal",
-            "dictionary_share", "test_path", "credential_before", "assigned", "quoted"]
+            "dictionary_share", "test_path", "open_name_before", "credential_before", "assigned", "quoted"]
 
 #: What labels taken from the text follow from, or go along with.
 CONTEXT_FEATURES = ["credential_before", "assigned", "quoted"]
@@ -87,6 +90,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         F.col("value").rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double").alias("hexadecimal"),
         _share("(?i)" + "|".join(DICTIONARY)).alias("dictionary_share"),
         F.col("path").rlike("test|example|sample|fixture|mock|docs?/").cast("double").alias("test_path"),
+        context.rlike(OPEN_NAMES).cast("double").alias("open_name_before"),
         context.rlike(CREDENTIAL_NAMES).cast("double").alias("credential_before"),
         context.rlike("[=:]").cast("double").alias("assigned"),
         F.col("word").rlike("[\"'`]").cast("double").alias("quoted"))
@@ -97,13 +101,14 @@ def label_by_assignment(candidates: DataFrame) -> DataFrame:
 
     Values assigned to a credential's name are secrets (1), but placeholders
     made of dictionary words or of few characters are not (0). Values neither
-    assigned nor near such a name are none (0), unless they look random: those
-    may be keys that stand alone. The rest gets no label and is left out."""
+    assigned nor near such a name are none (0) if they don't look random, or if a name of
+    ``OPEN_NAMES`` stands before them. Other random ones may be keys that stand
+    alone. The rest gets no label and is left out."""
     assigned = F.col("assigned") * F.col("credential_before") == 1
     placeholder = (F.col("dictionary_share") >= 0.5) | (F.col("distinct_share") * F.col("length") <= 3)
     random = (F.col("transitions") >= 0.3) & (F.col("dictionary_share") < 0.3)
     alone = (F.col("assigned") == 0) & (F.col("credential_before") == 0)
-    shown = F.when(assigned & placeholder, 0.0).when(assigned & ~F.col("value").rlike("^[A-Za-z]?[a-z]*$"), 1.0).when(alone & ~random, 0.0)
+    shown = F.when(assigned & placeholder, 0.0).when(assigned & ~F.col("value").rlike("^[A-Za-z]?[a-z]*$"), 1.0).when(alone & (~random | (F.col("open_name_before") == 1)), 0.0)
     return candidates.withColumn("label", shown).where("label is not null")
 
 
@@ -145,7 +150,9 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mark: str = "[secret]")
     A value that is part of another one is replaced after it."""
     values = findings.where("secret").groupBy("text_key").agg(
         F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("found_secrets"))
-    joined = docs.join(materialize(values, "secrets-by-text"), F.xxhash64(docs["text"]) == F.col("text_key"), "left")
-    clean = F.aggregate(F.coalesce("found_secrets", F.array()), docs["text"],
+    # The columns stay together, so none can clash with those joined.
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
+    joined = rows.join(materialize(values, "secrets-by-text"), "text_key", "left")
+    clean = F.aggregate(F.coalesce("found_secrets", F.array()), F.col("doc")["text"],
                         lambda text, s: F.replace(text, s["value"], F.lit(mark)))
-    return joined.select(*(clean.alias("text") if name == "text" else docs[name] for name in docs.columns))
+    return joined.select(*((clean if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns))

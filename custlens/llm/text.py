@@ -26,7 +26,8 @@ LOWER[65:91] += 32
 # An odd multiplier and its inverse modulo 2**64, for hashes of substrings.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+EXACT = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+FOLDED = EXACT[LOWER]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -78,11 +79,12 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word, the same wherever the word stands."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
+    """A 64-bit hash of every word, the same wherever the word stands. With
+    ``values`` EXACT, upper and lower case differ."""
     size = max(CHUNK_BYTES, 1 << int(len(data)).bit_length()) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
 
 

@@ -64,8 +64,8 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
           store.open_output_stream(f"{path}/{names[1]}") as index_file, pa.ipc.new_stream(index_file, documents) as index):
         waiting = np.empty(0, dtype=encode.dtype)
         for batch in batches:
-            for row, end, _, _ in text_chunks(batch.column(1)):
-                encoded = encode.encode(batch.column(1)[row:end].to_pylist())
+            for row, end, data, offsets in text_chunks(batch.column(1)):
+                encoded = encode.encode_chunk(data, offsets)
                 counts = np.array([len(ids) + 1 for ids in encoded])
                 index.write_batch(pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:end], pa.array(counts)], schema=documents))

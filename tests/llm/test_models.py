@@ -85,6 +85,16 @@ def test_languages_of_held_out_texts_and_odd_rows(spark):
     assert predict_languages(docs.limit(0), model).collect() == []
 
 
+def test_long_foreign_words_do_not_decide_the_language(spark):
+    """One language has far more text, so its rare pieces are far less likely."""
+    rng = random.Random(4)
+    rows = [(lang, " ".join(sentences(lang, rng) for _ in range(n))) for lang, n in (("en", 20_000), ("de", 20), ("fr", 20)) for _ in range(3)]
+    model = train_languages(spark.createDataFrame(rows, "lang string, text string"), vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    asked = [sentences("en", rng) + " " + "龘" * 40, "²½①", "龘" * 5_000]
+    found = model.predict(asked)
+    assert found[0][0] == "en" and found[1] == ("und", 0.0) and all(0 <= score <= 1 for _, score in found)
+
+
 def test_url_rules_and_model(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/": "block"}
     rng = random.Random(3)
@@ -140,6 +150,21 @@ def test_keys_standing_alone_are_secrets_and_placeholders_are_not(spark):
     assert len(found) == 400 and all(r.secret == (not 50 <= r.doc_id < 100) for r in found)
 
 
+def test_hashes_after_open_names_are_no_secrets(spark):
+    """Tokens, commits and checksums of equal shape, made up for this test."""
+    rng = random.Random(10)
+    texts = [f"{before}{''.join(rng.choices('0123456789abcdef', k=40))} as said." for _ in range(100)
+             for before in ("Use token = ", "See commit ", "The file's checksum: ")]
+    docs = spark.createDataFrame([(k, t, None, "x") for k, t in enumerate(texts)], "doc_id long, text string, source string, text_key string")
+    found = find_secrets(docs).collect()
+    for kind in range(3):
+        right = [r.secret == (kind == 0) for r in found if r.doc_id % 3 == kind]
+        assert len(right) == 100 and sum(right) >= 95
+    clean = redact_secrets(docs.withColumn("found_secrets", docs.doc_id), find_secrets(docs))
+    assert clean.columns == [*docs.columns, "found_secrets"]
+    assert clean.where("text like '%[secret]%'").count() >= 95
+
+
 def test_suffix_tree_follows_the_longest_kept_context(spark):
     """Compare the scores with a search for the longest context."""
     rng = random.Random(5)

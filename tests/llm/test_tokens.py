@@ -16,7 +16,7 @@ from custlens.llm.token_files import open_sequences, read_documents, write_token
 from custlens.llm.tokens import TextEncoder
 
 ODD = [None, "", " ", "\n\n", "a", "  a  b \n c", "tab\tand  \t spaces", "nbsp x \x1c y", "it's  we'll", "Ünï çødé é é ́",
-       "<|endoftext|> as text", "日本語 テキスト", "emoji 👩‍👩‍👧 done ", "x" * 5000, "ΑΣ ΑΣ.", "1234 5.67, (8)"]
+       "<|endoftext|> as text", "日本語 テキスト", "emoji 👩‍👩‍👧 done ", "x" * 5000, "ΑΣ ΑΣ.", "été. où, ×a ÷b naïve\u0301. x\u00d7y.", "it's<|endoftext|>x", "em\u2003space \u3000 wide \u201cq\u201d", "1234 5.67, (8)"]
 
 
 def path(name: str) -> str:
