@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.llm.decontamination import find_passages
-from custlens.llm.jobs import GOOD_QUALITY, read, tokenizer_file
+from custlens.llm.decontamination import WINDOW, find_passages
+from custlens.llm.jobs import GOOD_QUALITY, tokenizer_file
 from custlens.llm.near_duplicates import near_duplicates
 from custlens.llm.packing import pack_documents
 from custlens.llm.quality import score_quality, train_quality
 from custlens.llm.secrets import find_secrets, redact_secrets
-from custlens.llm.storage import materialize
+from custlens.llm.storage import materialize, read
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,15 +30,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near
-    duplicates; documents without doc_id all stay, of repeated ids one row does."""
+    duplicates; documents without doc_id all stay, of repeated rows one does.
+    Different texts under one id are different documents."""
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
     unnamed = docs.where("doc_id is null")
-    return docs.join(materialize(kept, "kept-documents"), "doc_id", "semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(unnamed)
+    named = docs.join(materialize(kept, "kept-documents"), "doc_id", "semi").select(*docs.columns)
+    return named.dropDuplicates(["doc_id", "text"]).union(unnamed)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item."""
-    found = find_passages(docs, read(spark, sf_dir, "benchmark")).where("contaminated").select("text_key").distinct()
+    """Drop the documents that hold ten words in a row of a benchmark item. A
+    shorter item counts only where it makes up at least half of the text."""
+    passages = find_passages(docs, read(spark, sf_dir, "benchmark"))
+    found = passages.where((F.col("window") >= WINDOW) | (F.col("contaminated") & (2 * F.col("n_hit") >= F.col("n_words")))).select("text_key").distinct()
     found = materialize(found, "contaminated-texts")
     return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "anti")
 
