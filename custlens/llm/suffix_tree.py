@@ -51,7 +51,7 @@ CODEC = pa.Codec("zstd", 1)
 
 WORD = np.uint64(1 << 63)  # set in the symbols of words
 
-PART = "chunk long, doc_id long, text string, bucket int, symbols binary, counts binary"
+PART = "chunk long, texts binary, bucket int, symbols binary, counts binary"
 
 
 def byte_stream(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +113,14 @@ def _unpack_all(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *(_unpack(p, kind) for p in column.to_pylist())])
 
 
+def _pack_texts(batch: pa.RecordBatch) -> bytes:
+    """Compress the ids and texts of many documents together."""
+    with pa.BufferOutputStream() as out:
+        with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=CODEC)) as stream:
+            stream.write_batch(batch)
+        return out.getvalue().to_pybytes()
+
+
 def _parts(batches: Iterator[pa.RecordBatch], buckets: int, training: bool) -> Iterator[pa.RecordBatch]:
     """Each chunk's distinct symbols by bucket: of training texts with their
     counts, of others without, but with the texts themselves."""
@@ -120,7 +128,7 @@ def _parts(batches: Iterator[pa.RecordBatch], buckets: int, training: bool) -> I
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
-        types = {"chunk": pa.int64(), "doc_id": pa.int64(), "text": pa.string(), "bucket": pa.int32(), "symbols": pa.binary(), "counts": pa.binary()}
+        types = {"chunk": pa.int64(), "texts": pa.binary(), "bucket": pa.int32(), "symbols": pa.binary(), "counts": pa.binary()}
         columns["chunk"] = pa.array(np.full(n, chunk))
         return pa.RecordBatch.from_arrays([columns[k].cast(t) if k in columns else pa.nulls(n, t) for k, t in types.items()], [*types])
 
@@ -137,7 +145,7 @@ def _parts(batches: Iterator[pa.RecordBatch], buckets: int, training: bool) -> I
     for batch in batches:
         for row, end, data, offsets in text_chunks(batch.column("text")):
             if not training:
-                yield rows(end - row, doc_id=batch.column("doc_id")[row:end], text=batch.column("text")[row:end].fill_null(""))
+                yield rows(1, texts=pa.array([_pack_texts(batch.slice(row, end - row))], pa.binary()))
             words, _, grams, begins = _symbols(data, offsets)
             waiting += [np.unique(s, return_counts=True) for s in (words, grams[scored_positions(len(grams), begins)])]
             if sum(len(keys) for keys, _ in waiting[1:]) > 2_000_000:
@@ -213,7 +221,7 @@ def _look_up(parts: pa.Table, counted: pa.Table, short: tuple[np.ndarray, np.nda
     return pa.table({"chunk": parts["chunk"], "symbols": parts["symbols"], "chances": pa.array(found, pa.binary())})
 
 
-def _score(texts: pa.Table, found: pa.Table, unseen: float) -> pa.Table:
+def _score(packed: pa.Table, found: pa.Table, unseen: float) -> pa.Table:
     """Sum up the chances of each text of a chunk. Words are known if their
     chance is above ``unseen``."""
     keys, values = _unpack_all(found["symbols"], np.uint64), _unpack_all(found["chances"], np.float64)
@@ -225,7 +233,8 @@ def _score(texts: pa.Table, found: pa.Table, unseen: float) -> pa.Table:
         return values[np.searchsorted(keys, distinct)][places]
 
     columns: list[list[np.ndarray]] = [[], [], [], []]
-    for _, _, data, offsets in text_chunks(texts["text"]):
+    texts = pa.concat_tables(pa.ipc.open_stream(p).read_all() for p in packed["texts"].to_pylist())
+    for _, _, data, offsets in (part for own in texts["text"].chunks for part in text_chunks(own)):
         words, first, grams, begins = _symbols(data, offsets)
         logs = np.zeros(len(grams))
         scored = scored_positions(len(grams), begins)
@@ -273,7 +282,7 @@ def score_texts(docs: DataFrame, training: DataFrame, least_count: int = LEAST_C
     chances = tree_chances(runs, n, np.full(len(runs), 1 / 257), range(SHARED), least_count)
     found = (wanted.groupBy("bucket").cogroup(counts.groupBy("bucket"))
              .applyInArrow(partial(_look_up, short=(runs, chances), whole=whole, least_count=least_count), "chunk long, symbols binary, chances binary"))
-    scored = (parts.where("symbols is null").select("chunk", "doc_id", "text").groupBy("chunk").cogroup(found.groupBy("chunk"))
+    scored = (parts.where("symbols is null").select("chunk", "texts").groupBy("chunk").cogroup(found.groupBy("chunk"))
               .applyInArrow(partial(_score, unseen=-float(np.log10(whole))),
                             "doc_id long, n_words long, n_known long, base_score double, score double"))
     end = float(np.log10((n_training + 0.5) / whole))
