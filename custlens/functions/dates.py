@@ -17,11 +17,6 @@ def month_start(col: Column) -> Column:
     return F.trunc(col, "month")
 
 
-def month_end(col: Column) -> Column:
-    """Last day of the date's month."""
-    return F.last_day(col)
-
-
 def days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end`` (negative when end is earlier)."""
     return F.datediff(end, start)
