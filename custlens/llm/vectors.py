@@ -3,8 +3,12 @@
 On unit vectors a cosine of at least ``c`` is a distance of at most
 ``sqrt(2 - 2c)``. Every vector belongs to the cell of its nearest pivot. By the
 triangle inequality, a vector can only have a partner in another cell if it
-lies close enough to that cell's border; there it is copied to, so that each
-cell finds all its links on its own.
+lies close enough to that cell's border. In many dimensions nearly every vector
+lies close to many borders, so what visits other cells is a short code of it: the
+coordinates in a subspace, and the length of what is outside. Codes are never
+further apart than their vectors, so no link is lost. Only visitors whose code
+comes near one of a cell's vectors follow in full, and each cell then finds all
+its links on its own.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ from custlens.llm.storage import materialize
 #: compares with another block, and the most pivots, which every task holds.
 CELL_VECTORS, BLOCK_VECTORS, MOST_PIVOTS = 8_192, 4_096, 4_096
 
+#: Visiting codes that one task compares with a block of vectors, and the least
+#: number of coordinates of a code; vectors of many dimensions keep a third.
+BLOCK_CODES, LEAST_COORDINATES = 16_384, 16
+
 #: 32-bit products within this of the limit are computed again in 64 bits.
 ROUNDING = 1e-4
 
@@ -44,25 +52,54 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([u.tobytes() for u in units], pa.binary())], ["vec_id", "dims", "unit"])
 
 
-def _matrix(units: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(units), dtype=np.float64).reshape(len(units), -1)
+def _matrix(vectors: list[bytes], kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors), dtype=kind).reshape(len(vectors), -1)
+
+
+def subspace(dims: int) -> np.ndarray:
+    """Orthonormal columns that codes are measured along, the same ones in every task."""
+    kept = min(dims, max(LEAST_COORDINATES, dims // 3))
+    return np.linalg.qr(np.random.default_rng(dims).normal(size=(dims, kept)))[0]
+
+
+def short_codes(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Codes of unit vectors. They have length 1 as well, and the cosine of two
+    codes is at least that of their vectors."""
+    inside = units @ axes
+    outside = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", inside, inside), 0))
+    return np.column_stack([inside, outside]).astype(np.float32)
 
 
 def _cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, radius: float) -> Iterator[pa.RecordBatch]:
-    """Each vector's own cell, and the cells before it that it is in reach of:
-    of two cells, the first one finds the links between them."""
+    """Each vector's code, its own cell, and the cells before it that it is in
+    reach of: of two cells, the first one finds the links between them."""
     gaps = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-18))
+    axes = subspace(pivots.shape[1])
     for batch in batches:
         if not batch.num_rows:
             continue
-        cosines = _matrix(batch.column("unit").to_pylist()) @ pivots.T
+        units = _matrix(batch.column("unit").to_pylist())
+        cosines = units @ pivots.T
         home = cosines.argmax(axis=1)
         # The distance to the plane between two pivots i and j is (d_j^2 - d_i^2) / (2 |ij|).
         border = (cosines.max(axis=1)[:, None] - cosines) / gaps[home]
         reached = (border <= radius + 1e-9) & (np.arange(len(pivots)) < home[:, None])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("vec_id"), batch.column("unit"), pa.array(home, pa.int32()),
-             pa.array([np.flatnonzero(r) for r in reached], pa.list_(pa.int32()))], ["vec_id", "unit", "home", "visited"])
+            [batch.column("vec_id"), batch.column("unit"), pa.array([c.tobytes() for c in short_codes(units, axes)], pa.binary()),
+             pa.array(home, pa.int32()), pa.array([np.flatnonzero(r) for r in reached], pa.list_(pa.int32()))],
+            ["vec_id", "unit", "code", "home", "visited"])
+
+
+def _near_visitors(key: tuple, group: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """The visitors whose code comes near that of any vector of the block."""
+    cell, block, _ = key
+    homes, visitors = group[~group["visits"]], group[group["visits"]]
+    near = np.zeros(len(visitors), dtype=bool)
+    if len(homes) and len(visitors):
+        a, b = _matrix(homes["code"].tolist(), np.float32), _matrix(visitors["code"].tolist(), np.float32)
+        for at in range(0, len(b), 1_024):
+            near[at:at + 1_024] = (b[at:at + 1_024] @ a.T).max(axis=1) >= cosine - ROUNDING
+    return pd.DataFrame({"row": visitors["row"][near], "cell": cell, "block": block})
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
@@ -116,18 +153,33 @@ def _join_cells(units: DataFrame, cosine: float) -> DataFrame:
     pivots = np.unique(_matrix([bytes(r.unit) for r in drawn]), axis=0)
     cells = materialize(units.select("vec_id", "unit").mapInArrow(
         partial(_cells, pivots=pivots, radius=(2 - 2 * cosine) ** 0.5),
-        "vec_id long, unit binary, home int, visited array<int>"), "vector-cells")
-
-    # Blocks 0 to own-1 hold a cell's vectors, the following ones its visitors.
-    placed = cells.select("vec_id", "unit", "home", F.explode(F.concat(F.array("home"), "visited")).alias("cell"))
-    sizes = materialize(placed.groupBy("cell").agg(
-        F.expr(f"int(ceil(count_if(cell = home) / {BLOCK_VECTORS}))").alias("own"),
-        F.expr(f"int(ceil(count_if(cell <> home) / {BLOCK_VECTORS}))").alias("visiting")), "cell-sizes")
-    groups = (placed.join(sizes, "cell").where("own > 0")
-              .withColumn("block", F.expr("int(if(cell = home, pmod(xxhash64(vec_id), own), own + pmod(xxhash64(vec_id), visiting)))"))
-              .withColumn("met", F.explode(F.expr("sequence(0, if(cell = home, own + visiting, own) - 1)")))
-              .select("cell", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "vec_id", "unit"))
-    return groups.groupBy("cell", "low", "high").applyInPandas(
+        "vec_id long, unit binary, code binary, home int, visited array<int>")
+        .withColumn("row", F.monotonically_increasing_id()), "vector-cells")
+
+    # A cell's vectors form its blocks 0 to own-1, and its visitors' codes as many parts as they need.
+    visits = cells.select("row", "code", F.explode("visited").alias("cell"))
+    counts = cells.groupBy(F.col("home").alias("cell")).agg(F.count("*").alias("homes")).join(
+        visits.groupBy("cell").agg(F.count("*").alias("visits")), "cell", "left")
+    sizes = materialize(counts.selectExpr(
+        "cell", f"int(ceil(homes / {BLOCK_VECTORS})) as own", f"int(ceil(coalesce(visits, 0) / {BLOCK_CODES})) as parts"), "cell-sizes")
+    homes = cells.withColumnRenamed("home", "cell").join(sizes, "cell").withColumn("block", F.expr("int(pmod(xxhash64(row), own))"))
+
+    codes = homes.where("parts > 0").select("cell", "block", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(False).alias("visits"), "row", "code")
+    visiting = visits.join(sizes, "cell").select(
+        "cell", F.explode(F.expr("sequence(0, own - 1)")).alias("block"), F.expr("int(pmod(xxhash64(row), parts))").alias("part"), F.lit(True).alias("visits"), "row", "code")
+    near = materialize(codes.unionByName(visiting).groupBy("cell", "block", "part").applyInPandas(
+        lambda key, group: _near_visitors(key, group, cosine), "row long, cell int, block int"), "near-visitors")
+
+    # Each block meets the cell's blocks, itself included, and then its near visitors in blocks of their own.
+    guests = near.groupBy("cell", "block").agg(F.expr(f"int(ceil(count(*) / {BLOCK_VECTORS}))").alias("guests"))
+    hosts = (homes.join(guests, ["cell", "block"], "left")
+             .withColumn("met", F.explode(F.expr("sequence(0, own + coalesce(guests, 0) - 1)")))
+             .select("cell", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "vec_id", "unit"))
+    high = F.expr("int(own + pmod(xxhash64(row), guests))")
+    arrived = (near.join(guests, ["cell", "block"]).join(sizes, "cell").withColumn("high", high)
+               .join(cells.select("row", "vec_id", "unit"), "row")
+               .select("cell", F.col("block").alias("low"), "high", F.col("high").alias("block"), "vec_id", "unit"))
+    return hosts.unionByName(arrived).groupBy("cell", "low", "high").applyInPandas(
         lambda key, group: _compare(key, group, cosine), "vec_id long, partner long, n_links long")
 
 

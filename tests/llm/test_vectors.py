@@ -24,10 +24,11 @@ def brute_force(rows: list, cosine: float) -> dict[int, tuple[int, int]]:
     return {i: (len(links[i]), group[i]) for i in links}
 
 
-@pytest.mark.parametrize("dims", [3, 24])
+@pytest.mark.parametrize("dims", [3, 24, 60])
 def test_links_and_groups_match_brute_force(spark, monkeypatch, dims):
     monkeypatch.setattr(vectors, "CELL_VECTORS", 40)  # many small cells and blocks
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", 25)
+    monkeypatch.setattr(vectors, "BLOCK_CODES", 30)
     rng = np.random.default_rng(dims)
     base = rng.normal(size=(120, dims))
     near = np.repeat(base[:20], 9, axis=0) + rng.normal(size=(180, dims)) * 0.12
@@ -39,6 +40,16 @@ def test_links_and_groups_match_brute_force(spark, monkeypatch, dims):
     assert found == brute_force(rows, 0.95)
 
 
+def test_codes_never_hide_a_link():
+    rng = np.random.default_rng(1)
+    units = rng.normal(size=(400, 60))
+    units[200:] = units[:200] + rng.normal(size=(200, 60)) * 0.3
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    codes = vectors.short_codes(units, vectors.subspace(60))
+    assert codes.shape == (400, 21)
+    assert (codes @ codes.T >= units @ units.T - 1e-5).all()
+
+
 def test_missing_ids_repeated_rows_and_empty_tables(spark):
     schema = "vec_id long, embedding array<float>"
     rows = [(None, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [0.0, 1.0])]
