@@ -390,8 +390,29 @@ def sales_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return shop.sales_change_impact(t.orders, t.customer, t.nation, t.region, SUPPLY_CHANGE_DATE)
 
 
+def merchandising_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return shop.merchandising_report(t.lineitem, t.orders, t.part)
+
+
+def segment_interests(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return shop.segment_interests(t.customer, t.orders, t.lineitem, t.part)
+
+
+def dish_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return diners.dish_combinations(t.purchases, t.menu)
+
+
 # --- data quality -----------------------------------------------------------
 
+def audit_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    names = ("menu", "plans", "regions", "members", "purchases", "plan_changes", "node_allocations", "bank_txns")
+    return quality.audit_tables({name: getattr(t, name) for name in names}, f"{job_dir(spark, 'table_audit', base_dir)}/bad_rows")
+
+
 def ledger_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.ledger_duplicate_report(Tables(spark, base_dir).bank_txns)
 
@@ -439,6 +460,10 @@ def post_ledger_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return posting.post_ledger_feed(t.ledger_feed, t.bank_txns, f"{root}/posted", f"{root}/quarantine")
 
 
+def credit_interest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posting.credit_interest(Tables(spark, base_dir).bank_txns, f"{job_dir(spark, 'interest', base_dir)}/credits")
+
+
 def merge_plan_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     root = job_dir(spark, "plan_log", base_dir)
     return loaders.merge_plan_changes(spark, Tables(spark, base_dir).plan_changes,

@@ -9,7 +9,9 @@ aggregation; such rows are bounded by the calendar and the menu.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,3 +165,29 @@ def diner_segments(purchases: DataFrame, menu: DataFrame, k: int = 5, unsettled:
             break
         centres = moved
     return diners.select("customer_id", *MEASURES, _nearest(z, centres)["segment"].alias("segment"))
+
+
+def dish_combinations(purchases: DataFrame, menu: DataFrame, min_share: str | float = "0.0005") -> DataFrame:
+    """Sets of two or more dishes that were all bought on at least ``min_share``
+    of all visits: dishes (product ids, ascending, joined by commas),
+    dish_count, visits, and lift (their share of visits against the product of
+    the single dishes' shares).
+
+    A visit is a diner's day with at least one dish of the menu, so however
+    much a diner buys, a visit holds no more than the menu. Frequent sets are
+    grown from the visits that share their rarest dishes, and never listed
+    within one visit. Without visits there are no rows.
+    """
+    visits = (purchases.join(menu.select("product_id").distinct(), "product_id").groupBy("customer_id", "order_date")
+              .agg(F.collect_set("product_id").alias("items")).select("items"))
+    total = visits.count()
+    share = Fraction(str(min_share))
+    # The least number of visits is kept clear of the rounding of the share.
+    least = max(1, -(-total * share.numerator // share.denominator))
+    sets = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1)).fit(visits).freqItemsets
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("dish"), (F.col("freq") / total).alias("share"))
+    several = sets.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), "freq")
+    return (several.select("items", "freq", F.explode("items").alias("dish")).join(single, "dish").groupBy("items", "freq")
+            .agg(F.product("share").alias("expected"))
+            .select(F.array_join(F.col("items").cast("array<string>"), ",").alias("dishes"), F.size("items").alias("dish_count"),
+                    F.col("freq").alias("visits"), (F.col("freq") / total / F.col("expected")).alias("lift")))

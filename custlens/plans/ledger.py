@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -223,6 +224,21 @@ def monthly_balance_overview(txns: DataFrame, first_month: str | dt.date = FIRST
         F.sum("transactions").cast("bigint").alias("net_flow"))
 
 
+def _monthly_stretches(txns: DataFrame, debit_types: Sequence[str]) -> DataFrame:
+    """The stretches of days within a month on which a customer's balance stays
+    the same: customer_id, month, txn_date (of the last transaction before its
+    end), balance, days."""
+    daily = (txns.where(F.col("txn_amount").isNotNull()).groupBy("customer_id", "txn_date")
+             .agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"), debit_types)).alias("flow")))
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    stretches = daily.select(
+        "customer_id", "txn_date", F.sum("flow").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), F.last_day(_last_txn_date(txns))).alias("last_date"))
+    days = F.datediff(F.least("last_date", F.last_day("month")), F.greatest("txn_date", "month")) + 1
+    return (stretches.withColumn("month", F.explode(month_start_series(F.col("txn_date"), F.col("last_date"))))
+            .select("customer_id", "month", "txn_date", "balance", days.alias("days")))
+
+
 def average_daily_balance(txns: DataFrame, debit_types: Sequence[str] = DEBIT_TYPES) -> DataFrame:
     """Each customer's average and lowest balance over the days of every month,
     and the days below 0 (customer_id, month, average_balance, lowest_balance,
@@ -233,17 +249,36 @@ def average_daily_balance(txns: DataFrame, debit_types: Sequence[str] = DEBIT_TY
     whole stretches are weighed by their length; no row per day is made. Days
     of the first month before the first amount have balance 0.
     """
-    daily = (txns.where(F.col("txn_amount").isNotNull()).groupBy("customer_id", "txn_date")
-             .agg(F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"), debit_types)).alias("flow")))
-    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
-    stretches = daily.select(
-        "customer_id", "txn_date", F.sum("flow").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("balance"),
-        F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), F.last_day(_last_txn_date(txns))).alias("last_date"))
-    parts = stretches.withColumn("month", F.explode(month_start_series(F.col("txn_date"), F.col("last_date"))))
-    days = F.datediff(F.least("last_date", F.last_day("month")), F.greatest("txn_date", "month")) + 1
     whole = F.dayofmonth(F.last_day("month"))
     lowest = F.min("balance")
-    return (parts.withColumn("days", days).groupBy("customer_id", "month").agg(
+    return (_monthly_stretches(txns, debit_types).groupBy("customer_id", "month").agg(
                 (F.sum(F.col("balance") * F.col("days")) / whole).cast("double").alias("average_balance"),
                 F.when(F.sum("days") < whole, F.least(lowest, F.lit(0))).otherwise(lowest).cast("bigint").alias("lowest_balance"),
                 F.sum(F.when(F.col("balance") < 0, F.col("days")).otherwise(0)).cast("int").alias("overdrawn_days")))
+
+
+def interest_statement(txns: DataFrame, annual_rate: str | int = 6, debit_types: Sequence[str] = DEBIT_TYPES) -> DataFrame:
+    """Monthly interest on positive daily balances, which itself earns interest
+    from the next month on: customer_id, month, transactions (their signed sum),
+    interest, closing_balance.
+
+    Months run from the customer's first amount to the ledger's latest month.
+    ``annual_rate`` is in percent of a year of 365 days; a month's interest is
+    rounded half up to cents. Each month depends on the one before, so a
+    customer's months are folded in order. They hold at most one stretch per
+    day, however many transactions the customer has.
+    """
+    rate = Fraction(str(annual_rate)) / 36500
+    months = _monthly_stretches(txns, debit_types).groupBy("customer_id", "month").agg(
+        F.max_by("balance", "txn_date").alias("balance"), F.collect_list(F.struct("balance", "days")).alias("stretches"))
+    customers = months.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("month", "balance", "stretches"))).alias("months"))
+    # Cents credited by the start of each month; whole numbers keep the sums exact.
+    balance_days = """aggregate(m.stretches, cast(0 as decimal(38,0)), (total, s) ->
+        cast(total + greatest(cast(s.balance as decimal(25,0)) * 100 + element_at(credited, -1), 0) * s.days as decimal(38,0)))"""
+    interest = f"({balance_days} * {2 * rate.numerator} + {rate.denominator}) div {2 * rate.denominator}"
+    folded = customers.withColumn("credited", F.expr(
+        f"aggregate(months, array(0L), (credited, m) -> concat(credited, array(element_at(credited, -1) + {interest})))"))
+    return folded.select("customer_id", F.expr("""inline(transform(months, (m, i) -> struct(
+        m.month as month, m.balance - if(i = 0, 0L, months[greatest(i - 1, 0)].balance) as transactions,
+        cast((credited[i + 1] - credited[i]) * 0.01BD as decimal(20,2)) as interest,
+        cast(m.balance + credited[i + 1] * 0.01BD as decimal(20,2)) as closing_balance)))"""))

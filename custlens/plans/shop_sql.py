@@ -28,3 +28,30 @@ totals AS (
   SELECT area_type, area, COALESCE(SUM(price) FILTER (NOT late), 0) AS a, COALESCE(SUM(price) FILTER (late), 0) AS b FROM areas GROUP BY 1, 2)
 SELECT area_type, area, a AS sales_before, b AS sales_after, b - a AS change, 100 * (b - a) / NULLIF(a, 0) AS change_pct FROM totals
 """
+
+MERCHANDISING_REPORT_SQL = """
+WITH sales AS (
+  SELECT CAST(DATE_TRUNC('month', o_orderdate) AS DATE) AS month, p_type AS category, p_brand AS brand, l_orderkey,
+         COALESCE(l_quantity, 0) AS units, COALESCE(l_extendedprice, 0) AS gross, COALESCE(l_extendedprice * l_discount, 0) AS discount
+  FROM lineitem LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN part ON p_partkey = l_partkey),
+levels AS (
+  SELECT month, 'all' AS level, NULL AS category, NULL AS brand, l_orderkey, units, gross, discount FROM sales
+  UNION ALL SELECT month, 'category', category, NULL, l_orderkey, units, gross, discount FROM sales
+  UNION ALL SELECT month, 'brand', category, brand, l_orderkey, units, gross, discount FROM sales),
+totals AS (
+  SELECT month, level, category, brand, COUNT(DISTINCT l_orderkey) AS orders, SUM(units) AS units, SUM(gross) AS gross_sales,
+         SUM(discount) AS discounts, SUM(gross) - SUM(discount) AS net_sales
+  FROM levels GROUP BY ALL)
+SELECT t.*, 100 * t.net_sales / NULLIF(a.net_sales, 0) AS share_pct
+FROM totals t JOIN totals a ON a.level = 'all' AND a.month IS NOT DISTINCT FROM t.month
+"""
+
+SEGMENT_INTERESTS_SQL = """
+WITH counts AS (
+  SELECT CAST(DATE_TRUNC('month', o_orderdate) AS DATE) AS month, c_mktsegment AS segment, p_brand AS brand, COUNT(DISTINCT c_custkey) AS customers
+  FROM lineitem JOIN orders ON o_orderkey = l_orderkey JOIN customer ON c_custkey = o_custkey JOIN part ON p_partkey = l_partkey
+  WHERE o_orderdate IS NOT NULL AND p_brand IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, 100.0 * customers / (SELECT COUNT(DISTINCT c_custkey) FROM customer WHERE c_mktsegment IS NOT DISTINCT FROM segment) AS composition_pct,
+       DENSE_RANK() OVER (PARTITION BY month, segment ORDER BY customers DESC) AS interest_rank
+FROM counts
+"""

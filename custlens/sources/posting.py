@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start
 from custlens.functions.money import signed_amount
+from custlens.plans.ledger import interest_statement
+from custlens.session import ensure_checkpoint_dir
 from custlens.sources import feed as lines
 
 #: What makes two valid lines equal.
@@ -77,3 +79,22 @@ def post_ledger_feed(feed: DataFrame, txns: DataFrame, ledger_dir: str, quaranti
         post_transactions(lines.typed_rows(classified, ("file_name",)), ledger_dir)
         lines.quarantine(classified, quarantine_dir)
     return updated_balances(txns, read_posted(feed.sparkSession, ledger_dir))
+
+
+def credit_interest(txns: DataFrame, credits_dir: str, annual_rate: str | int = 6) -> DataFrame:
+    """Credit every customer's monthly interest and return the statement of
+    :func:`custlens.plans.ledger.interest_statement`.
+
+    ``credits_dir`` receives what is due and not yet credited, as customer_id,
+    month and credit. A rerun therefore credits nothing twice, and transactions
+    that arrive late lead to a further credit, which may be negative.
+    """
+    spark = txns.sparkSession
+    ensure_checkpoint_dir(spark)
+    statement = interest_statement(txns, annual_rate).checkpoint()
+    credited = lines.read_if_written(spark, credits_dir, "customer_id long, month date, credit decimal(20,2)").groupBy(
+        "customer_id", "month").agg(F.sum("credit").alias("credited"))
+    credit = (F.col("interest") - F.coalesce("credited", F.lit(0))).cast("decimal(20,2)")
+    (statement.join(credited, ["customer_id", "month"], "left").select("customer_id", "month", credit.alias("credit"))
+     .where("credit <> 0").write.mode("append").parquet(credits_dir))
+    return statement

@@ -80,6 +80,19 @@ ORDERS = T.StructType([
     T.StructField("o_custkey", T.LongType()),
     T.StructField("o_totalprice", T.DoubleType()),
     T.StructField("o_orderdate", T.TimestampNTZType()),
+    T.StructField("o_orderkey", T.LongType()),
+])
+LINEITEM = T.StructType([
+    T.StructField("l_orderkey", T.LongType()),
+    T.StructField("l_partkey", T.LongType()),
+    T.StructField("l_quantity", T.DoubleType()),
+    T.StructField("l_extendedprice", T.DoubleType()),
+    T.StructField("l_discount", T.DoubleType()),
+])
+PART = T.StructType([
+    T.StructField("p_partkey", T.LongType()),
+    T.StructField("p_brand", T.StringType()),
+    T.StructField("p_type", T.StringType()),
 ])
 CUSTOMER = T.StructType([
     T.StructField("c_custkey", T.LongType()),
@@ -107,6 +120,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ledger_feed": LEDGER_FEED,
     "events": EVENTS,
     "orders": ORDERS,
+    "lineitem": LINEITEM,
+    "part": PART,
     "customer": CUSTOMER,
     "nation": NATION,
     "region": REGION,

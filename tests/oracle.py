@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("menu", "plans", "regions", "members", "purchases", "plan_changes",
           "node_allocations", "bank_txns", "ledger_feed",
-          "events", "orders", "customer", "nation", "region")
+          "events", "orders", "lineitem", "part", "customer", "nation", "region")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,14 +4,16 @@ rows are made up for these tests."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import json
 import tempfile
 from collections import defaultdict
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
 
-from custlens.plans import diners, ledger, revenue, shop
+from custlens.plans import diners, ledger, quality, revenue, shop
 from custlens.sources import posting
 from custlens.sources.tables import SCHEMAS, Tables
 
@@ -182,3 +184,94 @@ def test_few_different_diners_fill_as_many_segments(spark, menu):
     three = purchases.union(purchases_of(spark, [("e", "2024-03-01", 6), ("e", "2024-03-02", 5)]))
     assert {r.segment for r in diners.diner_segments(three, menu, k=3).collect()} == {1, 2, 3}
     assert diners.diner_segments(purchases.limit(0), menu).collect() == []
+
+
+# --- interest, audit and dishes bought together -------------------------------
+
+def interest_day_by_day(rows, rate, last):
+    """The statement from a walk over every single day."""
+    result = []
+    for customer in sorted({r[0] for r in rows if r[3] is not None}):
+        flows = defaultdict(int)
+        for c, day, kind, amount, _ in rows:
+            if c == customer and amount is not None:
+                flows[day] += -amount if kind in ("purchase", "withdrawal") else amount
+        day = min(flows).replace(day=1)
+        balance = Decimal(0)
+        while day <= last:
+            month, moved, total = day, 0, Decimal(0)
+            while day.month == month.month:
+                moved += flows[day]
+                balance += flows[day]
+                total += max(balance, Decimal(0))
+                day += dt.timedelta(days=1)
+            interest = (total * rate / 36500).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            balance += interest
+            result.append((customer, month, moved, interest, balance))
+    return result
+
+
+def test_interest_is_credited_once_and_earns_interest(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(c), d("2023-11-15") + dt.timedelta(days=int(n)), str(t), int(a), None) for c, n, t, a in zip(
+        rng.integers(1, 6, 90), rng.integers(0, 200, 90), rng.choice(["deposit", "withdrawal", "purchase", "refund"], 90, p=[.5, .2, .2, .1]), rng.integers(0, 90_000, 90))]
+    rows += [(1, d("2023-01-01"), "deposit", None, None), (8, d("2024-01-31"), None, 12_167, None), (9, d("2024-07-02"), "withdrawal", 5, None)]
+    root = tempfile.mkdtemp() + "/credits"
+
+    def run(some):
+        return sorted(map(tuple, posting.credit_interest(spark.createDataFrame(some, SCHEMAS["bank_txns"]), root).collect()))
+
+    def credits():
+        return sorted(map(tuple, spark.read.parquet(root).groupBy("customer_id", "month").agg({"credit": "sum"}).collect()))
+
+    for some in (rows[10:], rows):  # the first ten arrive late
+        expected = interest_day_by_day(some, 6, d("2024-07-31"))
+        assert run(some) == expected
+        written = spark.read.parquet(root).count()
+        assert run(some) == expected and spark.read.parquet(root).count() == written  # nothing twice
+        assert [c for c in credits() if c[2]] == [(c, m, i) for c, m, _, i, _ in expected if i]
+    assert posting.credit_interest(spark.createDataFrame([], SCHEMAS["bank_txns"]), tempfile.mkdtemp() + "/none").collect() == []
+
+
+def test_audit_lists_every_bad_row(spark):
+    day = [d(f"2024-01-{n:02}") for n in range(1, 32)]
+    tables = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in {
+        "menu": [(1, "soup", 5), (2, "tea", None)], "plans": [(0, "trial", Decimal(0))], "regions": [(1, "north")],
+        "members": [("a", day[0]), ("a", None), ("A", day[0])],
+        "purchases": [("a", day[0], 1, None), ("a", day[0], 2, None), ("a", day[0], 3, None), ("a", day[0], None, None)],
+        "plan_changes": [(1, 0, day[0], None)],
+        "node_allocations": [(1, 1, 1, day[0], day[9]), (1, 1, 1, day[3], day[4]), (1, 1, 1, day[9], day[12]), (1, 0, 1, day[13], day[14]),
+                             (2, 1, 1, day[0], None), (2, 1, 1, day[5], day[4]), (2, 1, 1, day[5], day[5]), (3, 1, 1, day[0], day[1]), (3, 1, 1, day[0], day[1])],
+        "bank_txns": [(1, day[0], "deposit ", -1, None), (1, day[0], None, None, None), (1, day[0], "deposit", 0, None)]}.items()}
+    root = tempfile.mkdtemp()
+    for _ in range(2):
+        found = {(r.table_name, r.rule): (r.checked_rows, r.failed_rows) for r in quality.audit_tables(tables, root).collect()}
+        assert found == {
+            ("members", "repeated_member"): (3, 2), ("members", "no_join_date"): (3, 1), ("purchases", "unknown_product"): (4, 2), ("purchases", "no_price"): (4, 1),
+            ("plan_changes", "unknown_plan"): (1, 0), ("node_allocations", "unknown_region"): (9, 1), ("node_allocations", "bad_interval"): (9, 2),
+            ("node_allocations", "overlap"): (9, 5), ("bank_txns", "unknown_type"): (3, 2), ("bank_txns", "bad_amount"): (3, 2)}
+    bad = [json.loads(r.bad_row) for r in spark.read.parquet(root).where("version = 1 and rule = 'no_price'").collect()]
+    assert bad == [{"customer_id": "a", "order_date": "2024-01-01", "product_id": 2, "loaded_at": None}]
+
+
+def test_dishes_bought_together_match_all_subsets(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"c{c}", d("2024-01-01") + dt.timedelta(days=int(n)), int(p), None) for c, n, p in zip(rng.integers(0, 9, 400), rng.integers(0, 12, 400), rng.integers(1, 12, 400))]
+    rows += [("c1", d("2024-03-01"), 99, None), ("c1", d("2024-03-01"), None, None)]  # no visit: not on the menu
+    menu = spark.createDataFrame([(p, "x", 1) for p in range(1, 12)], SCHEMAS["menu"])
+    visits = defaultdict(set)
+    for customer, day, dish, _ in rows:
+        if dish in range(1, 12):
+            visits[customer, day].add(dish)
+    counts = defaultdict(int)
+    for dishes in visits.values():
+        for size in range(1, len(dishes) + 1):
+            for some in itertools.combinations(sorted(dishes), size):
+                counts[some] += 1
+    total = len(visits)
+    expected = {",".join(map(str, s)): (len(s), n, n / total / np.prod([counts[p,] / total for p in s])) for s, n in counts.items() if len(s) > 1 and n >= 0.05 * total}
+    purchases = spark.createDataFrame(rows, SCHEMAS["purchases"])
+    found = {r.dishes: (r.dish_count, r.visits, r.lift) for r in diners.dish_combinations(purchases, menu, "0.05").collect()}
+    assert found.keys() == expected.keys() and len(found) > 5
+    assert all(found[s] == pytest.approx(expected[s]) for s in found)
+    assert diners.dish_combinations(purchases.where("false"), menu).collect() == []

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from custlens import jobs
-from custlens.plans import diners_sql, ledger_sql, revenue_sql, shop_sql
+from custlens.plans import diners_sql, ledger_sql, quality_sql, revenue_sql, shop_sql
 from custlens.sources import loaders_sql
 
 from .conftest import data_root
@@ -20,6 +20,9 @@ CASES = [
     (jobs.membership_effect, diners_sql.MEMBERSHIP_EFFECT_SQL),
     (jobs.funnel_fallout, shop_sql.FUNNEL_FALLOUT_SQL),
     (jobs.sales_change_impact, shop_sql.SALES_CHANGE_IMPACT_SQL),
+    (jobs.merchandising_report, shop_sql.MERCHANDISING_REPORT_SQL),
+    (jobs.segment_interests, shop_sql.SEGMENT_INTERESTS_SQL),
+    (jobs.audit_tables, quality_sql.AUDIT_TABLES_SQL),
     (jobs.post_ledger_feed, loaders_sql.POST_LEDGER_FEED_SQL),
 ]
 
