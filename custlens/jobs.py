@@ -354,6 +354,10 @@ def average_daily_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.average_daily_balance(Tables(spark, base_dir).bank_txns)
 
 
+def unusual_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.unusual_transactions(Tables(spark, base_dir).bank_txns)
+
+
 # --- revenue, marketing and the online shop ---------------------------------
 
 def recurring_revenue_movements(spark: SparkSession, base_dir: str) -> DataFrame:

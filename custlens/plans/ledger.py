@@ -282,3 +282,59 @@ def interest_statement(txns: DataFrame, annual_rate: str | int = 6, debit_types:
         m.month as month, m.balance - if(i = 0, 0L, months[greatest(i - 1, 0)].balance) as transactions,
         cast((credited[i + 1] - credited[i]) * 0.01BD as decimal(20,2)) as interest,
         cast(m.balance + credited[i + 1] * 0.01BD as decimal(20,2)) as closing_balance)))"""))
+
+
+#: Amounts are counted by their number of binary digits: class 0 holds negative
+#: ones, class 1 zero, and class k from 2 on those from 2^(k-2) to 2^(k-1) - 1.
+AMOUNT_CLASSES = 33
+
+
+def _usual_amounts(amounts: DataFrame, days: int, factor: float, least: int) -> DataFrame:
+    """The median amount and the number of transactions of the ``days`` before,
+    for those of a customer's days whose largest amount is above ``factor``
+    times that median: customer_id, txn_date, usual_amount, earlier_txns.
+
+    ``amounts`` has one row per customer, day and amount, with its copies and
+    class. A sliding count per class tells between which powers of two a
+    median lies. This settles most days; only for the others are the amounts of
+    the median's own class looked up."""
+    upto = [F.sum(F.when(F.col("class") <= k, F.col("copies")).otherwise(0)).alias(f"upto_{k}") for k in range(AMOUNT_CLASSES)]
+    daily = amounts.groupBy("customer_id", "txn_date").agg(F.max("txn_amount").alias("largest"), *upto)
+    before = Window.partitionBy("customer_id").orderBy(F.unix_date("txn_date")).rangeBetween(-days, -1)
+    slid = daily.select("customer_id", "txn_date", "largest", F.array(*(F.sum(f"upto_{k}").over(before) for k in range(AMOUNT_CLASSES))).alias("upto"))
+    middle = """array_distinct(transform(array((earlier_txns + 1) div 2, earlier_txns div 2 + 1),
+        r -> struct(r as place, size(filter(upto, n -> n < r)) as class)))"""
+    floor = F.expr("case middle[0].class when 0 then -2147483648D when 1 then 0D else power(2D, middle[0].class - 2) end")
+    open_days = (slid.withColumn("earlier_txns", F.col("upto")[AMOUNT_CLASSES - 1]).where(F.col("earlier_txns") >= least)
+                 .withColumn("middle", F.expr(middle)).where(F.col("largest") > floor * factor))
+    first, last = F.date_sub("txn_date", days), F.date_sub("txn_date", 1)
+    sought = (open_days.select("customer_id", "txn_date", "largest", "earlier_txns", "upto", F.inline("middle"))
+              .select("customer_id", F.col("txn_date").alias("day"), "largest", "earlier_txns", "class",
+                      (F.col("place") - F.expr("if(class = 0, 0L, upto[greatest(class - 1, 0)])")).alias("place"),
+                      F.explode(month_start_series(first, last)).alias("month")))
+    history = amounts.withColumn("month", month_start(F.col("txn_date")))
+    found = (sought.join(history, ["customer_id", "class", "month"])
+             .where((F.col("txn_date") < F.col("day")) & (F.col("txn_date") >= F.date_sub("day", days)))
+             .groupBy("customer_id", "day", "largest", "earlier_txns", "class", "place", "txn_amount").agg(F.sum("copies").alias("copies")))
+    by_amount = Window.partitionBy("customer_id", "day", "class", "place").orderBy("txn_amount")
+    medians = (found.withColumn("reached", F.sum("copies").over(by_amount)).where("reached >= place")
+               .groupBy("customer_id", "day", "largest", "earlier_txns", "class", "place").agg(F.min("txn_amount").alias("amount"))
+               .groupBy("customer_id", F.col("day").alias("txn_date"), "largest", "earlier_txns").agg(F.avg("amount").alias("usual_amount")))
+    return medians.where(F.col("largest") > F.col("usual_amount") * factor).drop("largest")
+
+
+def unusual_transactions(txns: DataFrame, days: int = 90, factor: float = 10, least: int = 5) -> DataFrame:
+    """Transactions above ``factor`` times the median amount of the customer's
+    ``days`` before that day, if these have at least ``least`` transactions:
+    the columns of the ledger, usual_amount (that median) and earlier_txns.
+
+    Null amounts are ignored, copies count. All transactions of a day share
+    one history, so medians are found per day, from counts of equal amounts: a
+    busy customer costs what the calendar and the range of amounts allow.
+    """
+    known = txns.where(F.col("txn_amount").isNotNull())
+    digits = F.when(F.col("txn_amount") < 0, 0).when(F.col("txn_amount") == 0, 1).otherwise(F.length(F.bin("txn_amount")) + 1)
+    amounts = known.groupBy("customer_id", "txn_date", "txn_amount").agg(F.count(F.lit(1)).alias("copies")).withColumn("class", digits)
+    usual = _usual_amounts(amounts, days, factor, least)
+    return (known.join(usual, ["customer_id", "txn_date"]).where(F.col("txn_amount") > F.col("usual_amount") * factor)
+            .select("customer_id", "txn_date", "txn_type", "txn_amount", "loaded_at", "usual_amount", "earlier_txns"))

@@ -132,3 +132,14 @@ SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(AVG(ba
        CAST(MIN(balance) AS BIGINT) AS lowest_balance, CAST(COUNT(*) FILTER (balance < 0) AS INT) AS overdrawn_days
 FROM balances GROUP BY 1, 2
 """
+
+UNUSUAL_TRANSACTIONS_SQL = """
+WITH known AS (SELECT * FROM bank_txns WHERE txn_amount IS NOT NULL),
+history AS (
+  SELECT d.customer_id, d.txn_date, MEDIAN(h.txn_amount) AS usual_amount, COUNT(*) AS earlier_txns
+  FROM (SELECT DISTINCT customer_id, txn_date FROM known) d
+  JOIN known h ON h.customer_id = d.customer_id AND h.txn_date BETWEEN d.txn_date - 90 AND d.txn_date - 1
+  GROUP BY 1, 2)
+SELECT customer_id, txn_date, txn_type, txn_amount, loaded_at, usual_amount, earlier_txns
+FROM known JOIN history USING (customer_id, txn_date) WHERE earlier_txns >= 5 AND txn_amount > 10 * usual_amount
+"""

@@ -275,3 +275,18 @@ def test_dishes_bought_together_match_all_subsets(spark):
     assert found.keys() == expected.keys() and len(found) > 5
     assert all(found[s] == pytest.approx(expected[s]) for s in found)
     assert diners.dish_combinations(purchases.where("false"), menu).collect() == []
+
+
+def test_unusual_amounts_match_sorted_histories(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(c), d("2024-01-01") + dt.timedelta(days=int(n)), None, int(a), None) for c, n, a in zip(
+        rng.integers(0, 4, 500), rng.integers(0, 200, 500), np.concatenate([rng.integers(-1, 40, 400), rng.integers(0, 900, 100)]))]
+    rows += [rows[0], (7, d("2024-01-01"), None, None, None), (7, d("2024-01-02"), None, 2_147_483_647, None)]
+    expected = []
+    for customer, day, _, amount, _ in rows:
+        history = [r[3] for r in rows if r[0] == customer and r[3] is not None and 1 <= (day - r[1]).days <= 20]
+        if amount is not None and len(history) >= 3 and amount > 4 * np.median(history):
+            expected.append((customer, day, amount, float(np.median(history)), len(history)))
+    found = ledger.unusual_transactions(spark.createDataFrame(rows, SCHEMAS["bank_txns"]), days=20, factor=4, least=3)
+    assert len(expected) > 20
+    assert sorted(map(tuple, found.drop("txn_type", "loaded_at").collect())) == sorted(expected)

@@ -20,6 +20,7 @@ CASES = [
     (jobs.membership_effect, diners_sql.MEMBERSHIP_EFFECT_SQL),
     (jobs.funnel_fallout, shop_sql.FUNNEL_FALLOUT_SQL),
     (jobs.sales_change_impact, shop_sql.SALES_CHANGE_IMPACT_SQL),
+    (jobs.unusual_transactions, ledger_sql.UNUSUAL_TRANSACTIONS_SQL),
     (jobs.merchandising_report, shop_sql.MERCHANDISING_REPORT_SQL),
     (jobs.segment_interests, shop_sql.SEGMENT_INTERESTS_SQL),
     (jobs.audit_tables, quality_sql.AUDIT_TABLES_SQL),
