@@ -33,6 +33,7 @@ REMEMBERED = 500_000
 
 # Word characters that are numbers but no digits, such as raised or circled ones.
 _NUMBERS = "".join(c for c in map(chr, range(0x80, 0x1F200)) if unicodedata.category(c) in ("No", "Nl"))
+_RUN = re.compile(r"[^\W\d_]+")
 _WORD = re.compile(r"[^\W\d_%s]{1,%d}" % (_NUMBERS, LONGEST_WORD))
 
 #: Chances are multiplied by this for every character while those of a word are
@@ -42,7 +43,11 @@ SCALE = 1e6
 
 def words_of(text: str | None) -> list[str]:
     """The runs of letters in lower case, each marked as the start of a word."""
-    return ["▁" + w for w in _WORD.findall((text or "").lower())]
+    found = []
+    for run in _RUN.findall((text or "").lower()):
+        # The exact pattern is slow, and only needed where a run isn't one short word.
+        found += [run] if len(run) <= LONGEST_WORD and run.isalpha() else _WORD.findall(run)
+    return ["▁" + w for w in found]
 
 
 class Segmenter:
