@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import as_date, month_start, month_start_series
 from custlens.functions.money import DEBIT_TYPES, int_div, percent, signed_amount
+from custlens.operators.partitions import spread
 from custlens.operators.series import month_spine
 
 DEPOSIT = "deposit"
@@ -330,11 +331,14 @@ def unusual_transactions(txns: DataFrame, days: int = 90, factor: float = 10, le
 
     Null amounts are ignored, copies count. All transactions of a day share
     one history, so medians are found per day, from counts of equal amounts: a
-    busy customer costs what the calendar and the range of amounts allow.
+    busy customer costs what the calendar and the range of amounts allow. Equal
+    amounts are counted in the tasks that then sum up each day, a bounded number
+    of transactions at a time.
     """
     known = txns.where(F.col("txn_amount").isNotNull())
     digits = F.when(F.col("txn_amount") < 0, 0).when(F.col("txn_amount") == 0, 1).otherwise(F.length(F.bin("txn_amount")) + 1)
-    amounts = known.groupBy("customer_id", "txn_date", "txn_amount").agg(F.count(F.lit(1)).alias("copies")).withColumn("class", digits)
+    by_day = spread(known.select("customer_id", "txn_date", "txn_amount"), "customer_id", "txn_date")
+    amounts = by_day.groupBy("customer_id", "txn_date", "txn_amount").agg(F.count(F.lit(1)).alias("copies")).withColumn("class", digits)
     usual = _usual_amounts(amounts, days, factor, least)
     return (known.join(usual, ["customer_id", "txn_date"]).where(F.col("txn_amount") > F.col("usual_amount") * factor)
             .select("customer_id", "txn_date", "txn_type", "txn_amount", "loaded_at", "usual_amount", "earlier_txns"))

@@ -12,6 +12,7 @@ import re
 import pytest
 
 from custlens import jobs
+from custlens.operators.partitions import spread
 
 from .conftest import data_root
 
@@ -84,3 +85,14 @@ def test_closing_balances_read_the_ledger_once_and_never_shuffle_idle_months(spa
     after_filling = final.split("Generate explode")[0]
     assert "Exchange" not in after_filling and "QueryStage 0" not in after_filling
     assert "ReusedExchange" in final  # the latest month comes from the same flows
+
+
+@pytest.mark.parametrize("name, day", [("unusual_transactions", "txn_date")])
+def test_rows_are_dealt_out_by_day_in_bounded_tasks(spark, name, day):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    assert re.search(rf"hashpartitioning\(customer_id#\d+L?, {day}#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_tasks_grow_in_number_not_in_size(spark):
+    assert spread(spark.range(1000), "id", per_task=10).rdd.getNumPartitions() == 100
+    assert spread(spark.range(10), "id", total=5000, per_task=10).rdd.getNumPartitions() == 500
