@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.dates import as_date
 from custlens.operators.asof import asof_rows, latest_anchor_on_or_before
+from custlens.operators.partitions import spread
 from custlens.operators.ranking import keep_max, top_per_group
 
 # Default programme parameters: 10 points per unit of price, doubled
@@ -293,26 +294,25 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
     without a priced purchase) and membership.
 
     Two aggregation levels (per day, then per diner) replace a distinct
-    count, so no row is expanded.
+    count, so no row is expanded. Points are summed up both for a member and for
+    a non-member, so that only one row per diner meets the members.
     """
-    items = daily_items(purchases)
-    menu_cols = menu.select("product_id", "product_name", "price",
-                                       F.lit(True).alias("_on_menu"))
-    flagged = (items.join(menu_cols, "product_id", "left")
-                    .join(_member_ids(members), "customer_id", "left")
-                    .withColumn("is_member", F.coalesce(F.col("is_member"), F.lit(False))))
-    priced = F.col("_on_menu").isNotNull()
-    spend = F.when(priced, F.col("price").cast("bigint") * F.col("copies"))
-    pts = F.when(priced, _points(F.col("price"), F.col("product_name"), F.col("is_member"),
-                                 rate, multiplier, bonus_product) * F.col("copies"))
-    per_day = (flagged.groupBy("customer_id", "order_date", "is_member")
-                      .agg(F.sum("copies").alias("n"), F.sum(spend).alias("spent"),
-                           F.sum(pts).alias("pts")))
-    return (per_day.groupBy("customer_id")
-                   .agg(F.min("order_date").alias("first_order_date"),
-                        F.max("order_date").alias("last_order_date"),
-                        F.count(F.lit(1)).alias("visit_count"),
-                        F.sum("n").cast("bigint").alias("purchase_count"),
-                        F.sum("spent").alias("total_spent"),
-                        F.max("is_member").alias("is_member"),
-                        F.sum("pts").alias("total_points")))
+    menu_cols = menu.select("product_id", "product_name", "price", F.lit(True).alias("_on_menu"))
+    items = (spread(purchases.select("customer_id", "order_date", "product_id"), "customer_id", "order_date")
+             .join(F.broadcast(menu_cols), "product_id", "left"))
+
+    def points(earns: bool) -> Column:
+        return F.sum(F.when(F.col("_on_menu"), _points(F.col("price"), F.col("product_name"), F.lit(earns),
+                                                       rate, multiplier, bonus_product)))
+
+    per_day = items.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("bigint")).alias("spent"),
+        points(True).alias("member_pts"), points(False).alias("other_pts"))
+    per_diner = per_day.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("visit_count"), F.sum("n").alias("purchase_count"), F.sum("spent").alias("total_spent"),
+        F.sum("member_pts").alias("member_pts"), F.sum("other_pts").alias("other_pts"))
+    is_member = F.coalesce("is_member", F.lit(False))
+    return per_diner.join(_member_ids(members), "customer_id", "left").select(
+        "customer_id", "first_order_date", "last_order_date", "visit_count", "purchase_count", "total_spent",
+        is_member.alias("is_member"), F.when(is_member, F.col("member_pts")).otherwise(F.col("other_pts")).alias("total_points"))

@@ -87,7 +87,7 @@ def test_closing_balances_read_the_ledger_once_and_never_shuffle_idle_months(spa
     assert "ReusedExchange" in final  # the latest month comes from the same flows
 
 
-@pytest.mark.parametrize("name, day", [("unusual_transactions", "txn_date")])
+@pytest.mark.parametrize("name, day", [("unusual_transactions", "txn_date"), ("customer_loyalty_profile", "order_date")])
 def test_rows_are_dealt_out_by_day_in_bounded_tasks(spark, name, day):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
     assert re.search(rf"hashpartitioning\(customer_id#\d+L?, {day}#\d+, \d+\), REPARTITION_BY_NUM", plan)
