@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.dates import month_start
+from custlens.operators.partitions import spread
 from custlens.session import ensure_checkpoint_dir
 
 
@@ -78,25 +79,28 @@ def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = 5) -> D
     with a score below that of any likeness, fill up what is missing, so diners
     without known dishes get suggestions, too.
     """
-    dishes = menu.select("product_id").where("product_id is not null").distinct()
-    diners = purchases.select("customer_id").distinct()
-    known = purchases.select("customer_id", "product_id").distinct().join(dishes, "product_id")
-    baskets = known.groupBy("customer_id").agg(F.collect_set("product_id").alias("dishes"))  # bounded by the menu
-    sold = known.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    dishes = menu.select("product_id").where("product_id is not null").distinct().withColumn("dish", F.col("product_id"))
+    # One array per diner, bounded by the menu. All that follows per diner stays in its partition.
+    baskets = (purchases.select("customer_id", "product_id").join(F.broadcast(dishes), "product_id", "left")
+               .groupBy("customer_id").agg(F.collect_set("dish").alias("dishes")))
+    own = spread(baskets, "customer_id", total=purchases.count())
+    sold = own.select(F.explode("dishes").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     best = sold.agg(F.sort_array(F.collect_list(F.struct((-F.col("buyers")).alias("rank"), "product_id")))["product_id"].alias("best")).scalar()
-    own = diners.join(baskets, "customer_id", "left").select("customer_id", F.coalesce("dishes", F.array().cast("array<int>")).alias("dishes"))
 
-    alike = (own.select("customer_id", "dishes", F.explode("dishes").alias("dish")).join(dish_neighbours(baskets), "dish")
-             .where(~F.array_contains("dishes", F.col("product_id"))).select("customer_id", "product_id", "likeness"))
     unbought = F.slice(F.array_except(F.coalesce(best, F.array().cast("array<int>")), F.col("dishes")), 1, k)
     # The place among the best sellers orders them; real likenesses are larger.
-    filled = own.select("customer_id", F.posexplode(unbought).alias("place", "product_id")).select(
-        "customer_id", "product_id", (F.lit(1e-9) / (F.col("place") + 1)).alias("likeness"))
-    scored = alike.unionAll(filled).groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score"))
+    filler = F.col("place") - F.size("dishes") + 1
+    scored = (own.select("customer_id", "dishes", F.posexplode(F.concat("dishes", unbought)).alias("place", "listed"))
+              .select("customer_id", "dishes", "listed", filler.alias("filler"), F.when(filler <= 0, F.col("listed")).alias("dish"))
+              .join(F.broadcast(dish_neighbours(own)), "dish", "left")
+              .select("customer_id", "dishes", F.coalesce("product_id", "listed").alias("product_id"),
+                      F.coalesce("likeness", F.lit(1e-9) / F.col("filler")).alias("likeness"))
+              .where(~F.array_contains("dishes", F.col("product_id")))
+              .groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score")))
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     names = menu.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .join(names, "product_id").select("customer_id", "rank", "product_id", "product_name", "score"))
+            .join(F.broadcast(names), "product_id").select("customer_id", "rank", "product_id", "product_name", "score"))
 
 
 MEASURES = ("recency_days", "visit_count", "total_spent")

@@ -96,3 +96,8 @@ def test_rows_are_dealt_out_by_day_in_bounded_tasks(spark, name, day):
 def test_tasks_grow_in_number_not_in_size(spark):
     assert spread(spark.range(1000), "id", per_task=10).rdd.getNumPartitions() == 100
     assert spread(spark.range(10), "id", total=5000, per_task=10).rdd.getNumPartitions() == 500
+
+
+def test_recommendations_shuffle_diners_not_their_candidates(spark):
+    plan = _plan(jobs.dish_recommendations(spark, os.path.join(data_root(), "sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\(customer_id#\d+, product_id", plan)
