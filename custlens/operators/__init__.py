@@ -1,2 +1,2 @@
 """Reusable DataFrame transforms: ranking, look-ahead, runs, as-of pairing,
-calendar series, bucketed interval joins."""
+calendar series, bucketed interval joins, partitions of bounded size."""

@@ -4,8 +4,10 @@ directly over the delivered tables."""
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 from custlens import jobs
+from custlens.plans.reports import run_report
 from custlens.session import job_dir
 
 from .conftest import data_root
@@ -24,3 +26,14 @@ def test_allocation_and_ledger_reports(spark):
             written = spark.read.parquet(f"{out}/{q}")
             assert summary[q] == written.count()
             assert rows_of(written) == rows_of(fn(spark, base))
+
+
+def test_questions_of_a_report_run_at_the_same_time(spark, tmp_path):
+    both = Barrier(2, timeout=60)
+
+    def question(session, folder):
+        both.wait()
+        return session.range(3)
+
+    found = run_report(spark, "", str(tmp_path), {"one": question, "other": question})
+    assert rows_of(found) == [("one", 3), ("other", 3)]
